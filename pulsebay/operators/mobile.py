@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from pulsebay.functions import pct
 
-CRASH = F.col("event_type") == F.lit("crash")
+
+
+def _crash():
+    return F.col("event_type") == F.lit("crash")
 
 # Relative standard deviation asked of the distinct-user sketch: 2% keeps the error
 # under 5% for about 95% of groups.
@@ -16,7 +19,7 @@ APPROX_RSD = 0.02
 
 def crash_summary(mobile: DataFrame) -> DataFrame:
     """Crashes per reason (NULL reason kept) with distinct users and device models."""
-    return (mobile.where(CRASH).groupBy("crash_reason")
+    return (mobile.where(_crash()).groupBy("crash_reason")
             .agg(F.count(F.lit(1)).alias("crash_count"),
                  F.count_distinct("user_id").alias("unique_users"),
                  F.count_distinct("device_model").alias("unique_devices"))
@@ -25,14 +28,14 @@ def crash_summary(mobile: DataFrame) -> DataFrame:
 
 def crash_rate(mobile: DataFrame) -> DataFrame:
     """Share of all events that are crashes; no row for an empty table."""
-    return (mobile.agg(F.count(F.lit(1)).alias("total_events"), F.count_if(CRASH).alias("crashes"))
+    return (mobile.agg(F.count(F.lit(1)).alias("total_events"), F.count_if(_crash()).alias("crashes"))
             .where(F.col("total_events") > 0)
             .withColumn("crash_rate", pct(F.col("crashes"), F.col("total_events"))))
 
 
 def _rates_by(mobile: DataFrame, column: str, name: str) -> DataFrame:
     return (mobile.groupBy(F.col(column).alias(name))
-            .agg(F.count(F.lit(1)).alias("total_events"), F.count_if(CRASH).alias("crashes"))
+            .agg(F.count(F.lit(1)).alias("total_events"), F.count_if(_crash()).alias("crashes"))
             .withColumn("crash_rate", pct(F.col("crashes"), F.col("total_events"))))
 
 
@@ -95,7 +98,7 @@ def approx_version_adoption(mobile: DataFrame, rsd: float = APPROX_RSD) -> DataF
 
 
 def top_crash_reasons(mobile: DataFrame, n: int = 5) -> DataFrame:
-    return (mobile.where(CRASH).groupBy("crash_reason")
+    return (mobile.where(_crash()).groupBy("crash_reason")
             .agg(F.count(F.lit(1)).alias("crash_count"),
                  F.count_distinct("user_id").alias("unique_users"))
             .orderBy(F.desc("crash_count"), F.asc_nulls_last("crash_reason")).limit(n))

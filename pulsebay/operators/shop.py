@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from pulsebay.functions import amount, event_ts, money_sum, pct, tokens, week_label
 
-PURCHASE = F.col("event_type") == F.lit("purchase")
 
 
 def _is(event_type: str) -> Column:
     return F.col("event_type") == F.lit(event_type)
 
 
+def _purchase() -> Column:
+    return _is("purchase")
+
+
 def events_by_type(shop: DataFrame) -> DataFrame:
     """Events per type, most first, then by type."""
     return (shop.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
@@ -28,7 +31,7 @@ def events_by_type(shop: DataFrame) -> DataFrame:
 
 def revenue_summary(shop: DataFrame) -> DataFrame:
     """Total revenue, purchase count and average amount; no row without purchases."""
-    return (shop.where(PURCHASE).select(amount().alias("amount"))
+    return (shop.where(_purchase()).select(amount().alias("amount"))
             .agg(money_sum(F.col("amount")).alias("total_revenue"),
                  F.count(F.lit(1)).alias("purchase_count"),
                  F.avg("amount").alias("avg_purchase"))
@@ -42,7 +45,7 @@ def conversion_funnel(shop: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(_is("product_view")).alias("total_views"),
         F.count_if(_is("add_to_cart")).alias("cart_adds"),
-        F.count_if(PURCHASE).alias("purchases"),
+        F.count_if(_purchase()).alias("purchases"),
     )
     v, c, p = F.col("total_views"), F.col("cart_adds"), F.col("purchases")
     return counts.where(F.col("_rows") > 0).select(
@@ -55,7 +58,7 @@ def conversion_funnel(shop: DataFrame) -> DataFrame:
 
 def revenue_by_city(shop: DataFrame) -> DataFrame:
     """Purchase revenue, count and average order value per city (NULL city kept)."""
-    return (shop.where(PURCHASE).select("city", amount().alias("amount"))
+    return (shop.where(_purchase()).select("city", amount().alias("amount"))
             .groupBy("city")
             .agg(money_sum(F.col("amount")).alias("total_revenue"),
                  F.count(F.lit(1)).alias("purchase_count"),
@@ -66,7 +69,7 @@ def revenue_by_city(shop: DataFrame) -> DataFrame:
 def device_conversion(shop: DataFrame) -> DataFrame:
     """Share of events that are purchases per stored device type."""
     return (shop.groupBy("device_type")
-            .agg(F.count(F.lit(1)).alias("event_count"), F.count_if(PURCHASE).alias("purchases"))
+            .agg(F.count(F.lit(1)).alias("event_count"), F.count_if(_purchase()).alias("purchases"))
             .withColumn("conversion_rate", pct(F.col("purchases"), F.col("event_count")))
             .orderBy(F.desc("event_count"), F.asc_nulls_last("device_type")))
 
@@ -74,7 +77,7 @@ def device_conversion(shop: DataFrame) -> DataFrame:
 def hourly_revenue(shop: DataFrame) -> DataFrame:
     """Purchases and revenue per UTC hour of day as text ``00``-``23``; empty hours absent."""
     ts = event_ts("timestamp")
-    return (shop.where(PURCHASE).select(ts.alias("ts"), amount().alias("amount"))
+    return (shop.where(_purchase()).select(ts.alias("ts"), amount().alias("amount"))
             .where(F.col("ts").isNotNull())
             .groupBy(F.date_format("ts", "HH").alias("hour"))
             .agg(F.count(F.lit(1)).alias("purchase_count"),
@@ -83,7 +86,7 @@ def hourly_revenue(shop: DataFrame) -> DataFrame:
 
 
 def _buyers(shop: DataFrame) -> DataFrame:
-    return shop.where(PURCHASE).select("user_id", event_ts("timestamp").alias("ts"),
+    return shop.where(_purchase()).select("user_id", event_ts("timestamp").alias("ts"),
                                        amount().alias("amount"))
 
 
@@ -101,7 +104,7 @@ def weekly_cohorts(shop: DataFrame, n: int = 5) -> DataFrame:
 def _cart_flags(shop: DataFrame) -> DataFrame:
     return shop.groupBy("user_id").agg(
         F.count_if(_is("add_to_cart")).alias("cart_adds"),
-        F.bool_or(PURCHASE).alias("bought"),
+        F.bool_or(_purchase()).alias("bought"),
     )
 
 
@@ -148,7 +151,7 @@ def top_viewed_products(shop: DataFrame, n: int = 10) -> DataFrame:
 
 def top_products_by_revenue(shop: DataFrame, n: int = 10) -> DataFrame:
     """Product names by purchase revenue; units sold counts purchase events."""
-    return (shop.where(PURCHASE).select("product_name", amount().alias("amount"))
+    return (shop.where(_purchase()).select("product_name", amount().alias("amount"))
             .groupBy("product_name")
             .agg(money_sum(F.col("amount")).alias("total_sales"),
                  F.count(F.lit(1)).alias("units_sold"))
@@ -159,8 +162,8 @@ def top_spenders(shop: DataFrame, n: int = 10) -> DataFrame:
     """Users by purchase spend over all their events; non-buyers take part with 0."""
     return (shop.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("ecommerce_events"),
-                 F.count_if(PURCHASE).alias("purchases"),
-                 money_sum(F.when(PURCHASE, amount())).alias("total_spent"))
+                 F.count_if(_purchase()).alias("purchases"),
+                 money_sum(F.when(_purchase(), amount())).alias("total_spent"))
             .orderBy(F.desc("total_spent"), F.asc_nulls_last("user_id")).limit(n))
 
 
