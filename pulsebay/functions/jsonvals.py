@@ -2,29 +2,65 @@
 
 Spark's ``try_parse_json`` accepts a value followed by trailing text. A message body
 counts as JSON only when nothing but white space follows the first value, so bodies
-are parsed inside two wrappers: ``[body]`` fails on trailing text that does not close
-an array, ``{"v": body}`` on trailing text that does not close an object, and a
-second array element shows a comma. Together they accept exactly one JSON value.
+are parsed inside the wrapper ``[body]``: trailing text then fails the parse unless
+it starts with a comma (a second element shows it) or closes the array early. Only
+bodies containing ``]`` can close it early; for those a second wrapper
+``{"v": body}`` must parse too, which fails on such text. Together they accept
+exactly one JSON value, and most bodies are parsed once.
+
+``with_json`` adds the decoded value as a column, parsed once per row; the column
+forms ``json_value`` and ``json_object`` are for small inputs and tests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Type names that schema_of_variant gives JSON numbers.
 NUMBER_TYPE_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
+# Text whose first non-blank character opens a JSON object.
+OBJECT_START = r"^[ \t\r\n]*\{"
+
+
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
+
+
+def _exact(text: Column, wrapped: Column) -> Column:
+    one = wrapped.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    closes_early = F.instr(text, "]") > 0
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}"))).isNotNull()
+    return one & F.when(closes_early, in_object).otherwise(F.lit(True))
+
+
+def with_json(df: DataFrame, text: str, out: str, objects_only: bool = True) -> DataFrame:
+    """Add column ``out``: the variant of column ``text`` when it is exactly one JSON
+    value (one object when ``objects_only``), else NULL. The wrapper is parsed once
+    into a helper column, and the check and the extraction read it."""
+    helper = f"{out}__wrapped"
+    t = F.col(text)
+    staged = df.withColumn(helper, _wrapped(t))
+    ok = _exact(t, F.col(helper))
+    if objects_only:
+        ok = ok & t.rlike(OBJECT_START)
+    value = F.when(ok, F.try_variant_get(F.col(helper), "$[0]", "variant"))
+    return staged.withColumn(out, value).drop(helper)
+
 
 def json_value(text: Column) -> Column:
-    """The variant of ``text`` when it is exactly one JSON value (white space around
-    it allowed), else NULL. A JSON ``null`` body gives a variant null."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")))
-    single = (as_array.isNotNull()
-              & F.try_variant_get(as_array, "$[1]", "variant").isNull()
-              & as_member.isNotNull())
-    return F.when(single, F.try_variant_get(as_member, "$.v", "variant"))
+    """Column form of ``with_json(..., objects_only=False)``."""
+    wrapped = _wrapped(text)
+    return F.when(_exact(text, wrapped), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def json_object(text: Column) -> Column:
+    """Column form of ``with_json``: the variant of ``text`` when it is exactly one
+    JSON object, else NULL."""
+    wrapped = _wrapped(text)
+    ok = _exact(text, wrapped) & text.rlike(OBJECT_START)
+    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:
@@ -41,20 +77,16 @@ def is_number_type(type_name: Column) -> Column:
     return F.coalesce(type_name.rlike(NUMBER_TYPE_PATTERN), F.lit(False))
 
 
-def json_object(text: Column) -> Column:
-    """The variant of ``text`` when it is exactly one JSON object, else NULL."""
-    v = json_value(text)
-    return F.when(is_object(v), v)
-
-
-def _path(key: str) -> str:
-    return "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
+def path_of(key: str) -> str:
+    """Variant path of a key; dots separate nested keys."""
+    return "$" + "".join("." + k if k.isidentifier() else "['" + k.replace("'", "\\'") + "']"
+                         for k in key.split("."))
 
 
 def member(obj: Column, key: str) -> Column:
     """Member ``key`` of a JSON object as a variant: SQL NULL when absent, a variant
     null when present with JSON null."""
-    return F.try_variant_get(obj, _path(key), "variant")
+    return F.try_variant_get(obj, path_of(key), "variant")
 
 
 def has_key(obj: Column, key: str) -> Column:
@@ -90,3 +122,62 @@ def is_falsy(v: Column) -> Column:
             | ((t == F.lit("BOOLEAN")) & (text == F.lit("false")))
             | (is_number_type(t) & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
             | text.isin('""', "[]", "{}"))
+
+
+class Fields:
+    """Members of a JSON object column extracted once each, with their JSON types.
+
+    ``add`` appends one column per member and one per member type, in two
+    projections; every accessor then reads those columns, so checks and values
+    that use the same member do not extract it again."""
+
+    def __init__(self, source: str, keys, tag: str):
+        self.source = source
+        self.keys = tuple(dict.fromkeys(keys))
+        self.tag = tag
+
+    def _name(self, kind: str, key: str) -> str:
+        return f"_{self.tag}_{kind}_{key.replace('.', '__')}"
+
+    def add(self, df: DataFrame) -> DataFrame:
+        src = F.col(self.source)
+        df = df.select("*", *[member(src, k).alias(self._name("m", k)) for k in self.keys])
+        return df.select("*", *[json_type(F.col(self._name("m", k))).alias(self._name("t", k))
+                                for k in self.keys])
+
+    def drop(self, df: DataFrame) -> DataFrame:
+        return df.drop(*[self._name(kind, k) for k in self.keys for kind in ("m", "t")])
+
+    def m(self, key: str) -> Column:
+        return F.col(self._name("m", key))
+
+    def t(self, key: str) -> Column:
+        return F.col(self._name("t", key))
+
+    def has(self, key: str) -> Column:
+        return self.m(key).isNotNull()
+
+    def is_string(self, key: str) -> Column:
+        return F.coalesce(self.t(key) == F.lit("STRING"), F.lit(False))
+
+    def is_number(self, key: str) -> Column:
+        return is_number_type(self.t(key))
+
+    def is_object(self, key: str) -> Column:
+        return F.coalesce(self.t(key).startswith("OBJECT"), F.lit(False))
+
+    def is_null(self, key: str) -> Column:
+        return F.coalesce(self.t(key) == F.lit("VOID"), F.lit(False))
+
+    def string(self, key: str) -> Column:
+        return F.when(self.is_string(key), F.try_variant_get(self.m(key), "$", "string"))
+
+    def text(self, key: str) -> Column:
+        """The member as text whatever its JSON scalar type (numbers become text)."""
+        return F.try_variant_get(self.m(key), "$", "string")
+
+    def number(self, key: str, to: str = "double") -> Column:
+        return F.when(self.is_number(key), F.try_variant_get(self.m(key), "$", to))
+
+    def cast(self, key: str, to: str) -> Column:
+        return F.try_variant_get(self.m(key), "$", to)

@@ -1,11 +1,12 @@
 """Ingest transforms over raw topic messages, HTTP request bodies and lookup responses.
 
 Each is stateless, so it runs unchanged on a batch frame or inside a streaming
-micro-batch. Bodies are decoded once into a variant (``functions.jsonvals``); key
-presence, JSON types and enumerations are checked on the variant, so an absent key,
-an explicit null and a number sent as text stay distinguishable. Nothing is dropped
-silently: classifiers return every message with a ``reject_reason`` that is NULL
-for accepted ones.
+micro-batch. A body is decoded once into a variant column (``with_json``), and each
+member a rule needs is extracted once with its JSON type (``Fields``); the rules
+then read those columns. So an absent key, an explicit null and a number sent as
+text stay distinguishable, and per-row work stays one parse plus one lookup per key.
+Nothing is dropped silently: classifiers return every message with a
+``reject_reason`` that is NULL for accepted ones.
 """
 
 from __future__ import annotations
@@ -15,21 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsebay.functions import (
-    has_key,
-    is_number,
-    is_object,
-    is_string,
-    iso_from_millis,
-    json_object,
-    json_type,
-    json_value,
-    member,
-    number_member,
-    request_millis,
-    string_member,
-)
-from pulsebay.functions.jsonvals import is_falsy
+from pulsebay.functions import iso_from_millis
+from pulsebay.functions.jsonvals import Fields, is_falsy, with_json
+from pulsebay.functions.times import request_millis
 from pulsebay.sources.schemas import (
     GEO_POINT,
     MOBILE_EVENT_TYPES,
@@ -63,6 +52,20 @@ AIRCRAFT_FIELDS = (
 AIRCRAFT_SOURCE = "adsbdb"
 
 MESSAGE_ID = ("topic", "partition", "offset")
+BODY = "_body"
+
+# Members each classifier reads.
+SHOP_KEYS = ("event_id", "user_id", "session_id", "event_type", "timestamp", "product_id",
+             "product_name", "product_category", "product_price", "quantity", "total_amount",
+             "amount", "city", "device_type", "user_agent", "ip_address", "search_query",
+             "data_source", "stream")
+MOBILE_KEYS = ("event_id", "user_id", "session_id", "event_type", "timestamp", "platform",
+               "app_version", "device_model", "screen_name", "crash_reason",
+               "session_duration_sec", "load_time_ms", "memory_mb", "location", "stream",
+               "data_source", "device_info.os", "device_info.model",
+               "performance_metrics.load_time_ms", "performance_metrics.memory_usage_mb")
+SENSOR_KEYS = ("sensor_id", "sensor_type", "city", "timestamp", "value", "unit", "status",
+               "location", "coordinates", "coordinates.lat", "coordinates.lon")
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
@@ -71,16 +74,9 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(list(MESSAGE_ID))
 
 
-BODY = "_body"
-PARSED = "_parsed"
-
-
 def with_body(msgs: DataFrame, column: str = "value") -> DataFrame:
-    """Add the decoded object body as its own column, parsed once per message.
-
-    Checks then refer to this column, so the parse is not repeated per field and
-    the generated code stays small."""
-    return msgs.withColumn(BODY, json_object(F.col(column)))
+    """Add the decoded object body as column ``_body``, parsed once per message."""
+    return with_json(msgs, column, BODY)
 
 
 def _first_failure(checks: Sequence[tuple[Column, str]]) -> Column:
@@ -88,27 +84,91 @@ def _first_failure(checks: Sequence[tuple[Column, str]]) -> Column:
     return F.coalesce(*[F.when(failed, F.lit(label)) for failed, label in checks])
 
 
-def _required_string_checks(body: Column, keys: Sequence[str]) -> list[tuple[Column, str]]:
+def _all_failures(checks: Sequence[tuple[Column, str]]) -> Column:
+    return F.array_compact(F.array(*[F.when(failed, F.lit(label)) for failed, label in checks]))
+
+
+def _required(f: Fields, keys: Sequence[str]) -> list[tuple[Column, str]]:
     checks: list[tuple[Column, str]] = []
     for k in keys:
-        checks.append((~has_key(body, k), f"missing:{k}"))
-        checks.append((~is_string(member(body, k)), f"type:{k}"))
+        checks.append((~f.has(k), f"missing:{k}"))
+        checks.append((~f.is_string(k), f"type:{k}"))
     return checks
 
 
-def _optional_checks(body: Column, rules: Sequence[tuple[str, str]]) -> list[tuple[Column, str]]:
+def _optional(f: Fields, rules: Sequence[tuple[str, str]]) -> list[tuple[Column, str]]:
     """Type rules on keys that may be absent; an explicit null fails its rule."""
-    out = []
-    for key, kind in rules:
-        test = is_string if kind == "string" else is_number
-        out.append((has_key(body, key) & ~test(member(body, key)), f"type:{key}"))
-    return out
+    return [(f.has(k) & ~(f.is_string(k) if kind == "string" else f.is_number(k)), f"type:{k}")
+            for k, kind in rules]
 
 
 def _now_ts(now: Column | None) -> Column:
     return now if now is not None else F.current_timestamp()
 
 
+def _prepared(msgs: DataFrame, keys: Sequence[str], tag: str) -> tuple[DataFrame, Fields]:
+    f = Fields(BODY, keys, tag)
+    return f.add(with_body(msgs)), f
+
+
+# ---------------------------------------------------------------- rules
+
+
+def _mobile_event_type(f: Fields) -> Column:
+    raw = f.string("event_type")
+    mapped = F.when(raw.isNull(), raw)
+    for alias, stored in MOBILE_TYPE_ALIASES.items():
+        mapped = mapped.when(raw == F.lit(alias), F.lit(stored))
+    return mapped.otherwise(raw)
+
+
+def _shop_amount(f: Fields) -> Column:
+    return F.coalesce(f.number("amount"), f.number("total_amount"))
+
+
+def _stream_name(f: Fields, source: str, stream: str) -> Column:
+    """The body's ``stream``, else derived from the producer's ``data_source``."""
+    derived = F.when(f.string("data_source") == F.lit(source), F.lit(stream))
+    return F.when(f.has("stream"), f.string("stream")).otherwise(derived)
+
+
+def shop_checks(f: Fields) -> list[tuple[Column, str]]:
+    """Rules of a stored shop event, in order: required string keys, known type,
+    string product name and numeric amounts when present."""
+    checks = [(F.col(BODY).isNull(), "not_json_object")]
+    checks += _required(f, REQUIRED_KEYS[SHOP_TOPIC])
+    checks.append((~f.string("event_type").isin(list(SHOP_EVENT_TYPES)), "enum:event_type"))
+    checks += _optional(f, [("product_name", "string"), ("amount", "number"), ("total_amount", "number")])
+    return checks
+
+
+def mobile_event_checks(f: Fields) -> list[tuple[Column, str]]:
+    """Rules every mobile event must meet: required string keys and a known type
+    after producer names are mapped."""
+    checks = [(F.col(BODY).isNull(), "not_json_object")]
+    checks += _required(f, REQUIRED_KEYS[MOBILE_TOPIC])
+    checks.append((~_mobile_event_type(f).isin(list(MOBILE_EVENT_TYPES)), "enum:event_type"))
+    return checks
+
+
+def mobile_checks(f: Fields) -> list[tuple[Column, str]]:
+    """Rules of a stored mobile row: the event rules, string platform and app version
+    when present, and the ``mobile`` stream."""
+    stream = _stream_name(f, "mobile_analytics", "mobile")
+    return (mobile_event_checks(f)
+            + _optional(f, [("platform", "string"), ("app_version", "string")])
+            + [(F.coalesce(stream, F.lit("")) != F.lit("mobile"), "stream")])
+
+
+def sensor_checks(f: Fields) -> list[tuple[Column, str]]:
+    """Rules of a stored sensor reading: required string keys, known type, numeric value."""
+    checks = [(F.col(BODY).isNull(), "not_json_object")]
+    checks += _required(f, REQUIRED_KEYS[SENSOR_TOPIC])
+    checks.append((~f.string("sensor_type").isin(list(SENSOR_TYPES)), "enum:sensor_type"))
+    checks += _optional(f, [("value", "number")])
+    return checks
+
+
 # ---------------------------------------------------------------- decoding
 
 
@@ -117,106 +177,88 @@ def decode_topic(feed: DataFrame, topic: str = SHOP_TOPIC) -> DataFrame:
 
     ``ok`` marks values that are exactly one JSON object; id, user, type and time
     are taken only when they are JSON strings."""
-    msgs = with_body(distinct_messages(feed.where(F.col("topic") == F.lit(topic))))
-    body = F.col(BODY)
-    return msgs.select(
-        "partition", "offset", "key", F.col("value").alias("raw"),
-        body.isNotNull().alias("ok"),
-        *[string_member(body, k).alias(k) for k in ("event_id", "user_id", "event_type", "timestamp")],
-    )
+    keys = ("event_id", "user_id", "event_type", "timestamp")
+    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic") == F.lit(topic))), keys, "d")
+    return msgs.select("partition", "offset", "key", F.col("value").alias("raw"),
+                       F.col(BODY).isNotNull().alias("ok"), *[f.string(k).alias(k) for k in keys])
 
 
 def required_fields_check(feed: DataFrame) -> DataFrame:
     """Messages of the three event topics whose value is a JSON object, with the
     required keys they lack (an explicit null counts as present)."""
-    msgs = with_body(distinct_messages(feed.where(F.col("topic").isin(list(REQUIRED_KEYS)))))
-    body = F.col(BODY)
+    keys = sorted({k for ks in REQUIRED_KEYS.values() for k in ks})
+    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic").isin(list(REQUIRED_KEYS)))),
+                        keys, "r")
     missing = None
-    for topic, keys in REQUIRED_KEYS.items():
-        lacking = F.array_compact(F.array(*[F.when(~has_key(body, k), F.lit(k)) for k in keys]))
-        missing = (F.when(F.col("topic") == F.lit(topic), lacking) if missing is None
-                   else missing.when(F.col("topic") == F.lit(topic), lacking))
-    return (msgs.where(body.isNotNull())
+    for topic, required in REQUIRED_KEYS.items():
+        lacking = F.array_compact(F.array(*[F.when(~f.has(k), F.lit(k)) for k in required]))
+        cond = F.col("topic") == F.lit(topic)
+        missing = F.when(cond, lacking) if missing is None else missing.when(cond, lacking)
+    return (msgs.where(F.col(BODY).isNotNull())
             .select("topic", "partition", "offset", missing.alias("missing"))
             .select("topic", "partition", "offset", (F.size("missing") == 0).alias("passed"), "missing"))
 
 
-# ---------------------------------------------------------------- dialects
-
-
-def _mobile_event_type(body: Column) -> Column:
-    raw = string_member(body, "event_type")
-    mapped = F.when(raw.isNull(), raw)
-    for alias, stored in MOBILE_TYPE_ALIASES.items():
-        mapped = mapped.when(raw == F.lit(alias), F.lit(stored))
-    return mapped.otherwise(raw)
-
-
-def _shop_amount(body: Column) -> Column:
-    return F.coalesce(number_member(body, "amount"), number_member(body, "total_amount"))
-
-
-def _stream_name(body: Column, source: str, stream: str) -> Column:
-    """The body's ``stream``, else derived from the producer's ``data_source``."""
-    derived = F.when(string_member(body, "data_source") == F.lit(source), F.lit(stream))
-    return F.when(has_key(body, "stream"), string_member(body, "stream")).otherwise(derived)
+def schema_violations(feed: DataFrame) -> DataFrame:
+    """Every broken stored-form rule (required, type, enum) of each message of the
+    three event topics, checked on the conformed form: producer mobile names are
+    mapped and stream tags derived before the rules apply."""
+    keys = SHOP_KEYS + MOBILE_KEYS + SENSOR_KEYS
+    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic").isin(list(REQUIRED_KEYS)))),
+                        keys, "v")
+    rules = {SENSOR_TOPIC: sensor_checks(f), SHOP_TOPIC: shop_checks(f), MOBILE_TOPIC: mobile_checks(f)}
+    broken = None
+    for topic, checks in rules.items():
+        labels = F.when(F.col(BODY).isNull(), F.array(F.lit("not_json_object"))).otherwise(
+            _all_failures(checks[1:]))
+        cond = F.col("topic") == F.lit(topic)
+        broken = F.when(cond, labels) if broken is None else broken.when(cond, labels)
+    return (msgs.select("topic", "partition", "offset", broken.alias("broken"))
+            .select("topic", "partition", "offset", (F.size("broken") == 0).alias("valid"), "broken"))
 
 
 def conform_shop(feed: DataFrame) -> DataFrame:
     """Producer-dialect shop messages in query-dialect columns; both dialects of one
     event give equal rows."""
-    msgs = with_body(distinct_messages(feed.where(F.col("topic") == F.lit(SHOP_TOPIC))))
-    body = F.col(BODY)
-    return msgs.where(body.isNotNull()).select(
+    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic") == F.lit(SHOP_TOPIC))),
+                        SHOP_KEYS, "c")
+    return msgs.where(F.col(BODY).isNotNull()).select(
         "partition", "offset",
-        string_member(body, "event_type").alias("event_type"),
-        _shop_amount(body).alias("amount"),
-        number_member(body, "quantity", "bigint").alias("quantity"),
-        string_member(body, "product_name").alias("product_name"),
-        string_member(body, "city").alias("city"),
-        string_member(body, "device_type").alias("device_type"),
-        _stream_name(body, "ecommerce_events", "ecommerce").alias("stream"),
+        f.string("event_type").alias("event_type"),
+        _shop_amount(f).alias("amount"),
+        f.number("quantity", "bigint").alias("quantity"),
+        f.string("product_name").alias("product_name"),
+        f.string("city").alias("city"),
+        f.string("device_type").alias("device_type"),
+        _stream_name(f, "ecommerce_events", "ecommerce").alias("stream"),
     )
 
 
 # ---------------------------------------------------------------- classifiers
 
 
-def shop_checks(body: Column) -> list[tuple[Column, str]]:
-    """Rules of a stored shop event, in order: required string keys, known type,
-    string product name and numeric amounts when present."""
-    checks = [(body.isNull(), "not_json_object")]
-    checks += _required_string_checks(body, REQUIRED_KEYS[SHOP_TOPIC])
-    checks.append((~string_member(body, "event_type").isin(list(SHOP_EVENT_TYPES)), "enum:event_type"))
-    checks += _optional_checks(body, [("product_name", "string"), ("amount", "number"),
-                                      ("total_amount", "number")])
-    return checks
-
-
 def classify_shop(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     """Shop messages as stored rows plus ``reject_reason`` (NULL when accepted).
 
     Accepted: one JSON object with string id, user, type and time, a known event
     type, a string product name and numeric amounts when present. Rows are enriched
     with ``processed`` and ``inserted_at``."""
-    msgs = with_body(msgs)
-    body = F.col(BODY)
-    checks = shop_checks(body)
+    msgs, f = _prepared(msgs, SHOP_KEYS, "s")
     text = ["event_id", "user_id", "session_id", "event_type", "timestamp", "product_id",
             "product_name", "product_category", "city", "device_type", "user_agent",
             "ip_address", "search_query", "data_source"]
     return msgs.select(
         "topic", "partition", "offset",
-        *[string_member(body, k).alias(k) for k in text],
-        number_member(body, "product_price").alias("product_price"),
-        number_member(body, "quantity", "bigint").alias("quantity"),
-        number_member(body, "total_amount").alias("total_amount"),
-        _shop_amount(body).alias("amount"),
-        _stream_name(body, "ecommerce_events", "ecommerce").alias("stream"),
+        *[f.string(k).alias(k) for k in text],
+        f.number("product_price").alias("product_price"),
+        f.number("quantity", "bigint").alias("quantity"),
+        f.number("total_amount").alias("total_amount"),
+        _shop_amount(f).alias("amount"),
+        _stream_name(f, "ecommerce_events", "ecommerce").alias("stream"),
         F.lit(True).alias("processed"),
         _now_ts(now).alias("inserted_at"),
         F.col("value").alias("raw"),
-        _first_failure(checks).alias("reject_reason"),
+        _first_failure(shop_checks(f)).alias("reject_reason"),
     )
 
 
@@ -224,75 +266,42 @@ def classify_mobile(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     """Mobile messages as flat stored rows plus ``reject_reason``.
 
     Producer event names are mapped to stored ones, nested device and performance
-    fields are lifted, only stream ``mobile`` is kept, and crashes are flagged."""
-    msgs = with_body(msgs)
-    body = F.col(BODY)
-    event_type = _mobile_event_type(body)
-    stream = _stream_name(body, "mobile_analytics", "mobile")
-    os_name = F.try_variant_get(body, "$.device_info.os", "string")
-    platform = F.coalesce(string_member(body, "platform"),
-                          F.get(F.split(F.trim(os_name), r"\s+"), 0))
-    event_checks = [(body.isNull(), "not_json_object")]
-    event_checks += _required_string_checks(body, REQUIRED_KEYS[MOBILE_TOPIC])
-    event_checks.append((~event_type.isin(list(MOBILE_EVENT_TYPES)), "enum:event_type"))
-    checks = event_checks + mobile_field_checks(body, stream)
+    fields are lifted, only stream ``mobile`` is kept, and crashes are flagged.
+    ``event_ok`` tells whether the event rules alone hold."""
+    msgs, f = _prepared(msgs, MOBILE_KEYS, "m")
+    event_type = _mobile_event_type(f)
+    platform = F.coalesce(f.string("platform"),
+                          F.get(F.split(F.trim(f.cast("device_info.os", "string")), r"\s+"), 0))
     crash = event_type == F.lit("crash")
     return msgs.select(
         "topic", "partition", "offset",
-        string_member(body, "event_id").alias("event_id"),
-        string_member(body, "user_id").alias("user_id"),
-        string_member(body, "session_id").alias("session_id"),
+        f.string("event_id").alias("event_id"),
+        f.string("user_id").alias("user_id"),
+        f.string("session_id").alias("session_id"),
         event_type.alias("event_type"),
-        string_member(body, "timestamp").alias("timestamp"),
+        f.string("timestamp").alias("timestamp"),
         platform.alias("platform"),
-        string_member(body, "app_version").alias("app_version"),
-        F.coalesce(string_member(body, "device_model"),
-                   F.try_variant_get(body, "$.device_info.model", "string")).alias("device_model"),
-        string_member(body, "screen_name").alias("screen_name"),
-        string_member(body, "crash_reason").alias("crash_reason"),
-        number_member(body, "session_duration_sec", "bigint").alias("session_duration_sec"),
-        F.coalesce(number_member(body, "load_time_ms", "bigint"),
-                   F.try_variant_get(body, "$.performance_metrics.load_time_ms", "bigint")
-                   ).alias("load_time_ms"),
-        F.coalesce(number_member(body, "memory_mb", "bigint"),
-                   F.try_variant_get(body, "$.performance_metrics.memory_usage_mb", "bigint")
-                   ).alias("memory_mb"),
-        F.try_variant_get(body, "$.location", "struct<country:string,city:string>").alias("location"),
-        stream.alias("stream"),
-        string_member(body, "data_source").alias("data_source"),
+        f.string("app_version").alias("app_version"),
+        F.coalesce(f.string("device_model"), f.cast("device_info.model", "string")).alias("device_model"),
+        f.string("screen_name").alias("screen_name"),
+        f.string("crash_reason").alias("crash_reason"),
+        f.number("session_duration_sec", "bigint").alias("session_duration_sec"),
+        F.coalesce(f.number("load_time_ms", "bigint"),
+                   f.cast("performance_metrics.load_time_ms", "bigint")).alias("load_time_ms"),
+        F.coalesce(f.number("memory_mb", "bigint"),
+                   f.cast("performance_metrics.memory_usage_mb", "bigint")).alias("memory_mb"),
+        f.cast("location", "struct<country:string,city:string>").alias("location"),
+        _stream_name(f, "mobile_analytics", "mobile").alias("stream"),
+        f.string("data_source").alias("data_source"),
         _now_ts(now).alias("inserted_at"),
         F.when(crash, F.lit("HIGH")).alias("priority"),
         F.when(crash, F.lit(True)).alias("requires_review"),
         F.col("value").alias("raw"),
-        _first_failure(event_checks).isNull().alias("event_ok"),
-        _first_failure(checks).alias("reject_reason"),
+        _first_failure(mobile_event_checks(f)).isNull().alias("event_ok"),
+        _first_failure(mobile_checks(f)).alias("reject_reason"),
     )
 
 
-def mobile_field_checks(body: Column, stream: Column) -> list[tuple[Column, str]]:
-    """Type rules on platform and app version, and the stream a stored row needs."""
-    checks = _optional_checks(body, [("platform", "string"), ("app_version", "string")])
-    checks.append((F.coalesce(stream, F.lit("")) != F.lit("mobile"), "stream"))
-    return checks
-
-
-def mobile_checks(body: Column) -> list[tuple[Column, str]]:
-    """Rules of a stored mobile event after producer names are mapped."""
-    checks = [(body.isNull(), "not_json_object")]
-    checks += _required_string_checks(body, REQUIRED_KEYS[MOBILE_TOPIC])
-    checks.append((~_mobile_event_type(body).isin(list(MOBILE_EVENT_TYPES)), "enum:event_type"))
-    return checks + mobile_field_checks(body, _stream_name(body, "mobile_analytics", "mobile"))
-
-
-def sensor_checks(body: Column) -> list[tuple[Column, str]]:
-    """Rules of a stored sensor reading: required string keys, known type, numeric value."""
-    checks = [(body.isNull(), "not_json_object")]
-    checks += _required_string_checks(body, REQUIRED_KEYS[SENSOR_TOPIC])
-    checks.append((~string_member(body, "sensor_type").isin(list(SENSOR_TYPES)), "enum:sensor_type"))
-    checks += _optional_checks(body, [("value", "number")])
-    return checks
-
-
 # Sensor fields merged field by field, in output order.
 SENSOR_FIELDS = ("sensor_type", "city", "value", "unit", "status", "location",
                  "inserted_at", "processed_by")
@@ -305,64 +314,34 @@ def classify_sensors(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     ``seq`` = (offset, partition), and for every merged field its value and whether
     the message carried it (``has_<field>``). ``location`` is the body's GeoJSON
     point, else one built from ``coordinates`` as [lon, lat]."""
-    msgs = with_body(msgs)
-    body = F.col(BODY)
-    checks = sensor_checks(body)
-    built_point = F.when(
-        is_object(member(body, "coordinates")),
-        F.struct(F.lit("Point").alias("type"),
-                 F.array(F.try_variant_get(body, "$.coordinates.lon", "double"),
-                         F.try_variant_get(body, "$.coordinates.lat", "double")).alias("coordinates")))
-    location = F.when(has_key(body, "location"),
-                      F.try_variant_get(body, "$.location", GEO_POINT.simpleString())
-                      ).otherwise(built_point)
+    msgs, f = _prepared(msgs, SENSOR_KEYS, "n")
+    built_point = F.when(f.is_object("coordinates"), F.struct(
+        F.lit("Point").alias("type"),
+        F.array(f.cast("coordinates.lon", "double"), f.cast("coordinates.lat", "double")).alias("coordinates")))
+    location = F.when(f.has("location"), f.cast("location", GEO_POINT.simpleString())).otherwise(built_point)
     values = {
-        "sensor_type": string_member(body, "sensor_type"),
-        "city": string_member(body, "city"),
-        "value": number_member(body, "value"),
-        "unit": F.try_variant_get(body, "$.unit", "string"),
-        "status": F.try_variant_get(body, "$.status", "string"),
-        "location": location,
-        "inserted_at": _now_ts(now),
-        "processed_by": F.lit("sensor_consumer"),
+        "sensor_type": f.string("sensor_type"), "city": f.string("city"),
+        "value": f.number("value"), "unit": f.text("unit"), "status": f.text("status"),
+        "location": location, "inserted_at": _now_ts(now), "processed_by": F.lit("sensor_consumer"),
     }
     present = {
-        "sensor_type": F.lit(True), "city": F.lit(True),
-        "value": has_key(body, "value"), "unit": has_key(body, "unit"),
-        "status": has_key(body, "status"),
-        "location": has_key(body, "location") | has_key(body, "coordinates"),
+        "sensor_type": F.lit(True), "city": F.lit(True), "value": f.has("value"),
+        "unit": f.has("unit"), "status": f.has("status"),
+        "location": f.has("location") | f.has("coordinates"),
         "inserted_at": F.lit(True), "processed_by": F.lit(True),
     }
     return msgs.select(
         "topic", "partition", "offset",
-        string_member(body, "sensor_id").alias("sensor_id"),
-        string_member(body, "timestamp").alias("timestamp"),
+        f.string("sensor_id").alias("sensor_id"),
+        f.string("timestamp").alias("timestamp"),
         F.struct(F.col("offset"), F.col("partition")).alias("seq"),
-        *[values[f].alias(f) for f in SENSOR_FIELDS],
-        *[present[f].alias(f"has_{f}") for f in SENSOR_FIELDS],
+        *[values[k].alias(k) for k in SENSOR_FIELDS],
+        *[present[k].alias(f"has_{k}") for k in SENSOR_FIELDS],
         F.col("value").alias("raw"),
-        _first_failure(checks).alias("reject_reason"),
+        _first_failure(sensor_checks(f)).alias("reject_reason"),
     )
 
 
-def schema_violations(feed: DataFrame) -> DataFrame:
-    """Every broken stored-form rule (required, type, enum) of each message of the
-    three event topics, checked on the conformed form: producer mobile names are
-    mapped and stream tags derived before the rules apply."""
-    msgs = with_body(distinct_messages(feed.where(F.col("topic").isin(list(REQUIRED_KEYS)))))
-    body = F.col(BODY)
-    rules = {SENSOR_TOPIC: sensor_checks(body), SHOP_TOPIC: shop_checks(body),
-             MOBILE_TOPIC: mobile_checks(body)}
-    broken = None
-    for topic, checks in rules.items():
-        labels = F.when(body.isNull(), F.array(F.lit("not_json_object"))).otherwise(
-            F.array_compact(F.array(*[F.when(failed, F.lit(label)) for failed, label in checks[1:]])))
-        cond = F.col("topic") == F.lit(topic)
-        broken = F.when(cond, labels) if broken is None else broken.when(cond, labels)
-    return (msgs.select("topic", "partition", "offset", broken.alias("broken"))
-            .select("topic", "partition", "offset", (F.size("broken") == 0).alias("valid"), "broken"))
-
-
 def stable_id(*parts: Column) -> Column:
     """A UUID-shaped id hashed from ``parts``, so a replay of the same input gets the
     same id."""
@@ -373,112 +352,106 @@ def stable_id(*parts: Column) -> Column:
 
 # ---------------------------------------------------------------- HTTP requests
 
-
-def _request_model(sources: Sequence[str]) -> tuple[Column, Column, Column]:
-    """(parsed value, object or NULL, whether the request model holds), over the
-    ``PARSED`` column added by ``_with_parsed``."""
-    v = F.col(PARSED)
-    obj = F.when(is_object(v), v)
-    src = member(obj, "source")
-    src_text = F.try_variant_get(src, "$", "string")
-    src_ok = is_string(src) & F.char_length(src_text).between(1, MAX_SOURCE_CHARS)
-    if sources:
-        src_ok = src_ok & src_text.isin(list(sources))
-    ident, ts = member(obj, "id"), member(obj, "timestamp")
-    id_ok = ident.isNull() | (json_type(ident) == F.lit("VOID")) | is_string(ident)
-    ts_ok = ts.isNull() | (json_type(ts) == F.lit("VOID")) | is_string(ts) | is_number(ts)
-    model_ok = is_object(v) & src_ok & is_object(member(obj, "payload")) & id_ok & ts_ok
-    return v, obj, F.coalesce(model_ok, F.lit(False))
-
-
-def _given_id(obj: Column) -> Column:
-    """The request's id when it is a non-empty string."""
-    text = string_member(obj, "id")
-    return F.when(text != F.lit(""), text)
+PARSED = "_parsed"
+REQUEST_KEYS = ("source", "payload", "id", "timestamp")
 
 
-def _with_parsed(requests: DataFrame) -> DataFrame:
-    return requests.withColumn(PARSED, json_value(F.col("body")))
+def _with_request(requests: DataFrame, max_bytes: int) -> tuple[DataFrame, Fields]:
+    """Requests with the body parsed (only when within ``max_bytes``: larger ones are
+    refused unread) and its members extracted."""
+    body = F.col("body")
+    small = requests.withColumn("_fits", F.coalesce(F.octet_length(body) <= F.lit(max_bytes), F.lit(False)))
+    parsed = with_json(small.withColumn("_text", F.when(F.col("_fits"), body)), "_text", PARSED,
+                       objects_only=False)
+    obj = parsed.withColumn("_obj", F.when(F.col(PARSED).isNotNull()
+                                           & F.col("_text").rlike(r"^[ \t\r\n]*\{"), F.col(PARSED)))
+    f = Fields("_obj", REQUEST_KEYS, "q")
+    return f.add(obj), f
 
 
-def _answer(body: Column, max_bytes: int, sources: Sequence[str], require_id: bool) -> Column:
+def _answer(f: Fields, max_bytes: int, sources: Sequence[str], require_id: bool) -> Column:
     """struct(status, reason) the service answers a body with; first failure wins."""
-    v, obj, model_ok = _request_model(sources)
-    missing_id = F.lit(require_id) & _given_id(obj).isNull()
+    body = F.col("body")
+    src = f.string("source")
+    src_ok = src.isNotNull() & F.char_length(src).between(1, MAX_SOURCE_CHARS)
+    if sources:
+        src_ok = src_ok & src.isin(list(sources))
+    id_ok = ~f.has("id") | f.is_null("id") | f.is_string("id")
+    ts_ok = ~f.has("timestamp") | f.is_null("timestamp") | f.is_string("timestamp") | f.is_number("timestamp")
+    model_ok = F.coalesce(F.col("_obj").isNotNull() & src_ok & f.is_object("payload") & id_ok & ts_ok,
+                          F.lit(False))
+    missing_id = F.lit(require_id) & _given_id(f).isNull()
 
     def answer(status: int, reason: str | None) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).cast("string").alias("reason"))
 
     return (F.when(body.isNull() | (body == F.lit("")), answer(400, "empty"))
-            .when(F.octet_length(body) > F.lit(max_bytes), answer(413, "too_large"))
-            .when(v.isNull(), answer(400, "bad_json"))
+            .when(~F.col("_fits"), answer(413, "too_large"))
+            .when(F.col(PARSED).isNull(), answer(400, "bad_json"))
             .when(~model_ok, answer(422, "invalid"))
             .when(missing_id, answer(400, "missing_id"))
             .otherwise(answer(202, None)))
 
 
+def _given_id(f: Fields) -> Column:
+    """The request's id when it is a non-empty string."""
+    text = f.string("id")
+    return F.when(text != F.lit(""), text)
+
+
 def validate_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES,
                       sources: Sequence[str] = (), require_id: bool = False) -> DataFrame:
     """The status the ingest service answers each request with, and why.
 
     First failure wins: empty 400, over ``max_bytes`` 413, not JSON 400, model
     error 422, id required but missing 400, else 202."""
-    outcome = _answer(F.col("body"), max_bytes, sources, require_id)
-    return (_with_parsed(requests).select("request_seq", outcome.alias("o"))
-            .select("request_seq", "o.status", "o.reason"))
+    rows, f = _with_request(requests, max_bytes)
+    outcome = _answer(f, max_bytes, sources, require_id)
+    return rows.select("request_seq", outcome.alias("o")).select("request_seq", "o.status", "o.reason")
 
 
-def normalize_request_time(requests: DataFrame, now_ms: int | Column) -> DataFrame:
-    """Epoch milliseconds of each object body's ``timestamp`` (``now_ms`` when
-    absent, null or unreadable)."""
-    now = now_ms if isinstance(now_ms, Column) else F.lit(now_ms).cast("bigint")
-    obj = F.col(BODY)
-    return (with_body(requests, "body").where(obj.isNotNull())
-            .select("request_seq", request_millis(member(obj, "timestamp"), now).alias("timestamp_ms")))
+def _now_ms(now_ms: int | Column) -> Column:
+    return now_ms if isinstance(now_ms, Column) else F.lit(now_ms).cast("bigint")
 
 
-def build_envelopes(requests: DataFrame, now_ms: int | Column, api_version: str = API_VERSION,
-                    id_expr: Column | None = None, max_bytes: int = MAX_BODY_BYTES,
-                    sources: Sequence[str] = ()) -> DataFrame:
-    """Normalised envelopes of the requests the service accepts: a missing id is
-    generated, the time is brought to epoch ms, and ingest time and version stamped."""
-    now = now_ms if isinstance(now_ms, Column) else F.lit(now_ms).cast("bigint")
-    body = F.col("body")
-    v, obj, model_ok = _request_model(sources)
-    accepted = (body != F.lit("")) & (F.octet_length(body) <= F.lit(max_bytes)) & model_ok
-    new_id = id_expr if id_expr is not None else F.expr("uuid()")
-    return _with_parsed(requests).where(accepted).select(
-        "request_seq",
-        F.coalesce(_given_id(obj), new_id).alias("id"),
-        request_millis(member(obj, "timestamp"), now).alias("timestamp"),
-        string_member(obj, "source").alias("source"),
-        F.to_json(member(obj, "payload")).alias("payload"),
-        now.alias("ingested_at"),
-        F.lit(api_version).alias("api_version"),
-    )
+def normalize_request_time(requests: DataFrame, now_ms: int | Column) -> DataFrame:
+    """Epoch milliseconds of each object body's ``timestamp`` (``now_ms`` when
+    absent, null or unreadable), whatever the body's size."""
+    rows, f = _with_request(requests, 2**31 - 1)
+    return (rows.where(F.col("_obj").isNotNull())
+            .select("request_seq", request_millis(f.m("timestamp"), _now_ms(now_ms)).alias("timestamp_ms")))
 
 
 def answer_requests(requests: DataFrame, now_ms: int | Column, api_version: str = API_VERSION,
                     id_expr: Column | None = None, max_bytes: int = MAX_BODY_BYTES,
                     sources: Sequence[str] = (), require_id: bool = False) -> DataFrame:
-    """Each request's answer and, for accepted ones, its envelope, in one projection."""
-    now = now_ms if isinstance(now_ms, Column) else F.lit(now_ms).cast("bigint")
-    body = F.col("body")
-    outcome = _answer(body, max_bytes, sources, require_id)
-    obj = F.when(is_object(F.col(PARSED)), F.col(PARSED))
+    """Each request's answer and, for accepted ones, its envelope, in one projection:
+    a missing id is generated, the time brought to epoch ms, ingest time and
+    version stamped."""
+    now = _now_ms(now_ms)
+    rows, f = _with_request(requests, max_bytes)
+    outcome = _answer(f, max_bytes, sources, require_id)
     ok = outcome["status"] == F.lit(202)
     new_id = id_expr if id_expr is not None else F.expr("uuid()")
-    return _with_parsed(requests).select(
+    return rows.select(
         "request_seq", outcome["status"].alias("status"), outcome["reason"].alias("reason"),
-        F.when(ok, F.coalesce(_given_id(obj), new_id)).alias("id"),
-        F.when(ok, request_millis(member(obj, "timestamp"), now)).alias("timestamp"),
-        F.when(ok, string_member(obj, "source")).alias("source"),
-        F.when(ok, F.to_json(member(obj, "payload"))).alias("payload"),
+        F.when(ok, F.coalesce(_given_id(f), new_id)).alias("id"),
+        F.when(ok, request_millis(f.m("timestamp"), now)).alias("timestamp"),
+        F.when(ok, f.string("source")).alias("source"),
+        F.when(ok, F.to_json(f.m("payload"))).alias("payload"),
         F.when(ok, now).alias("ingested_at"),
         F.when(ok, F.lit(api_version)).alias("api_version"),
     )
 
 
+def build_envelopes(requests: DataFrame, now_ms: int | Column, api_version: str = API_VERSION,
+                    id_expr: Column | None = None, max_bytes: int = MAX_BODY_BYTES,
+                    sources: Sequence[str] = ()) -> DataFrame:
+    """Normalised envelopes of the requests the service accepts."""
+    answered = answer_requests(requests, now_ms, api_version, id_expr, max_bytes, sources)
+    return answered.where(F.col("status") == 202).drop("status", "reason")
+
+
 def request_outcomes(requests: DataFrame) -> DataFrame:
     """Accepted or rejected per request, for outcome counts."""
     return validate_requests(requests).select(
@@ -495,19 +468,19 @@ def aircraft_envelopes(responses: DataFrame, now_ms: int | Column,
     ``upstream_status`` (not 200), ``not_json``, ``no_aircraft`` (no object at
     ``response.aircraft``). The id is the first non-empty of mode S code and
     registration, else a generated one."""
-    now = now_ms if isinstance(now_ms, Column) else F.lit(now_ms).cast("bigint")
-    responses = (responses.withColumn(PARSED, json_value(F.col("body")))
-                 .withColumn("_aircraft", F.try_variant_get(F.col(PARSED), "$.response.aircraft", "variant")))
-    v = F.col(PARSED)
-    aircraft = F.col("_aircraft")
+    now = _now_ms(now_ms)
+    parsed = with_json(responses, "body", PARSED, objects_only=False)
+    f = Fields(PARSED, ("response.aircraft", "response.aircraft.mode_s",
+                        "response.aircraft.registration"), "a")
+    rows = f.add(parsed)
     reason = (F.when(F.col("status_code") != 200, F.lit("upstream_status"))
-              .when(v.isNull(), F.lit("not_json"))
-              .when(~is_object(aircraft), F.lit("no_aircraft")))
+              .when(F.col(PARSED).isNull(), F.lit("not_json"))
+              .when(~f.is_object("response.aircraft"), F.lit("no_aircraft")))
     ok = reason.isNull()
-    ids = [F.when(string_member(aircraft, k) != F.lit(""), string_member(aircraft, k))
-           for k in ("mode_s", "registration")]
+    ids = [F.when(f.string(k) != F.lit(""), f.string(k))
+           for k in ("response.aircraft.mode_s", "response.aircraft.registration")]
     new_id = id_expr if id_expr is not None else F.expr("uuid()")
-    return responses.select(
+    return rows.select(
         "fetch_seq",
         F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
@@ -516,15 +489,14 @@ def aircraft_envelopes(responses: DataFrame, now_ms: int | Column,
         F.when(ok, now).alias("timestamp"),
         F.when(ok, now).alias("ingested_at"),
         F.when(ok, F.lit(API_VERSION)).alias("api_version"),
-        F.when(ok, F.to_json(aircraft)).alias("payload"),
+        F.when(ok, F.to_json(f.m("response.aircraft"))).alias("payload"),
     )
 
 
 def envelope_messages(envelopes: DataFrame) -> DataFrame:
     """Accepted envelopes as topic records keyed by id, with the envelope as JSON value."""
-    payload = F.parse_json(F.col("payload"))
     value = F.to_json(F.struct(
-        F.col("id"), F.col("timestamp"), F.col("source"), payload.alias("payload"),
+        F.col("id"), F.col("timestamp"), F.col("source"), F.parse_json(F.col("payload")).alias("payload"),
         F.col("ingested_at"), F.col("api_version")))
     return envelopes.where(F.col("id").isNotNull()).select(
         F.lit(RAW_TOPIC).alias("topic"), F.col("id").alias("key"), value.alias("value"))
@@ -533,6 +505,7 @@ def envelope_messages(envelopes: DataFrame) -> DataFrame:
 # Fields of a stored aircraft document besides the payload's.
 AIRCRAFT_META = ("event_id", "event_timestamp", "event_timestamp_iso", "ingested_at",
                  "ingested_at_iso", "api_version")
+ENVELOPE_KEYS = ("id", "timestamp", "source", "payload", "ingested_at", "api_version")
 
 
 def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
@@ -543,36 +516,36 @@ def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFr
     payload counts as an empty one. Envelope fields override payload fields, and
     numeric times gain UTC ISO text. Each field carries whether the document has it
     (``has_<field>``), and ``seq`` is the arrival order (offset, partition)."""
-    msgs = with_body(msgs).withColumn("_payload", member(F.col(BODY), "payload"))
-    env = F.col(BODY)
-    payload = F.col("_payload")
+    env = Fields(BODY, ENVELOPE_KEYS, "e")
+    rows = env.add(with_body(msgs))
+    payload = env.m("payload")
     empty_payload = payload.isNull() | is_falsy(payload)
-    keep = (string_member(env, "source") == F.lit(source)) & (is_object(payload) | empty_payload)
-    outcome = (F.when(env.isNull(), F.lit("error"))
-               .when(F.coalesce(keep, F.lit(False)), F.lit("processed"))
-               .otherwise(F.lit("skipped")))
-    doc = F.when(is_object(payload), payload)
-    ts, ing = member(env, "timestamp"), member(env, "ingested_at")
-    ts_ms = F.when(is_number(ts), F.try_variant_get(ts, "$", "bigint"))
-    ing_ms = F.when(is_number(ing), F.try_variant_get(ing, "$", "bigint"))
-    cols = [F.try_variant_get(doc, f"$.{f}", "string").alias(f) for f in AIRCRAFT_FIELDS]
-    has = [has_key(doc, f).alias(f"has_{f}") for f in AIRCRAFT_FIELDS]
+    keep = (env.string("source") == F.lit(source)) & (env.is_object("payload") | empty_payload)
+    rows = rows.withColumn("outcome", F.when(F.col(BODY).isNull(), F.lit("error"))
+                           .when(F.coalesce(keep, F.lit(False)), F.lit("processed"))
+                           .otherwise(F.lit("skipped")))
+    doc = Fields("_doc", AIRCRAFT_FIELDS, "p")
+    rows = doc.add(rows.withColumn("_doc", F.when(env.is_object("payload"), payload)))
+    ts_ms = F.when(env.is_number("timestamp"), env.cast("timestamp", "bigint"))
+    ing_ms = F.when(env.is_number("ingested_at"), env.cast("ingested_at", "bigint"))
+    rows = rows.withColumn("_ts", ts_ms).withColumn("_ing", ing_ms)
     meta = {
-        "event_id": F.try_variant_get(env, "$.id", "string"),
-        "event_timestamp": ts_ms,
-        "event_timestamp_iso": iso_from_millis(ts_ms),
-        "ingested_at": ing_ms,
-        "ingested_at_iso": iso_from_millis(ing_ms),
-        "api_version": F.try_variant_get(env, "$.api_version", "string"),
+        "event_id": env.text("id"),
+        "event_timestamp": F.col("_ts"),
+        "event_timestamp_iso": iso_from_millis(F.col("_ts")),
+        "ingested_at": F.col("_ing"),
+        "ingested_at_iso": iso_from_millis(F.col("_ing")),
+        "api_version": env.text("api_version"),
     }
-    meta_has = {f: F.lit(True) for f in ("event_id", "event_timestamp", "ingested_at", "api_version")}
-    meta_has["event_timestamp_iso"] = ts_ms.isNotNull()
-    meta_has["ingested_at_iso"] = ing_ms.isNotNull()
-    return msgs.select(
-        "topic", "partition", "offset", outcome.alias("outcome"),
+    meta_has = {k: F.lit(True) for k in ("event_id", "event_timestamp", "ingested_at", "api_version")}
+    meta_has["event_timestamp_iso"] = F.col("_ts").isNotNull()
+    meta_has["ingested_at_iso"] = F.col("_ing").isNotNull()
+    return rows.select(
+        "topic", "partition", "offset", "outcome",
         F.struct(F.col("offset"), F.col("partition")).alias("seq"),
-        *cols, *[meta[f].alias(f) for f in AIRCRAFT_META],
-        *has, *[meta_has[f].alias(f"has_{f}") for f in AIRCRAFT_META],
+        *[doc.text(k).alias(k) for k in AIRCRAFT_FIELDS], *[meta[k].alias(k) for k in AIRCRAFT_META],
+        *[doc.has(k).alias(f"has_{k}") for k in AIRCRAFT_FIELDS],
+        *[meta_has[k].alias(f"has_{k}") for k in AIRCRAFT_META],
     )
 
 
