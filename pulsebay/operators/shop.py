@@ -203,13 +203,26 @@ def product_search(shop: DataFrame, query: str = "laptop", n: int = 5) -> DataFr
             .limit(n).select("event_id", "product_name", "score"))
 
 
+def row_fingerprint(columns) -> Column:
+    """A 128-bit fingerprint of a row: two 64-bit hashes over the columns in opposite
+    orders, each with the columns' null flags, since the hash skips nulls. Two
+    different rows share it with probability about 2^-128."""
+    cols = [F.col(c) for c in columns]
+    flags = [c.isNull() for c in cols]
+    return F.struct(F.xxhash64(*cols, *flags).alias("h1"),
+                    F.xxhash64(*reversed(cols), *flags).alias("h2"))
+
+
 def duplicate_event_report(shop: DataFrame) -> DataFrame:
     """Event ids stored more than once, with how many of the copies are exact repeats.
 
-    One shuffle by event id: the distinct-row count is planned as a two-level
-    aggregate keyed by (event_id, row), partially combined before the exchange."""
-    whole_row = F.struct(*[F.col(c) for c in shop.columns])
-    return (shop.groupBy("event_id")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole_row).alias("_distinct"))
+    Rows are reduced to (event id, row fingerprint) and hash-partitioned once by event
+    id; counting copies and distinct rows then needs no further exchange. Event ids
+    are not skewed (a repeat is a redelivery), so partitioning raw narrow rows is
+    cheaper than a partial aggregate followed by a second shuffle."""
+    narrow = shop.select("event_id", row_fingerprint(shop.columns).alias("_row")).repartition("event_id")
+    per_row = narrow.groupBy("event_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_row.groupBy("event_id")
+            .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_distinct"))
             .where(F.col("copies") > 1)
             .select("event_id", "copies", (F.col("copies") - F.col("_distinct")).alias("exact_copies")))

@@ -45,7 +45,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "lineSep": "\n",
 }
 
@@ -66,9 +65,15 @@ def export_csv(df: DataFrame, folder: str, name: str, now: dt.datetime | None =
     return path
 
 
+# Reading back: only an unquoted empty field is null, a quoted one ("") is empty text.
+# The reader compares fields with ``nullValue`` after unquoting, so it is set to a
+# character that CSV text from these tables does not contain.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+
+
 def read_csv_text(spark, path: str) -> DataFrame:
     """A CSV export read back with every column as text."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
 
 
 # Sort keys of each table within its date partitions.
