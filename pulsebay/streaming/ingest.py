@@ -5,9 +5,9 @@ each message once, and in ``foreachBatch`` writes accepted rows to the table and
 rejected ones, with their reason, to a quarantine. Shop and mobile events are
 appended without deduplication by event id. Sensor readings and aircraft records
 are upserted field by field: their accepted changes are appended to a change log,
-and a new version of the merged table is written from the previous version and the
-batch's changes (``operators.upsert``), so late or replayed messages apply in
-arrival order whatever batch they come in.
+and the partitions of the merged table that a batch touches are rewritten from their
+previous content and the batch's changes (``operators.upsert``), so late or replayed
+messages apply in arrival order whatever batch they come in.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulsebay.functions import event_ts
 from pulsebay.operators import ingest as ing
 from pulsebay.operators.upsert import finish, merge_changes, to_changes
 from pulsebay.streaming import store
@@ -124,29 +125,56 @@ def start_sensor_ingest(stream: DataFrame, folders: JobFolders, now: Column | No
         store.write_batch(rows.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                           folders.quarantine, batch_id)
         rows.unpersist()
-        _merge_version(spark, folders, batch_id, list(SENSOR_KEYS), ing.SENSOR_FIELDS)
+        _merge_touched(spark, folders, batch_id, list(SENSOR_KEYS), ing.SENSOR_FIELDS, sensor_partition())
 
     return _start(distinct_captures(stream, dedupe_within), folders, handle,
                   available_now, processing_time)
 
 
-def _merge_version(spark: SparkSession, folders: JobFolders, batch_id: int,
-                   keys: Sequence[str], fields: Sequence[str]) -> None:
-    changes = spark.read.parquet(f"{folders.changes}/batch_id={batch_id}")
-    previous = store.read_version(spark, folders.table,
-                                  store.latest_version(spark, folders.table, below=batch_id),
-                                  changes.schema)
-    merged = merge_changes(previous.unionByName(changes), keys, fields)
-    store.write_version(merged, folders.table, batch_id)
+PART = "_part"
+
+
+def _merge_touched(spark: SparkSession, folders: JobFolders, batch_id: int,
+                   keys: Sequence[str], fields: Sequence[str], part: Column) -> None:
+    """Merge one batch of changes into the partitions of the table it touches.
+
+    Every key lies in one partition (``part`` is computed from the key), so only
+    partitions that receive changes are read, merged and replaced; the rest of the
+    table is untouched. The merge is staged under the batch id first and then
+    swapped in with dynamic partition overwrite, so re-running a failed batch
+    repeats the same merge."""
+    changes = spark.read.parquet(f"{folders.changes}/batch_id={batch_id}").withColumn(PART, part)
+    if store.exists(spark, folders.table):
+        # Partition values, not rows: at most one per day (or per bucket) in the batch.
+        touched = [r[0] for r in changes.select(PART).distinct().collect()]
+        existing = (spark.read.schema(changes.schema).parquet(folders.table)
+                    .where(F.col(PART).isin(touched)))
+        merged = merge_changes(existing.unionByName(changes), [*keys, PART], fields)
+    else:
+        merged = merge_changes(changes, [*keys, PART], fields)
+    staged = f"{folders.root}/staged/batch_id={batch_id}"
+    merged.write.mode("overwrite").partitionBy(PART).parquet(staged)
+    (spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(folders.table))
 
 
 def read_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
                   fields: Sequence[str], empty: DataFrame) -> DataFrame:
-    """The latest merged version of an upserted table, without arrival orders."""
-    version = store.latest_version(spark, folders.table)
-    if version is None:
+    """The merged table without arrival orders and partition column."""
+    if not store.exists(spark, folders.table):
         return empty
-    return finish(spark.read.parquet(f"{folders.table}/version={version}"), keys, fields)
+    return finish(spark.read.parquet(folders.table), keys, fields)
+
+
+def sensor_partition() -> Column:
+    """Partition of a reading: the UTC day of its key's time text ("unknown" when
+    the text is not a readable time). Re-sent readings land in recent days, so a
+    batch rewrites few partitions."""
+    return F.coalesce(F.date_format(event_ts(F.col("timestamp")), "yyyy-MM-dd"), F.lit("unknown"))
+
+
+# Hash buckets of the aircraft table.
+AIRCRAFT_BUCKETS = 64
 
 
 AIRCRAFT_KEY = "doc_key"
@@ -181,7 +209,8 @@ def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str =
         store.write_batch(to_changes(processed, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS),
                           folders.changes, batch_id)
         docs.unpersist()
-        _merge_version(spark, folders, batch_id, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS)
+        _merge_touched(spark, folders, batch_id, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS,
+                       F.pmod(F.xxhash64(F.col(AIRCRAFT_KEY)), F.lit(AIRCRAFT_BUCKETS)).cast("string"))
 
     return _start(distinct_captures(stream, dedupe_within), folders, handle,
                   available_now, processing_time)
