@@ -145,9 +145,6 @@ class Fields:
         return df.select("*", *[json_type(F.col(self._name("m", k))).alias(self._name("t", k))
                                 for k in self.keys])
 
-    def drop(self, df: DataFrame) -> DataFrame:
-        return df.drop(*[self._name(kind, k) for k in self.keys for kind in ("m", "t")])
-
     def m(self, key: str) -> Column:
         return F.col(self._name("m", key))
 

@@ -84,6 +84,7 @@ def test_strict_json_object(spark):
 # ---------------------------------------------------------------- requests
 
 def test_request_statuses(spark):
+    # Made-up request bodies, several deliberately broken.
     ok = {"source": "x" * 64, "payload": {}}
     bodies = ["", "x" * 65537, "{x", "[1]", json.dumps({"source": "", "payload": {}}),
               json.dumps(ok), json.dumps({"source": "x" * 65, "payload": {}}),
@@ -111,6 +112,7 @@ def test_envelopes_fill_ids_and_times(spark):
 
 
 def test_aircraft_responses(spark):
+    # Made-up lookup responses, including error pages and broken bodies.
     rows = [(0, 200, json.dumps({"response": {"aircraft": {"mode_s": "", "registration": "XA-1"}}})),
             (1, 404, "not found"), (2, 200, "<html>"), (3, 200, json.dumps({"response": {"aircraft": None}})),
             (4, 200, json.dumps({"response": {"aircraft": {"mode_s": "ABC"}}}))]
@@ -135,6 +137,7 @@ def test_required_keys_and_schema_rules(spark):
 
 
 def test_envelope_payload_forms(spark):
+    # Made-up envelopes, one of them cut off.
     def env(payload, source="adsbdb", ts=1761521899012):
         return json.dumps({"id": "i", "timestamp": ts, "source": source, "payload": payload,
                            "ingested_at": 1761521899000, "api_version": "1.0.0"})

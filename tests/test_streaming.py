@@ -39,6 +39,7 @@ def test_shop_ingest_resumes_from_checkpoint(spark, tmp_path):
     src.mkdir()
     folders = JobFolders(str(tmp_path / "job"))
     t = "ecommerce.events"
+    # Made-up messages, including a cut-off body and a mis-cased event type.
     first = [_msg(t, 0, 0, _shop_body(0)), _msg(t, 0, 1, _shop_body(1, "purchase", amount=5.0)),
              _msg(t, 0, 1, _shop_body(1, "purchase", amount=5.0)),  # the same message captured twice
              _msg(t, 0, 2, "{cut"), _msg(t, 0, 3, _shop_body(3, "PURCHASE"))]
