@@ -136,20 +136,21 @@ class Fields:
         self.keys = tuple(dict.fromkeys(keys))
         self.tag = tag
 
-    def _name(self, kind: str, key: str) -> str:
+    def name(self, kind: str, key: str) -> str:
+        """Column name of a member (``kind`` "m") or of its JSON type ("t")."""
         return f"_{self.tag}_{kind}_{key.replace('.', '__')}"
 
     def add(self, df: DataFrame) -> DataFrame:
         src = F.col(self.source)
-        df = df.select("*", *[member(src, k).alias(self._name("m", k)) for k in self.keys])
-        return df.select("*", *[json_type(F.col(self._name("m", k))).alias(self._name("t", k))
+        df = df.select("*", *[member(src, k).alias(self.name("m", k)) for k in self.keys])
+        return df.select("*", *[json_type(F.col(self.name("m", k))).alias(self.name("t", k))
                                 for k in self.keys])
 
     def m(self, key: str) -> Column:
-        return F.col(self._name("m", key))
+        return F.col(self.name("m", key))
 
     def t(self, key: str) -> Column:
-        return F.col(self._name("t", key))
+        return F.col(self.name("t", key))
 
     def has(self, key: str) -> Column:
         return self.m(key).isNotNull()

@@ -12,7 +12,7 @@ Stored event times are text. Two text rules are used:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsebay.functions.jsonvals import json_type, is_number_type
@@ -76,6 +76,20 @@ def request_millis(value: Column, now_ms: Column) -> Column:
     return F.coalesce(parsed, now_ms)
 
 
+def with_request_millis(df: DataFrame, value: str, out: str, now_ms: Column) -> DataFrame:
+    """Add column ``out``: ``request_millis`` of the variant column ``value``, staged
+    in projections of their own so the trimmed text and the JSON type are computed
+    once and the generated code stays small."""
+    typ, num, text = f"{out}__type", f"{out}__num", f"{out}__text"
+    staged = df.withColumn(typ, json_type(F.col(value)))
+    staged = (staged.withColumn(num, F.when(is_number_type(F.col(typ)), number_millis(F.col(value))))
+              .withColumn(text, F.when(F.col(typ) == F.lit("STRING"),
+                                       F.trim(F.try_variant_get(F.col(value), "$", "string")))))
+    parsed = request_text_millis(F.col(text))
+    return (staged.withColumn(out, F.coalesce(F.col(num), parsed, now_ms))
+            .drop(typ, num, text))
+
+
 def iso_from_millis(millis: Column) -> Column:
     """UTC ISO text of epoch ms: ``yyyy-MM-ddTHH:mm:ss`` plus six fraction digits
     unless the value is a whole second; NULL outside years 1-9999."""

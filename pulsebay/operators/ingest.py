@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pulsebay.functions import iso_from_millis
 from pulsebay.functions.jsonvals import Fields, is_falsy, with_json
-from pulsebay.functions.times import request_millis
+from pulsebay.functions.times import with_request_millis
 from pulsebay.sources.schemas import (
     GEO_POINT,
     MOBILE_EVENT_TYPES,
@@ -346,8 +346,7 @@ def stable_id(*parts: Column) -> Column:
     """A UUID-shaped id hashed from ``parts``, so a replay of the same input gets the
     same id."""
     h = F.md5(F.concat_ws("|", *[p.cast("string") for p in parts]))
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    return F.regexp_replace(h, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
 
 
 # ---------------------------------------------------------------- HTTP requests
@@ -405,9 +404,16 @@ def validate_requests(requests: DataFrame, max_bytes: int = MAX_BODY_BYTES,
 
     First failure wins: empty 400, over ``max_bytes`` 413, not JSON 400, model
     error 422, id required but missing 400, else 202."""
+    return _answered(requests, max_bytes, sources, require_id).select("request_seq", "status", "reason")
+
+
+def _answered(requests: DataFrame, max_bytes: int, sources: Sequence[str],
+              require_id: bool) -> DataFrame:
+    """Requests with parsed members and the answer as ``status`` and ``reason``
+    columns, computed in a projection of their own."""
     rows, f = _with_request(requests, max_bytes)
-    outcome = _answer(f, max_bytes, sources, require_id)
-    return rows.select("request_seq", outcome.alias("o")).select("request_seq", "o.status", "o.reason")
+    rows = rows.withColumn("_answer", _answer(f, max_bytes, sources, require_id))
+    return rows.withColumn("status", F.col("_answer.status")).withColumn("reason", F.col("_answer.reason"))
 
 
 def _now_ms(now_ms: int | Column) -> Column:
@@ -418,25 +424,28 @@ def normalize_request_time(requests: DataFrame, now_ms: int | Column) -> DataFra
     """Epoch milliseconds of each object body's ``timestamp`` (``now_ms`` when
     absent, null or unreadable), whatever the body's size."""
     rows, f = _with_request(requests, 2**31 - 1)
-    return (rows.where(F.col("_obj").isNotNull())
-            .select("request_seq", request_millis(f.m("timestamp"), _now_ms(now_ms)).alias("timestamp_ms")))
+    rows = with_request_millis(rows.where(F.col("_obj").isNotNull()), f.name("m", "timestamp"),
+                               "timestamp_ms", _now_ms(now_ms))
+    return rows.select("request_seq", "timestamp_ms")
 
 
 def answer_requests(requests: DataFrame, now_ms: int | Column, api_version: str = API_VERSION,
                     id_expr: Column | None = None, max_bytes: int = MAX_BODY_BYTES,
                     sources: Sequence[str] = (), require_id: bool = False) -> DataFrame:
-    """Each request's answer and, for accepted ones, its envelope, in one projection:
-    a missing id is generated, the time brought to epoch ms, ingest time and
-    version stamped."""
+    """Each request's answer and, for accepted ones, its envelope: a missing id is
+    generated, the time brought to epoch ms, ingest time and version stamped."""
     now = _now_ms(now_ms)
-    rows, f = _with_request(requests, max_bytes)
-    outcome = _answer(f, max_bytes, sources, require_id)
-    ok = outcome["status"] == F.lit(202)
+    f = Fields("_obj", REQUEST_KEYS, "q")
+    rows = _answered(requests, max_bytes, sources, require_id)
+    rows = with_request_millis(rows, f.name("m", "timestamp"), "_ts_any", now)
+    rows = rows.withColumn("_ok", F.col("status") == F.lit(202)).withColumn(
+        "_ts_ms", F.when(F.col("_ok"), F.col("_ts_any")))
+    ok = F.col("_ok")
     new_id = id_expr if id_expr is not None else F.expr("uuid()")
     return rows.select(
-        "request_seq", outcome["status"].alias("status"), outcome["reason"].alias("reason"),
+        "request_seq", "status", "reason",
         F.when(ok, F.coalesce(_given_id(f), new_id)).alias("id"),
-        F.when(ok, request_millis(f.m("timestamp"), now)).alias("timestamp"),
+        F.col("_ts_ms").alias("timestamp"),
         F.when(ok, f.string("source")).alias("source"),
         F.when(ok, F.to_json(f.m("payload"))).alias("payload"),
         F.when(ok, now).alias("ingested_at"),
@@ -447,9 +456,22 @@ def answer_requests(requests: DataFrame, now_ms: int | Column, api_version: str
 def build_envelopes(requests: DataFrame, now_ms: int | Column, api_version: str = API_VERSION,
                     id_expr: Column | None = None, max_bytes: int = MAX_BODY_BYTES,
                     sources: Sequence[str] = ()) -> DataFrame:
-    """Normalised envelopes of the requests the service accepts."""
-    answered = answer_requests(requests, now_ms, api_version, id_expr, max_bytes, sources)
-    return answered.where(F.col("status") == 202).drop("status", "reason")
+    """Normalised envelopes of the requests the service accepts. Accepted requests
+    are selected first, so the envelope columns need no per-row condition."""
+    now = _now_ms(now_ms)
+    f = Fields("_obj", REQUEST_KEYS, "q")
+    accepted = _answered(requests, max_bytes, sources, False).where(F.col("status") == F.lit(202))
+    rows = with_request_millis(accepted, f.name("m", "timestamp"), "timestamp", now)
+    new_id = id_expr if id_expr is not None else F.expr("uuid()")
+    return rows.select(
+        "request_seq",
+        F.coalesce(_given_id(f), new_id).alias("id"),
+        "timestamp",
+        f.string("source").alias("source"),
+        F.to_json(f.m("payload")).alias("payload"),
+        now.alias("ingested_at"),
+        F.lit(api_version).alias("api_version"),
+    )
 
 
 def request_outcomes(requests: DataFrame) -> DataFrame:

@@ -149,9 +149,13 @@ def _merge_touched(spark: SparkSession, folders: JobFolders, batch_id: int,
         touched = [r[0] for r in changes.select(PART).distinct().collect()]
         existing = (spark.read.schema(changes.schema).parquet(folders.table)
                     .where(F.col(PART).isin(touched)))
-        merged = merge_changes(existing.unionByName(changes), [*keys, PART], fields)
+        rows = existing.unionByName(changes)
     else:
-        merged = merge_changes(changes, [*keys, PART], fields)
+        rows = changes
+    # Range-partitioning on (partition, key) satisfies the merge's grouping without
+    # another exchange, and gives each task a contiguous run of partitions, so the
+    # write makes few files per partition even when one day is large.
+    merged = merge_changes(rows.repartitionByRange(PART, *keys), [*keys, PART], fields)
     staged = f"{folders.root}/staged/batch_id={batch_id}"
     merged.write.mode("overwrite").partitionBy(PART).parquet(staged)
     (spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
@@ -174,7 +178,7 @@ def sensor_partition() -> Column:
 
 
 # Hash buckets of the aircraft table.
-AIRCRAFT_BUCKETS = 64
+AIRCRAFT_BUCKETS = 16
 
 
 AIRCRAFT_KEY = "doc_key"
