@@ -140,9 +140,10 @@ def _merge_touched(spark: SparkSession, folders: JobFolders, batch_id: int,
 
     Every key lies in one partition (``part`` is computed from the key), so only
     partitions that receive changes are read, merged and replaced; the rest of the
-    table is untouched. The merge is staged under the batch id first and then
-    swapped in with dynamic partition overwrite, so re-running a failed batch
-    repeats the same merge."""
+    table is untouched. Dynamic partition overwrite stages the new partitions and
+    swaps them in when the job commits, after all reads, so re-running a failed
+    batch repeats the same merge. The change log stays the source of truth:
+    ``rebuild_upserted`` re-merges it whole."""
     changes = spark.read.parquet(f"{folders.changes}/batch_id={batch_id}").withColumn(PART, part)
     if store.exists(spark, folders.table):
         # Partition values, not rows: at most one per day (or per bucket) in the batch.
@@ -152,14 +153,23 @@ def _merge_touched(spark: SparkSession, folders: JobFolders, batch_id: int,
         rows = existing.unionByName(changes)
     else:
         rows = changes
+    _write_merged(rows, folders.table, keys, fields)
+
+
+def _write_merged(rows: DataFrame, path: str, keys: Sequence[str], fields: Sequence[str]) -> None:
     # Range-partitioning on (partition, key) satisfies the merge's grouping without
     # another exchange, and gives each task a contiguous run of partitions, so the
     # write makes few files per partition even when one day is large.
     merged = merge_changes(rows.repartitionByRange(PART, *keys), [*keys, PART], fields)
-    staged = f"{folders.root}/staged/batch_id={batch_id}"
-    merged.write.mode("overwrite").partitionBy(PART).parquet(staged)
-    (spark.read.schema(merged.schema).parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(folders.table))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(path))
+
+
+def rebuild_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
+                     fields: Sequence[str], part: Column) -> None:
+    """Rebuild the whole merged table from the change log, for recovery."""
+    changes = spark.read.parquet(folders.changes).drop("batch_id").withColumn(PART, part)
+    _write_merged(changes, folders.table, keys, fields)
 
 
 def read_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],

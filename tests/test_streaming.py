@@ -110,6 +110,10 @@ def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
     assert (got[0].value, got[0].unit, got[0].status) == (2.0, "%", None)
     parts = spark.read.schema("_part string").parquet(folders.table).select("_part").distinct().collect()
     assert [r[0] for r in parts] == ["2025-10-01"]
+    # The table rebuilt from the change log alone is the same.
+    from pulsebay.streaming.ingest import rebuild_upserted, sensor_partition
+    rebuild_upserted(spark, folders, list(SENSOR_KEYS), fields, sensor_partition())
+    assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
     # Replaying every message again leaves the table as it was.
     _write(src, "feed_4", [_msg(t, 0, 10, {**key, "value": 1, "unit": "dB", "status": "active"})])
     q = start_sensor_ingest(stream_feed(spark, str(src), name="feed_*"), folders, now=F.col("msg_ts"))
