@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsebay.plans.common import (JSON_BODY_SQL, NUMBER_TYPES_SQL, is_string_sql, number_sql,
+                                   string_sql)
 from pulsebay.operators import feeds
 from pulsebay.operators import ingest as ops
 from pulsebay.operators.publish import publish_events
@@ -27,10 +29,43 @@ def topic_decode(spark: SparkSession, root: str) -> DataFrame:
     return ops.decode_topic(_feed(spark, root, [ops.SHOP_TOPIC]), ops.SHOP_TOPIC)
 
 
+TOPIC_DECODE_SQL = f"""
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key, value
+           FROM feed_messages WHERE topic = 'ecommerce.events'),
+j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+o AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS ok FROM j)
+SELECT "partition", "offset", key, value AS raw, ok,
+       CASE WHEN ok THEN {string_sql('doc', 'event_id')} END AS event_id,
+       CASE WHEN ok THEN {string_sql('doc', 'user_id')} END AS user_id,
+       CASE WHEN ok THEN {string_sql('doc', 'event_type')} END AS event_type,
+       CASE WHEN ok THEN {string_sql('doc', 'timestamp')} END AS "timestamp"
+FROM o
+"""
+
+
 def required_fields_check(spark: SparkSession, root: str) -> DataFrame:
     return ops.required_fields_check(_feed(spark, root))
 
 
+def _missing_sql(keys) -> str:
+    return "[" + ", ".join(f"CASE WHEN json_type(doc, '$.{k}') IS NULL THEN '{k}' END" for k in keys) + "]"
+
+
+REQUIRED_FIELDS_CHECK_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+           FROM feed_messages
+           WHERE topic IN ('smart-city-sensors', 'ecommerce.events', 'mobile-analytics')),
+j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+o AS (SELECT * FROM j WHERE json_type(doc) = 'OBJECT'),
+r AS (SELECT topic, "partition", "offset",
+             list_filter(CASE WHEN topic = 'smart-city-sensors'
+                              THEN {_missing_sql(('sensor_id', 'sensor_type', 'city', 'timestamp'))}
+                              ELSE {_missing_sql(('event_id', 'user_id', 'event_type', 'timestamp'))} END,
+                         lambda x: x IS NOT NULL) AS missing FROM o)
+SELECT topic, "partition", "offset", len(missing) = 0 AS passed, missing FROM r
+"""
+
+
 def schema_validation(spark: SparkSession, root: str) -> DataFrame:
     return ops.schema_violations(_feed(spark, root))
 
@@ -39,6 +74,23 @@ def dialect_conform(spark: SparkSession, root: str) -> DataFrame:
     return ops.conform_shop(_feed(spark, root, [ops.SHOP_TOPIC]))
 
 
+DIALECT_CONFORM_SQL = f"""
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value
+           FROM feed_messages WHERE topic = 'ecommerce.events'),
+j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+o AS (SELECT * FROM j WHERE json_type(doc) = 'OBJECT')
+SELECT "partition", "offset", {string_sql('doc', 'event_type')} AS event_type,
+       coalesce({number_sql('doc', 'amount')}, {number_sql('doc', 'total_amount')}) AS amount,
+       {number_sql('doc', 'quantity', 'BIGINT')} AS quantity,
+       {string_sql('doc', 'product_name')} AS product_name,
+       {string_sql('doc', 'city')} AS city,
+       {string_sql('doc', 'device_type')} AS device_type,
+       CASE WHEN json_type(doc, '$.stream') IS NOT NULL THEN {string_sql('doc', 'stream')}
+            WHEN {string_sql('doc', 'data_source')} = 'ecommerce_events' THEN 'ecommerce' END AS stream
+FROM o
+"""
+
+
 def envelope_flatten(spark: SparkSession, root: str) -> DataFrame:
     return ops.flatten_envelopes(_feed(spark, root, [RAW_TOPIC])).select(
         "partition", "offset", "event_id", "mode_s", "registration", "manufacturer",
@@ -75,6 +127,27 @@ def request_validation(spark: SparkSession, root: str) -> DataFrame:
     return ops.validate_requests(_requests(spark, root))
 
 
+REQUEST_VALIDATION_SQL = f"""
+WITH j AS (SELECT request_seq, body, strlen(body) AS bytes,
+                  CASE WHEN strlen(body) <= 65536 AND json_valid(body) THEN body END AS doc
+           FROM api_requests),
+t AS (SELECT *, json_type(doc) AS kind, json_type(doc, '$.source') AS st,
+             json_type(doc, '$.payload') AS pt, json_type(doc, '$.id') AS it,
+             json_type(doc, '$.timestamp') AS tt FROM j),
+v AS (SELECT *, kind = 'OBJECT' AND st = 'VARCHAR'
+                AND length(json_extract_string(doc, '$.source')) BETWEEN 1 AND 64
+                AND pt = 'OBJECT' AND (it IS NULL OR it IN ('NULL', 'VARCHAR'))
+                AND (tt IS NULL OR tt = 'NULL' OR tt = 'VARCHAR' OR tt IN {NUMBER_TYPES_SQL}) AS model_ok
+      FROM t)
+SELECT request_seq,
+       CASE WHEN body IS NULL OR body = '' THEN 400 WHEN bytes > 65536 THEN 413
+            WHEN doc IS NULL THEN 400 WHEN NOT coalesce(model_ok, false) THEN 422 ELSE 202 END AS status,
+       CASE WHEN body IS NULL OR body = '' THEN 'empty' WHEN bytes > 65536 THEN 'too_large'
+            WHEN doc IS NULL THEN 'bad_json' WHEN NOT coalesce(model_ok, false) THEN 'invalid' END AS reason
+FROM v
+"""
+
+
 def event_time_normalization(spark: SparkSession, root: str) -> DataFrame:
     return ops.normalize_request_time(_requests(spark, root), _arrival_ms("received_at"))
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebay.operators import ingest as ing
+from pulsebay.plans.common import (JSON_BODY_SQL, NUMBER_TYPES_SQL, event_ts_sql, is_string_sql,
+                                   number_sql, string_sql)
 from pulsebay.session import run_folder, use_utc
 from pulsebay.sources import stream_feed
 from pulsebay.sources.schemas import API_REQUESTS, FEED_MESSAGES
@@ -127,3 +129,78 @@ def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     _finish(counters.start_complete(counters.ingest_outcomes(stream_feed(spark, root), requests), folder))
     empty = counters.ingest_outcomes(_empty_feed(spark), spark.createDataFrame([], API_REQUESTS))
     return counters.read_result(spark, folder, empty)
+
+
+# Reference SQL: distinct messages of one topic with their JSON object bodies.
+def _objects_sql(topic: str) -> str:
+    return f"""
+    m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value, msg_ts
+          FROM feed_messages WHERE topic = '{topic}'),
+    j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+    o AS (SELECT * FROM j WHERE json_type(doc) = 'OBJECT')"""
+
+
+def _required_sql(keys) -> str:
+    return " AND ".join(is_string_sql("doc", k) for k in keys)
+
+
+_SHOP_TYPES = ", ".join(f"'{t}'" for t in ing.SHOP_EVENT_TYPES)
+_MOBILE_TYPES = ", ".join(f"'{t}'" for t in ing.MOBILE_EVENT_TYPES)
+_MOBILE_ALIAS = " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in ing.MOBILE_TYPE_ALIASES.items())
+
+SHOP_ACCEPTED_SQL = f"""
+    a AS (SELECT * FROM o
+          WHERE {_required_sql(ing.REQUIRED_KEYS[ing.SHOP_TOPIC])}
+            AND json_extract_string(doc, '$.event_type') IN ({_SHOP_TYPES})
+            AND (json_type(doc, '$.product_name') IS NULL OR {is_string_sql('doc', 'product_name')})
+            AND (json_type(doc, '$.amount') IS NULL OR json_type(doc, '$.amount') IN {NUMBER_TYPES_SQL})
+            AND (json_type(doc, '$.total_amount') IS NULL
+                 OR json_type(doc, '$.total_amount') IN {NUMBER_TYPES_SQL}))"""
+
+SHOP_INGEST_SQL = f"""
+WITH {_objects_sql(ing.SHOP_TOPIC)}, {SHOP_ACCEPTED_SQL}
+SELECT "partition", "offset", {string_sql('doc', 'event_id')} AS event_id,
+       {string_sql('doc', 'user_id')} AS user_id, {string_sql('doc', 'event_type')} AS event_type,
+       {string_sql('doc', 'timestamp')} AS "timestamp", {string_sql('doc', 'session_id')} AS session_id,
+       {string_sql('doc', 'product_name')} AS product_name,
+       coalesce({number_sql('doc', 'amount')}, {number_sql('doc', 'total_amount')}) AS amount,
+       true AS processed, msg_ts AS inserted_at
+FROM a
+"""
+
+RUNNING_REVENUE_SQL = f"""
+WITH {_objects_sql(ing.SHOP_TOPIC)}, {SHOP_ACCEPTED_SQL}
+SELECT count(*) AS processed,
+       count(*) FILTER (WHERE json_extract_string(doc, '$.event_type') = 'purchase') AS purchases,
+       coalesce(sum(CASE WHEN json_extract_string(doc, '$.event_type') = 'purchase'
+                         THEN coalesce({number_sql('doc', 'amount')}, {number_sql('doc', 'total_amount')}) END),
+                0.0) AS total_revenue
+FROM a
+"""
+
+RUNNING_MOBILE_STATS_SQL = f"""
+WITH {_objects_sql(ing.MOBILE_TOPIC)},
+t AS (SELECT CASE json_extract_string(doc, '$.event_type') {_MOBILE_ALIAS}
+             ELSE json_extract_string(doc, '$.event_type') END AS kind
+      FROM o WHERE {_required_sql(ing.REQUIRED_KEYS[ing.MOBILE_TOPIC])}),
+a AS (SELECT * FROM t WHERE kind IN ({_MOBILE_TYPES}))
+SELECT count(*) AS processed, count(*) FILTER (WHERE kind = 'crash') AS crashes,
+       count(*) FILTER (WHERE kind = 'session_start') AS sessions,
+       count(*) FILTER (WHERE kind = 'performance') AS performance_events
+FROM a
+"""
+
+TOPIC_THROUGHPUT_PER_MINUTE_SQL = """
+SELECT topic, date_trunc('minute', msg_ts) AS window_start,
+       date_trunc('minute', msg_ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS events
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") topic, msg_ts FROM feed_messages)
+GROUP BY 1, 2, 3
+"""
+
+SENSOR_READINGS_PER_MINUTE_STREAM_SQL = f"""
+WITH {_objects_sql(ing.SENSOR_TOPIC)},
+r AS (SELECT {string_sql('doc', 'city')} AS city,
+             {event_ts_sql(string_sql('doc', 'timestamp'))} AS ts FROM o)
+SELECT city, date_trunc('minute', ts) AS minute_start, count(*) AS readings
+FROM r WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+"""
