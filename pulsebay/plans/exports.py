@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsebay.plans.common import event_ts_sql
 from pulsebay.session import run_folder, use_utc
 from pulsebay.sources import read_table
 from pulsebay.sources.sinks import CLUSTER_KEYS, export_csv, read_csv_text, write_clustered
@@ -43,3 +44,8 @@ def clustered_layout(spark: SparkSession, root: str) -> DataFrame:
         if counts is not None:
             out = counts if out is None else out.unionByName(counts)
     return out
+
+
+CLUSTERED_LAYOUT_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS table_name, ({event_ts_sql()})::DATE AS event_date, count(*) AS rows "
+    f"FROM {name} GROUP BY 2" for label, name in LAYOUT_NAMES)

@@ -97,6 +97,39 @@ def envelope_flatten(spark: SparkSession, root: str) -> DataFrame:
         "event_timestamp", "event_timestamp_iso", "api_version")
 
 
+def _iso_sql(ms: str) -> str:
+    return (f"(CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 THEN "
+            f"strftime(epoch_ms({ms}), '%Y-%m-%dT%H:%M:%S') || CASE WHEN {ms} % 1000 = 0 THEN '' "
+            f"ELSE '.' || lpad((({ms} % 1000) * 1000)::VARCHAR, 6, '0') END END)")
+
+
+_INT_TYPES = "('UBIGINT', 'BIGINT')"
+
+ENVELOPE_FLATTEN_SQL = f"""
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value
+           FROM feed_messages WHERE topic = 'events.raw'),
+j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+o AS (SELECT *, json_type(doc, '$.payload') AS pt, json_extract(doc, '$.payload') AS payload
+      FROM j WHERE json_type(doc) = 'OBJECT' AND {is_string_sql('doc', 'source')}
+                   AND json_extract_string(doc, '$.source') = 'adsbdb'),
+k AS (SELECT * FROM o
+      WHERE pt IS NULL OR pt IN ('OBJECT', 'NULL')
+         OR (pt = 'BOOLEAN' AND payload::VARCHAR = 'false')
+         OR (pt IN {NUMBER_TYPES_SQL} AND payload::DOUBLE = 0)
+         OR (pt = 'VARCHAR' AND payload::VARCHAR = '""') OR (pt = 'ARRAY' AND json_array_length(payload) = 0)),
+f AS (SELECT *, CASE WHEN json_type(doc, '$.timestamp') IN {NUMBER_TYPES_SQL}
+                     THEN TRY_CAST(json_extract_string(doc, '$.timestamp') AS BIGINT) END AS ts_ms
+      FROM k)
+SELECT "partition", "offset", json_extract_string(doc, '$.id') AS event_id,
+       CASE WHEN pt = 'OBJECT' THEN json_extract_string(payload, '$.mode_s') END AS mode_s,
+       CASE WHEN pt = 'OBJECT' THEN json_extract_string(payload, '$.registration') END AS registration,
+       CASE WHEN pt = 'OBJECT' THEN json_extract_string(payload, '$.manufacturer') END AS manufacturer,
+       ts_ms AS event_timestamp, {_iso_sql('ts_ms')} AS event_timestamp_iso,
+       json_extract_string(doc, '$.api_version') AS api_version
+FROM f
+"""
+
+
 def topic_throughput(spark: SparkSession, root: str) -> DataFrame:
     return feeds.topic_throughput(_feed(spark, root))
 
@@ -152,6 +185,38 @@ def event_time_normalization(spark: SparkSession, root: str) -> DataFrame:
     return ops.normalize_request_time(_requests(spark, root), _arrival_ms("received_at"))
 
 
+_REQUEST_TEXT = "trim(json_extract_string(doc, '$.timestamp'))"
+
+EVENT_TIME_NORMALIZATION_SQL = f"""
+WITH j AS (SELECT request_seq, epoch_us(received_at) // 1000 AS now_ms,
+                  CASE WHEN json_valid(body) THEN body END AS doc FROM api_requests),
+o AS (SELECT *, json_type(doc, '$.timestamp') AS tt FROM j WHERE json_type(doc) = 'OBJECT'),
+n AS (SELECT *,
+        CASE WHEN tt IN {_INT_TYPES} THEN
+               CASE WHEN json_extract_string(doc, '$.timestamp')::HUGEINT > 1000000000000
+                    THEN TRY_CAST(json_extract_string(doc, '$.timestamp') AS BIGINT)
+                    ELSE TRY_CAST(json_extract_string(doc, '$.timestamp')::HUGEINT * 1000 AS BIGINT) END
+             WHEN tt IN {NUMBER_TYPES_SQL} THEN
+               TRY_CAST(trunc(CASE WHEN json_extract_string(doc, '$.timestamp')::DOUBLE > 1e12
+                                   THEN json_extract_string(doc, '$.timestamp')::DOUBLE
+                                   ELSE json_extract_string(doc, '$.timestamp')::DOUBLE * 1000.0 END) AS BIGINT)
+        END AS from_number,
+        CASE WHEN tt = 'VARCHAR' AND regexp_full_match({_REQUEST_TEXT},
+                  '\\d{{4}}-\\d{{2}}-\\d{{2}}([T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d+)?)?)?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+             THEN {_REQUEST_TEXT} END AS text
+      FROM o),
+z AS (SELECT *, CASE WHEN regexp_full_match(text, '\\d{{4}}-\\d{{2}}-\\d{{2}}(Z|[+-]\\d{{2}}:\\d{{2}})?')
+                     THEN substr(text, 1, 10) || 'T00:00:00' || substr(text, 11) ELSE text END AS with_time
+      FROM n)
+SELECT request_seq,
+       coalesce(from_number,
+                epoch_us(TRY_CAST(CASE WHEN regexp_matches(with_time, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN with_time
+                                       ELSE with_time || 'Z' END AS TIMESTAMPTZ)) // 1000,
+                now_ms) AS timestamp_ms
+FROM z
+"""
+
+
 def envelope_build(spark: SparkSession, root: str) -> DataFrame:
     return ops.build_envelopes(
         _requests(spark, root), _arrival_ms("received_at"),

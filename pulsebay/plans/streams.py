@@ -204,3 +204,60 @@ r AS (SELECT {string_sql('doc', 'city')} AS city,
 SELECT city, date_trunc('minute', ts) AS minute_start, count(*) AS readings
 FROM r WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 """
+
+_MOBILE_TYPE_SQL = (f"(CASE json_extract_string(doc, '$.event_type') {_MOBILE_ALIAS} "
+                    "ELSE json_extract_string(doc, '$.event_type') END)")
+
+MOBILE_INGEST_SQL = f"""
+WITH {_objects_sql(ing.MOBILE_TOPIC)},
+t AS (SELECT *, {_MOBILE_TYPE_SQL} AS kind,
+             CASE WHEN json_type(doc, '$.stream') IS NOT NULL THEN {string_sql('doc', 'stream')}
+                  WHEN {string_sql('doc', 'data_source')} = 'mobile_analytics' THEN 'mobile' END AS stream
+      FROM o WHERE {_required_sql(ing.REQUIRED_KEYS[ing.MOBILE_TOPIC])}),
+a AS (SELECT * FROM t
+      WHERE kind IN ({_MOBILE_TYPES}) AND stream = 'mobile'
+        AND (json_type(doc, '$.platform') IS NULL OR {is_string_sql('doc', 'platform')})
+        AND (json_type(doc, '$.app_version') IS NULL OR {is_string_sql('doc', 'app_version')}))
+SELECT "partition", "offset", {string_sql('doc', 'event_id')} AS event_id,
+       {string_sql('doc', 'user_id')} AS user_id, kind AS event_type,
+       coalesce({string_sql('doc', 'platform')},
+                string_split_regex(trim(json_extract_string(doc, '$.device_info.os')), '\\s+')[1]) AS platform,
+       coalesce({string_sql('doc', 'device_model')}, json_extract_string(doc, '$.device_info.model')) AS device_model,
+       {string_sql('doc', 'app_version')} AS app_version,
+       coalesce({number_sql('doc', 'load_time_ms', 'BIGINT')},
+                TRY_CAST(json_extract_string(doc, '$.performance_metrics.load_time_ms') AS BIGINT)) AS load_time_ms,
+       coalesce({number_sql('doc', 'memory_mb', 'BIGINT')},
+                TRY_CAST(json_extract_string(doc, '$.performance_metrics.memory_usage_mb') AS BIGINT)) AS memory_mb,
+       CASE WHEN kind = 'crash' THEN 'HIGH' END AS priority,
+       CASE WHEN kind = 'crash' THEN true END AS requires_review
+FROM a
+"""
+
+_SENSOR_TYPES = ", ".join(f"'{t}'" for t in ing.SENSOR_TYPES)
+
+SENSOR_INGEST_SQL = f"""
+WITH {_objects_sql(ing.SENSOR_TOPIC)},
+a AS (SELECT *, {{'o': "offset", 'p': "partition"}} AS seq FROM o
+      WHERE {_required_sql(ing.REQUIRED_KEYS[ing.SENSOR_TOPIC])}
+        AND json_extract_string(doc, '$.sensor_type') IN ({_SENSOR_TYPES})
+        AND (json_type(doc, '$.value') IS NULL OR json_type(doc, '$.value') IN {NUMBER_TYPES_SQL})),
+c AS (SELECT *, json_extract_string(doc, '$.sensor_id') AS sensor_id,
+             json_extract_string(doc, '$.timestamp') AS ts_text,
+             CASE WHEN json_type(doc, '$.location') IS NOT NULL
+                  THEN TRY_CAST(json_extract(doc, '$.location') AS STRUCT("type" VARCHAR, coordinates DOUBLE[]))
+                  WHEN json_type(doc, '$.coordinates') = 'OBJECT'
+                  THEN {{'type': 'Point', 'coordinates': [TRY_CAST(json_extract_string(doc, '$.coordinates.lon') AS DOUBLE),
+                                                          TRY_CAST(json_extract_string(doc, '$.coordinates.lat') AS DOUBLE)]}}
+             END AS loc,
+             json_type(doc, '$.location') IS NOT NULL OR json_type(doc, '$.coordinates') IS NOT NULL AS has_loc
+      FROM a)
+SELECT sensor_id, ts_text AS "timestamp",
+       arg_max(json_extract_string(doc, '$.sensor_type'), seq) AS sensor_type,
+       arg_max(json_extract_string(doc, '$.city'), seq) AS city,
+       arg_max_null({number_sql('doc', 'value')}, seq) FILTER (WHERE json_type(doc, '$.value') IS NOT NULL) AS value,
+       arg_max_null(json_extract_string(doc, '$.unit'), seq) FILTER (WHERE json_type(doc, '$.unit') IS NOT NULL) AS unit,
+       arg_max_null(json_extract_string(doc, '$.status'), seq) FILTER (WHERE json_type(doc, '$.status') IS NOT NULL) AS status,
+       arg_max_null(loc, seq) FILTER (WHERE has_loc) AS location,
+       'sensor_consumer' AS processed_by
+FROM c GROUP BY sensor_id, ts_text
+"""

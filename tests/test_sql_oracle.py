@@ -5,9 +5,9 @@ import os
 import pytest
 
 from oracle import compare, duckdb_rows
-from pulsebay.plans import dashboard, ingest, mobile, sensors, shop, streams
+from pulsebay.plans import dashboard, exports, ingest, mobile, sensors, shop, streams
 
-MODULES = (shop, sensors, mobile, dashboard, ingest, streams)
+MODULES = (shop, sensors, mobile, dashboard, ingest, streams, exports)
 PAIRS = sorted(
     (name[:-4].lower(), getattr(m, name[:-4].lower()), getattr(m, name))
     for m in MODULES for name in dir(m)
@@ -16,7 +16,7 @@ PAIRS = sorted(
 
 
 def test_every_sql_has_a_job():
-    assert len(PAIRS) >= 65
+    assert len(PAIRS) >= 70
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
