@@ -17,7 +17,7 @@ from pulsebay.operators.publish import publish_events
 from pulsebay.session import run_folder, use_utc
 from pulsebay.sources import read_feed, read_table
 from pulsebay.sources.schemas import RAW_TOPIC
-from pulsebay.sources.sinks import write_topic_files
+from pulsebay.sources.sinks import materialise, write_topic_files
 
 
 def _feed(spark: SparkSession, root: str, topics=None) -> DataFrame:
@@ -226,20 +226,22 @@ def envelope_build(spark: SparkSession, root: str) -> DataFrame:
 def api_envelope_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Answer every request and publish the accepted ones as envelopes to the raw
     topic (a captured-topic folder under the work root)."""
-    answered = ops.answer_requests(
+    folder = run_folder(spark, "api_envelope_ingest")
+    answered = materialise(ops.answer_requests(
         _requests(spark, root), _arrival_ms("received_at"),
-        id_expr=ops.stable_id(F.lit("request"), F.col("request_seq")))
-    write_topic_files(ops.envelope_messages(answered), f"{run_folder(spark, 'api_envelope_ingest')}/topic")
+        id_expr=ops.stable_id(F.lit("request"), F.col("request_seq"))), f"{folder}/answers")
+    write_topic_files(ops.envelope_messages(answered), f"{folder}/topic")
     return answered
 
 
 def aircraft_lookup_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes from lookup responses; accepted ones are published keyed by id."""
     use_utc(spark)
-    envelopes = ops.aircraft_envelopes(
+    folder = run_folder(spark, "aircraft_lookup_ingest")
+    envelopes = materialise(ops.aircraft_envelopes(
         read_table(spark, root, "aircraft_responses"), _arrival_ms("fetched_at"),
-        id_expr=ops.stable_id(F.lit("fetch"), F.col("fetch_seq")))
-    write_topic_files(ops.envelope_messages(envelopes), f"{run_folder(spark, 'aircraft_lookup_ingest')}/topic")
+        id_expr=ops.stable_id(F.lit("fetch"), F.col("fetch_seq"))), f"{folder}/envelopes")
+    write_topic_files(ops.envelope_messages(envelopes), f"{folder}/topic")
     return envelopes
 
 
@@ -249,5 +251,6 @@ def event_publishing(spark: SparkSession, root: str) -> DataFrame:
     records = publish_events(read_table(spark, root, "sensor_readings"),
                              read_table(spark, root, "shop_events"),
                              read_table(spark, root, "mobile_events"))
-    write_topic_files(records, f"{run_folder(spark, 'event_publishing')}/topic")
-    return records
+    folder = run_folder(spark, "event_publishing")
+    write_topic_files(records, f"{folder}/topic")
+    return spark.read.parquet(f"{folder}/topic").select("topic", "key", "value")

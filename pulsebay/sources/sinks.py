@@ -16,14 +16,13 @@ TOPIC_PARTITIONS = 3
 
 
 def topic_file_records(records: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Records with broker columns, as a broker would store them: the partition
-    from the key's hash, offsets rising within a partition (with gaps), and the
-    write time. Records of one key stay in one partition and in order."""
+    """Records with broker columns, as a broker would store them: the topic
+    partition from the key's hash (so one key stays in one partition), offsets that
+    are unique and rise within each writing task, with gaps, and the write time.
+    Records are not moved between tasks, so a large topic is written in parallel."""
     part = F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions))
-    laid = (records.withColumn("partition", part.cast("int"))
-            .repartition("topic", "partition"))
-    return laid.select(
-        "topic", "partition", F.monotonically_increasing_id().alias("offset"),
+    return records.select(
+        "topic", part.cast("int").alias("partition"), F.monotonically_increasing_id().alias("offset"),
         "key", "value", F.current_timestamp().alias("msg_ts"))
 
 
@@ -32,6 +31,13 @@ def write_topic_files(records: DataFrame, path: str, partitions: int = TOPIC_PAR
     topic_file_records(records, partitions).write.mode("append").parquet(path)
 
 
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back, so later uses of the result
+    do not recompute it (and a lost executor does not recompute it either)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_kafka(records: DataFrame, bootstrap_servers: str) -> None:
     """Publish records to Kafka (needs the Spark Kafka connector)."""
     (records.select("topic", "key", "value").write.format("kafka")
