@@ -216,11 +216,12 @@ def row_fingerprint(columns) -> Column:
 def duplicate_event_report(shop: DataFrame) -> DataFrame:
     """Event ids stored more than once, with how many of the copies are exact repeats.
 
-    Rows are reduced to (event id, row fingerprint) and hash-partitioned once by event
-    id; counting copies and distinct rows then needs no further exchange. Event ids
-    are not skewed (a repeat is a redelivery), so partitioning raw narrow rows is
-    cheaper than a partial aggregate followed by a second shuffle."""
-    narrow = shop.select("event_id", row_fingerprint(shop.columns).alias("_row")).repartition("event_id")
+    Rows are reduced to (event id, row fingerprint), so exchanges carry an id and two
+    longs rather than every column. Copies are counted per (id, fingerprint) first,
+    combined map-side and spread by fingerprint, then per id, again combined
+    map-side: an id whose copies make up a large share of the table never lands in
+    one task as raw rows."""
+    narrow = shop.select("event_id", row_fingerprint(shop.columns).alias("_row"))
     per_row = narrow.groupBy("event_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy("event_id")
             .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_distinct"))

@@ -157,12 +157,13 @@ def _merge_touched(spark: SparkSession, folders: JobFolders, batch_id: int,
 
 
 def _write_merged(rows: DataFrame, path: str, keys: Sequence[str], fields: Sequence[str]) -> None:
-    # Range-partitioning on (partition, key) satisfies the merge's grouping without
-    # another exchange, and gives each task a contiguous run of partitions, so the
-    # write makes few files per partition even when one day is large.
-    merged = merge_changes(rows.repartitionByRange(PART, *keys), [*keys, PART], fields)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PART).parquet(path))
+    # The merge is a partial-then-final aggregate, so a key with many changes is
+    # combined map-side before its shuffle. Its output has one row per key; ranging
+    # that on (partition, key) gives each writing task a contiguous run of
+    # partitions, so the write makes few files per partition even for a large day.
+    merged = merge_changes(rows, [*keys, PART], fields)
+    (merged.repartitionByRange(PART, *keys).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path))
 
 
 def rebuild_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
