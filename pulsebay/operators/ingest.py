@@ -530,6 +530,18 @@ AIRCRAFT_META = ("event_id", "event_timestamp", "event_timestamp_iso", "ingested
 ENVELOPE_KEYS = ("id", "timestamp", "source", "payload", "ingested_at", "api_version")
 
 
+def envelope_outcome(env: Fields, source: str = AIRCRAFT_SOURCE) -> Column:
+    """``error`` for a body that is not one JSON object, ``skipped`` for another
+    source or a payload that is neither an object nor empty, else ``processed``.
+    A null, false or empty payload counts as an empty one."""
+    payload = env.m("payload")
+    empty_payload = payload.isNull() | is_falsy(payload)
+    keep = (env.string("source") == F.lit(source)) & (env.is_object("payload") | empty_payload)
+    return (F.when(F.col(BODY).isNull(), F.lit("error"))
+            .when(F.coalesce(keep, F.lit(False)), F.lit("processed"))
+            .otherwise(F.lit("skipped")))
+
+
 def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
     """Raw-topic envelopes as aircraft documents with an ``outcome``.
 
@@ -541,11 +553,7 @@ def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFr
     env = Fields(BODY, ENVELOPE_KEYS, "e")
     rows = env.add(with_body(msgs))
     payload = env.m("payload")
-    empty_payload = payload.isNull() | is_falsy(payload)
-    keep = (env.string("source") == F.lit(source)) & (env.is_object("payload") | empty_payload)
-    rows = rows.withColumn("outcome", F.when(F.col(BODY).isNull(), F.lit("error"))
-                           .when(F.coalesce(keep, F.lit(False)), F.lit("processed"))
-                           .otherwise(F.lit("skipped")))
+    rows = rows.withColumn("outcome", envelope_outcome(env, source))
     doc = Fields("_doc", AIRCRAFT_FIELDS, "p")
     rows = doc.add(rows.withColumn("_doc", F.when(env.is_object("payload"), payload)))
     ts_ms = F.when(env.is_number("timestamp"), env.cast("timestamp", "bigint"))
@@ -576,3 +584,33 @@ def flatten_envelopes(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFra
     msgs = distinct_messages(feed.where(F.col("topic") == F.lit(RAW_TOPIC)))
     docs = classify_envelopes(msgs, source).where(F.col("outcome") == F.lit("processed"))
     return docs.select("partition", "offset", *AIRCRAFT_FIELDS, *AIRCRAFT_META)
+
+
+# Ingest flow of each topic.
+FLOWS = {SHOP_TOPIC: "shop", MOBILE_TOPIC: "mobile", SENSOR_TOPIC: "sensors", RAW_TOPIC: "aircraft"}
+
+
+def message_outcomes(msgs: DataFrame) -> DataFrame:
+    """Each message of the four topics with its ingest flow and outcome, from one
+    parse: ``processed`` or ``error`` for the event consumers (``skipped`` for mobile
+    events of another stream), and the envelope outcomes for aircraft records."""
+    msgs = msgs.where(F.col("topic").isin(list(FLOWS)))
+    f = Fields(BODY, SHOP_KEYS + MOBILE_KEYS + SENSOR_KEYS + ENVELOPE_KEYS, "o")
+    rows = f.add(with_body(msgs))
+
+    def consumer(checks) -> Column:
+        return F.when(_first_failure(checks).isNull(), F.lit("processed")).otherwise(F.lit("error"))
+
+    mobile_event_ok = _first_failure(mobile_event_checks(f)).isNull()
+    mobile_fields_ok = _first_failure(_optional(f, [("platform", "string"), ("app_version", "string")])).isNull()
+    mobile = (F.when(~mobile_event_ok | ~mobile_fields_ok, F.lit("error"))
+              .when(F.coalesce(_stream_name(f, "mobile_analytics", "mobile"), F.lit("")) != F.lit("mobile"),
+                    F.lit("skipped"))
+              .otherwise(F.lit("processed")))
+    topic = F.col("topic")
+    outcome = (F.when(topic == F.lit(SHOP_TOPIC), consumer(shop_checks(f)))
+               .when(topic == F.lit(MOBILE_TOPIC), mobile)
+               .when(topic == F.lit(SENSOR_TOPIC), consumer(sensor_checks(f)))
+               .otherwise(envelope_outcome(f)))
+    flow = F.element_at(F.create_map(*[F.lit(x) for kv in FLOWS.items() for x in kv]), topic)
+    return rows.select(flow.alias("pipeline"), outcome.alias("outcome"))

@@ -10,7 +10,7 @@ the stream rather than with its volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,33 +67,11 @@ def running_mobile_stats(stream: DataFrame) -> DataFrame:
     )
 
 
-def message_outcomes(stream: DataFrame) -> DataFrame:
-    """Per message of the four topics: its ingest flow and outcome."""
-    msgs = distinct_captures(stream)
-    topic = F.col("topic")
-    shop = ing.classify_shop(msgs.where(topic == F.lit(ing.SHOP_TOPIC))).select(
-        F.lit("shop").alias("pipeline"), _processed_or_error())
-    mobile = ing.classify_mobile(msgs.where(topic == F.lit(ing.MOBILE_TOPIC))).select(
-        F.lit("mobile").alias("pipeline"),
-        F.when(F.col("reject_reason") == F.lit("stream"), F.lit("skipped"))
-        .otherwise(_processed_or_error()).alias("outcome"))
-    sensors = ing.classify_sensors(msgs.where(topic == F.lit(ing.SENSOR_TOPIC))).select(
-        F.lit("sensors").alias("pipeline"), _processed_or_error())
-    aircraft = ing.classify_envelopes(msgs.where(topic == F.lit(ing.RAW_TOPIC))).select(
-        F.lit("aircraft").alias("pipeline"), "outcome")
-    return shop.unionByName(mobile).unionByName(sensors).unionByName(aircraft)
-
-
-def _processed_or_error() -> Column:
-    return (F.when(F.col("reject_reason").isNull(), F.lit("processed"))
-            .otherwise(F.lit("error")).alias("outcome"))
-
-
 def ingest_outcomes(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """Running outcome counts per flow: processed, skipped or error for the topic
     consumers; accepted or rejected for HTTP ingest requests."""
     envelopes = ing.request_outcomes(requests).select(F.lit("envelopes").alias("pipeline"), "outcome")
-    return (message_outcomes(messages).unionByName(envelopes)
+    return (ing.message_outcomes(distinct_captures(messages)).unionByName(envelopes)
             .groupBy("pipeline", "outcome").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -118,3 +118,30 @@ def test_per_minute_streams(spark, case):
     got = {(r.city, r.minute_start): r.readings
            for r in streams.sensor_readings_per_minute_stream(spark, root).collect()}
     assert got == dict(per_city)
+
+
+def test_outcome_counts_agree_with_each_flow(spark, case):
+    from collections import Counter
+
+    from pulsebay.operators import ingest as ing
+    from pulsebay.sources import read_feed, read_table
+    root, _ = case
+    msgs = ing.distinct_messages(read_feed(spark, root))
+
+    def by_topic(t):
+        return msgs.where(msgs.topic == t)
+
+    want = Counter()
+    for r in ing.classify_shop(by_topic(ing.SHOP_TOPIC)).collect():
+        want[("shop", "processed" if r.reject_reason is None else "error")] += 1
+    for r in ing.classify_mobile(by_topic(ing.MOBILE_TOPIC)).collect():
+        want[("mobile", "processed" if r.reject_reason is None else
+              "skipped" if r.reject_reason == "stream" else "error")] += 1
+    for r in ing.classify_sensors(by_topic(ing.SENSOR_TOPIC)).collect():
+        want[("sensors", "processed" if r.reject_reason is None else "error")] += 1
+    for r in ing.classify_envelopes(by_topic(ing.RAW_TOPIC)).collect():
+        want[("aircraft", r.outcome)] += 1
+    for r in ing.request_outcomes(read_table(spark, root, "api_requests")).collect():
+        want[("envelopes", r.outcome)] += 1
+    got = {(r.pipeline, r.outcome): r["count"] for r in streams.ingest_outcomes(spark, root).collect()}
+    assert got == dict(want)
