@@ -267,3 +267,31 @@ def to_ms(ts, now):
         return int(t.timestamp() * 1000) if t.microsecond == 0 else (
             int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(milliseconds=1)))
     return now
+
+
+def mobile_accept(o):
+    """The stored-row rules of a mobile message: event rules, string platform and app
+    version when present, and the mobile stream."""
+    if not mobile_event_ok(o):
+        return False
+    if any(k in o and not isinstance(o[k], str) for k in ("platform", "app_version")):
+        return False
+    stream = o.get("stream") if "stream" in o else (
+        "mobile" if o.get("data_source") == "mobile_analytics" else None)
+    return stream == "mobile"
+
+
+def aircraft_response(status, body):
+    """(status, reason, id) of one lookup response; id is None when it would be generated."""
+    if status != 200:
+        return "rejected", "upstream_status", None
+    v = loads_one(body)
+    if v is BAD:
+        return "rejected", "not_json", None
+    aircraft = v.get("response", {}).get("aircraft") if isinstance(v, dict) and isinstance(v.get("response"), dict) else None
+    if not isinstance(aircraft, dict):
+        return "rejected", "no_aircraft", None
+    for k in ("mode_s", "registration"):
+        if isinstance(aircraft.get(k), str) and aircraft[k]:
+            return "accepted", None, aircraft[k]
+    return "accepted", None, None

@@ -1,5 +1,6 @@
 """Ingest and streaming jobs agree with row-by-row statements of their rules."""
 
+import json
 import os
 
 import duckdb
@@ -145,3 +146,63 @@ def test_outcome_counts_agree_with_each_flow(spark, case):
         want[("envelopes", r.outcome)] += 1
     got = {(r.pipeline, r.outcome): r["count"] for r in streams.ingest_outcomes(spark, root).collect()}
     assert got == dict(want)
+
+
+def test_schema_validation_flags(spark, case):
+    root, msgs = case
+    accept = {"ecommerce.events": brute.shop_accept, "smart-city-sensors": brute.sensor_accept,
+              "mobile-analytics": brute.mobile_accept}
+    want = {(m["topic"], m["partition"], m["offset"]): accept[m["topic"]](brute.obj_of(m["value"]))
+            for m in brute.distinct(msgs) if m["topic"] in accept}
+    got = {(r.topic, r.partition, r.offset): r.valid for r in ip.schema_validation(spark, root).collect()}
+    assert got == want
+
+
+def test_reject_summary_adds_up(spark, case):
+    root, msgs = case
+    from collections import Counter
+    per_topic = Counter(m["topic"] for m in brute.distinct(msgs))
+    got = Counter()
+    accepted = Counter()
+    for r in ip.ingest_reject_summary(spark, root).collect():
+        got[r.topic] += r.messages
+        if r.outcome == "accepted":
+            accepted[r.topic] += r.messages
+    assert got == per_topic
+    assert accepted["ecommerce.events"] == len(brute.shop_ingest(msgs))
+    assert accepted["mobile-analytics"] == len(brute.mobile_ingest(msgs))
+
+
+def test_envelopes_of_accepted_requests(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    reqs = duckdb.sql(
+        f"SELECT request_seq, body, epoch_us(received_at) // 1000 FROM '{root}/api_requests.parquet'"
+    ).fetchall()
+    got = {r.request_seq: r for r in ip.envelope_build(spark, root).collect()}
+    want = {s for s, b, _ in reqs if brute.request_status(b)[0] == 202}
+    assert set(got) == want
+    for s, b, now in reqs:
+        if s not in want:
+            continue
+        o = brute.loads_one(b)
+        env = got[s]
+        assert env.timestamp == brute.to_ms(o.get("timestamp"), now) and env.ingested_at == now
+        assert env.source == o["source"] and json.loads(env.payload) == o["payload"]
+        if isinstance(o.get("id"), str) and o["id"]:
+            assert env.id == o["id"]
+        else:
+            assert len(env.id) == 36
+
+
+def test_aircraft_lookup_envelopes(spark, case):
+    root, _ = case
+    rows = duckdb.sql(f"SELECT fetch_seq, status_code, body FROM '{root}/aircraft_responses.parquet'").fetchall()
+    got = {r.fetch_seq: r for r in ip.aircraft_lookup_ingest(spark, root).collect()}
+    assert set(got) == {s for s, _, _ in rows}
+    for s, status, body in rows:
+        outcome, reason, ident = brute.aircraft_response(status, body)
+        r = got[s]
+        assert (r.status, r.reason) == (outcome, reason)
+        if outcome == "accepted":
+            assert r.id == ident if ident is not None else r.id
+            assert json.loads(r.payload) == json.loads(body)["response"]["aircraft"]

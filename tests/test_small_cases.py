@@ -293,3 +293,18 @@ def test_mobile_seeds(spark):
         {"event_id": "m2", "user_id": "u", "event_type": "screen_view", "timestamp": "t"}])
     assert mobile.crash_rate(df).first().crash_rate == 0.0
     assert mobile.session_stats(df).count() == 0
+
+
+def test_dashboard_snapshot_matches_its_reports(spark, data_dir):
+    import os
+    from pulsebay.sources import read_table
+    table = read_table(spark, os.path.join(data_dir, "sf0.01"), "shop_events")
+    working = shop.recent_events(table, 10000)
+    got = {(r.section, r.label): r.value for r in dashboard.dashboard_snapshot(table).collect()}
+    k = dashboard.kpi_summary(working).first()
+    for name in ("total_events", "unique_users", "unique_sessions", "total_revenue"):
+        assert got[("kpi", name)] == pytest.approx(float(k[name]))
+    for r in dashboard.frequency_segments(working).collect():
+        assert got[("segment", r.segment)] == r.users
+    for r in dashboard.device_share(working).collect():
+        assert got[("device", r.device_family)] == r.events
