@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from pulsebay.plans.common import event_ts_sql
 from pulsebay.session import run_folder, use_utc
 from pulsebay.sources import read_table
 from pulsebay.sources.sinks import CLUSTER_KEYS, export_csv, read_csv_text, write_clustered
-from pulsebay.streaming.store import exists
+from pulsebay.streaming.store import exists, size_of
+
+# Stored bytes per task of the clustered rewrite.
+LAYOUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 # Columns the export job reports from the read-back file.
 EXPORT_COLUMNS = ("event_id", "user_id", "event_type", "timestamp", "product_name",
@@ -38,7 +43,10 @@ def clustered_layout(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for label, name in LAYOUT_NAMES:
         path = f"{base}/{name}"
-        write_clustered(read_table(spark, root, name), path, CLUSTER_KEYS[name])
+        size = size_of(spark, f"{root.rstrip('/')}/{name}.parquet")
+        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    max(1, math.ceil(size / LAYOUT_BYTES_PER_PARTITION)))
+        write_clustered(read_table(spark, root, name), path, CLUSTER_KEYS[name], partitions=tasks)
         counts = (spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
                   .select(F.lit(label).alias("table_name"), "event_date", "rows")) if exists(spark, path) else None
         if counts is not None:

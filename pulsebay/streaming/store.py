@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def numbered(spark: SparkSession, base: str, prefix: str) -> list[int]:
     """Numbers of complete ``prefix=N`` sub-folders of ``base``, ascending."""
     fs, p = _fs(spark, base)
