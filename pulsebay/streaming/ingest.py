@@ -75,26 +75,55 @@ def _start(stream: DataFrame, folders: JobFolders, handler, available_now: bool,
     return writer.start()
 
 
-QUARANTINE_COLUMNS = ["partition", "offset", "raw", "reject_reason"]
+QUARANTINE_COLUMNS = ["topic", "partition", "offset", "raw", "reject_reason"]
+
+
+def unseen_messages(spark: SparkSession, batch: DataFrame, logs: Sequence[str],
+                    batch_id: int) -> DataFrame:
+    """The batch's messages, each once, minus those stored by earlier batches.
+
+    Repeats inside the batch are dropped by an aggregate that combines map-side.
+    ``logs`` are the job's per-batch outputs that carry message ids; earlier batches
+    of them are read only within each topic partition's offset range in this batch,
+    which Parquet statistics can prune, and never this batch's own folder, so a
+    re-run batch sees the same input. No message id is kept in the state store."""
+    rows = batch.dropDuplicates(MESSAGE_ID)
+    # One row per topic partition in the batch, not per message.
+    bounds = rows.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
+    earlier = [base for base in logs if any(b < batch_id for b in store.numbered(spark, base, "batch_id"))]
+    if not bounds or not earlier:
+        return rows
+    in_range = None
+    for topic, part, lo, hi in bounds:
+        c = ((F.col("topic") == F.lit(topic)) & (F.col("partition") == F.lit(part))
+             & F.col("offset").between(F.lit(lo), F.lit(hi)))
+        in_range = c if in_range is None else (in_range | c)
+    seen = None
+    for base in earlier:
+        ids = (spark.read.parquet(base).where(F.col("batch_id") < F.lit(batch_id))
+               .where(in_range).select(*MESSAGE_ID))
+        seen = ids if seen is None else seen.unionByName(ids)
+    return rows.join(seen, MESSAGE_ID, "left_anti")
 
 
 def start_append_ingest(stream: DataFrame, folders: JobFolders,
                         classify: Callable[[DataFrame, Column | None], DataFrame],
-                        now: Column | None = None, dedupe_within: str | None = None,
-                        available_now: bool = True, processing_time: str | None = None
-                        ) -> StreamingQuery:
-    """Append accepted messages to ``folders.table`` and quarantine the rest."""
+                        now: Column | None = None, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Append accepted messages to ``folders.table`` and quarantine the rest; a
+    message captured more than once is stored once (``unseen_messages``)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(batch, now).persist()
+        spark = batch.sparkSession
+        fresh = unseen_messages(spark, batch, [folders.table, folders.quarantine], batch_id)
+        rows = classify(fresh, now).persist()
         store.write_batch(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"),
                           folders.table, batch_id)
         store.write_batch(rows.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                           folders.quarantine, batch_id)
         rows.unpersist()
 
-    return _start(distinct_captures(stream, dedupe_within), folders, handle,
-                  available_now, processing_time)
+    return _start(stream, folders, handle, available_now, processing_time)
 
 
 def start_shop_ingest(stream: DataFrame, folders: JobFolders, **kw) -> StreamingQuery:
@@ -111,14 +140,15 @@ SENSOR_KEYS = ("sensor_id", "timestamp")
 
 
 def start_sensor_ingest(stream: DataFrame, folders: JobFolders, now: Column | None = None,
-                        dedupe_within: str | None = None, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None
+                        ) -> StreamingQuery:
     """Sensor topic upserted field by field into the reading table keyed by
-    (sensor id, timestamp text)."""
+    (sensor id, timestamp text). A message applied twice changes nothing, so repeats
+    are only dropped within each batch, map-side."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = ing.classify_sensors(batch, now).persist()
+        rows = ing.classify_sensors(batch.dropDuplicates(MESSAGE_ID), now).persist()
         accepted = rows.where(F.col("reject_reason").isNull())
         store.write_batch(to_changes(accepted, SENSOR_KEYS, ing.SENSOR_FIELDS),
                           folders.changes, batch_id)
@@ -127,8 +157,7 @@ def start_sensor_ingest(stream: DataFrame, folders: JobFolders, now: Column | No
         rows.unpersist()
         _merge_touched(spark, folders, batch_id, list(SENSOR_KEYS), ing.SENSOR_FIELDS, sensor_partition())
 
-    return _start(distinct_captures(stream, dedupe_within), folders, handle,
-                  available_now, processing_time)
+    return _start(stream, folders, handle, available_now, processing_time)
 
 
 PART = "_part"
@@ -173,6 +202,13 @@ def rebuild_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[st
     _write_merged(changes, folders.table, keys, fields)
 
 
+def outcome_counts(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """Messages per outcome over all batches of a job that logs outcomes."""
+    if not store.numbered(spark, folders.outcomes, "batch_id"):
+        return spark.createDataFrame([], "outcome string, count long")
+    return spark.read.parquet(folders.outcomes).groupBy("outcome").count()
+
+
 def read_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
                   fields: Sequence[str], empty: DataFrame) -> DataFrame:
     """The merged table without arrival orders and partition column."""
@@ -210,16 +246,17 @@ def aircraft_key() -> Column:
 
 
 def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str = ing.AIRCRAFT_SOURCE,
-                          dedupe_within: str | None = None, available_now: bool = True,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          available_now: bool = True, processing_time: str | None = None
+                          ) -> StreamingQuery:
     """Raw-topic envelopes of one source, flattened and upserted field by field into
-    the aircraft table; per-batch counts of processed, skipped and error messages
-    go to ``folders.outcomes``."""
+    the aircraft table; every message's outcome (processed, skipped or error) goes
+    to ``folders.outcomes``, once per message (``outcome_counts`` sums them)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        docs = ing.classify_envelopes(batch, source).persist()
-        store.write_batch(docs.groupBy("outcome").count(), folders.outcomes, batch_id)
+        fresh = unseen_messages(spark, batch, [folders.outcomes], batch_id)
+        docs = ing.classify_envelopes(fresh, source).persist()
+        store.write_batch(docs.select(*MESSAGE_ID, "outcome"), folders.outcomes, batch_id)
         processed = docs.where(F.col("outcome") == F.lit("processed")).withColumn(AIRCRAFT_KEY, aircraft_key())
         store.write_batch(to_changes(processed, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS),
                           folders.changes, batch_id)
@@ -227,5 +264,4 @@ def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str =
         _merge_touched(spark, folders, batch_id, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS,
                        F.pmod(F.xxhash64(F.col(AIRCRAFT_KEY)), F.lit(AIRCRAFT_BUCKETS)).cast("string"))
 
-    return _start(distinct_captures(stream, dedupe_within), folders, handle,
-                  available_now, processing_time)
+    return _start(stream, folders, handle, available_now, processing_time)

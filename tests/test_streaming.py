@@ -119,3 +119,17 @@ def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
     q = start_sensor_ingest(stream_feed(spark, str(src), name="feed_*"), folders, now=F.col("msg_ts"))
     q.awaitTermination()
     assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
+
+
+def test_unseen_messages_ignores_own_batch_on_rerun(spark, tmp_path):
+    from pulsebay.streaming.ingest import unseen_messages
+    t = "ecommerce.events"
+    rows = [_msg(t, 0, o, _shop_body(o)) for o in (1, 2, 2, 3)]
+    batch = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, "
+                                        "value string, msg_ts timestamp")
+    log = str(tmp_path / "log")
+    store.write_batch(batch.where("offset <= 2").select("topic", "partition", "offset"), log, 0)
+    # A later batch drops what batch 0 stored; batch 0 run again keeps its own input.
+    later = sorted(r.offset for r in unseen_messages(spark, batch, [log], 1).collect())
+    again = sorted(r.offset for r in unseen_messages(spark, batch, [log], 0).collect())
+    assert later == [3] and again == [1, 2, 3]
