@@ -234,6 +234,28 @@ def conform_shop(feed: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- enrichment
+
+
+def enrich_shop(rows: DataFrame, now: Column | None = None) -> DataFrame:
+    """Stored shop rows carry ``processed`` and the time they were stored."""
+    return rows.withColumns({"processed": F.lit(True), "inserted_at": _now_ts(now)})
+
+
+def enrich_sensors(rows: DataFrame, now: Column | None = None) -> DataFrame:
+    """Stored readings carry the time they were stored and the consumer that stored them."""
+    return rows.withColumns({"inserted_at": _now_ts(now), "processed_by": F.lit("sensor_consumer")})
+
+
+def enrich_mobile(rows: DataFrame, now: Column | None = None) -> DataFrame:
+    """Stored mobile rows carry the time they were stored; crashes are flagged for
+    review with priority HIGH, other rows leave both flags NULL (not false)."""
+    crash = F.col("event_type") == F.lit("crash")
+    return rows.withColumns({"inserted_at": _now_ts(now),
+                             "priority": F.when(crash, F.lit("HIGH")),
+                             "requires_review": F.when(crash, F.lit(True))})
+
+
 # ---------------------------------------------------------------- classifiers
 
 
@@ -255,11 +277,10 @@ def classify_shop(msgs: DataFrame, now: Column | None = None) -> DataFrame:
         f.number("total_amount").alias("total_amount"),
         _shop_amount(f).alias("amount"),
         _stream_name(f, "ecommerce_events", "ecommerce").alias("stream"),
-        F.lit(True).alias("processed"),
-        _now_ts(now).alias("inserted_at"),
         F.col("value").alias("raw"),
         _first_failure(shop_checks(f)).alias("reject_reason"),
-    )
+        _now_ts(now).alias("_stored_at"),
+    ).transform(lambda rows: enrich_shop(rows, F.col("_stored_at"))).drop("_stored_at")
 
 
 def classify_mobile(msgs: DataFrame, now: Column | None = None) -> DataFrame:
@@ -272,7 +293,6 @@ def classify_mobile(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     event_type = _mobile_event_type(f)
     platform = F.coalesce(f.string("platform"),
                           F.get(F.split(F.trim(f.cast("device_info.os", "string")), r"\s+"), 0))
-    crash = event_type == F.lit("crash")
     return msgs.select(
         "topic", "partition", "offset",
         f.string("event_id").alias("event_id"),
@@ -293,13 +313,11 @@ def classify_mobile(msgs: DataFrame, now: Column | None = None) -> DataFrame:
         f.cast("location", "struct<country:string,city:string>").alias("location"),
         _stream_name(f, "mobile_analytics", "mobile").alias("stream"),
         f.string("data_source").alias("data_source"),
-        _now_ts(now).alias("inserted_at"),
-        F.when(crash, F.lit("HIGH")).alias("priority"),
-        F.when(crash, F.lit(True)).alias("requires_review"),
         F.col("value").alias("raw"),
         _first_failure(mobile_event_checks(f)).isNull().alias("event_ok"),
         _first_failure(mobile_checks(f)).alias("reject_reason"),
-    )
+        _now_ts(now).alias("_stored_at"),
+    ).transform(lambda rows: enrich_mobile(rows, F.col("_stored_at"))).drop("_stored_at")
 
 
 # Sensor fields merged field by field, in output order.
@@ -322,24 +340,36 @@ def classify_sensors(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     values = {
         "sensor_type": f.string("sensor_type"), "city": f.string("city"),
         "value": f.number("value"), "unit": f.text("unit"), "status": f.text("status"),
-        "location": location, "inserted_at": _now_ts(now), "processed_by": F.lit("sensor_consumer"),
+        "location": location,
     }
     present = {
         "sensor_type": F.lit(True), "city": F.lit(True), "value": f.has("value"),
         "unit": f.has("unit"), "status": f.has("status"),
         "location": f.has("location") | f.has("coordinates"),
-        "inserted_at": F.lit(True), "processed_by": F.lit(True),
     }
-    return msgs.select(
+    rows = msgs.select(
         "topic", "partition", "offset",
         f.string("sensor_id").alias("sensor_id"),
         f.string("timestamp").alias("timestamp"),
         F.struct(F.col("offset"), F.col("partition")).alias("seq"),
-        *[values[k].alias(k) for k in SENSOR_FIELDS],
-        *[present[k].alias(f"has_{k}") for k in SENSOR_FIELDS],
+        *[v.alias(k) for k, v in values.items()],
+        *[v.alias(f"has_{k}") for k, v in present.items()],
         F.col("value").alias("raw"),
         _first_failure(sensor_checks(f)).alias("reject_reason"),
+        _now_ts(now).alias("_stored_at"),
     )
+    enriched = enrich_sensors(rows, F.col("_stored_at")).withColumns(
+        {"has_inserted_at": F.lit(True), "has_processed_by": F.lit(True)})
+    return enriched.select(
+        "topic", "partition", "offset", "sensor_id", "timestamp", "seq", *SENSOR_FIELDS,
+        *[f"has_{k}" for k in SENSOR_FIELDS], "raw", "reject_reason")
+
+
+def conform_events(msgs: DataFrame, domain: str, now: Column | None = None) -> DataFrame:
+    """Messages of one domain (``shop``, ``mobile`` or ``sensors``) in the stored
+    dialect, enriched, with ``reject_reason`` NULL for the rows the store accepts."""
+    classify = {"shop": classify_shop, "mobile": classify_mobile, "sensors": classify_sensors}
+    return classify[domain](msgs, now)
 
 
 def stable_id(*parts: Column) -> Column:
