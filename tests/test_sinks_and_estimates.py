@@ -1,7 +1,6 @@
 """Round trips of the sinks, and the accuracy of the distinct-count estimates."""
 
 import datetime as dt
-import json
 import os
 
 import duckdb
