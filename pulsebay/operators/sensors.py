@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame
@@ -116,11 +117,15 @@ def readings_since(sensors: DataFrame, since: str = "2025-11-15T00:00:00Z",
                    n: int = 100) -> DataFrame:
     """First ``n`` readings at or after ``since`` by event time, ties by sensor.
 
-    Any readable time text starts with its ``yyyy-MM-dd`` date, so a text comparison
-    with the date of ``since`` is a safe extra filter that Parquet statistics can use
-    to skip row groups before times are parsed."""
-    since_ts = F.lit(since).try_cast("timestamp")
-    day = since[:10]
+    Any readable time text starts with its UTC ``yyyy-MM-dd`` date, so a text
+    comparison with the UTC date of ``since`` is a safe extra filter that Parquet
+    statistics can use to skip row groups before times are parsed."""
+    moment = dt.datetime.fromisoformat(since.replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    moment = moment.astimezone(dt.timezone.utc)
+    since_ts = F.lit(moment.strftime("%Y-%m-%dT%H:%M:%S.%fZ")).cast("timestamp")
+    day = moment.strftime("%Y-%m-%d")
     return (sensors.where(F.col("timestamp") >= F.lit(day))
             .select("sensor_id", event_ts("timestamp").alias("ts"), "sensor_type", "value")
             .where(F.col("ts") >= since_ts)

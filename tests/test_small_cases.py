@@ -308,3 +308,11 @@ def test_dashboard_snapshot_matches_its_reports(spark, data_dir):
         assert got[("segment", r.segment)] == r.users
     for r in dashboard.device_share(working).collect():
         assert got[("device", r.device_family)] == r.events
+
+
+def test_readings_since_honours_zone_offsets(spark):
+    rows = [{"sensor_id": "s", "timestamp": t, "sensor_type": "noise_level", "city": "C", "value": 1.0}
+            for t in ("2025-11-14T18:59:59Z", "2025-11-14T19:00:00", "2025-11-15T01:00:00Z")]
+    df = _rows(spark, SENSOR_READINGS, rows)
+    got = [r.ts for r in sensors.readings_since(df, since="2025-11-15T00:00:00+05:00").collect()]
+    assert got == [dt.datetime(2025, 11, 14, 19), dt.datetime(2025, 11, 15, 1)]
