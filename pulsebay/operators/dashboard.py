@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pulsebay.functions import amount, device_family, event_ts, money_sum
-from pulsebay.operators.shop import recent_events
 
 # Activity segments by events per user: at least 20, at least 10, otherwise.
 SEGMENT_HIGH = "Alto (20+)"
@@ -152,12 +151,11 @@ def top_category_segments(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("users")).orderBy(F.desc("users"), "category"))
 
 
-def dashboard_snapshot(shop: DataFrame, n: int = 10000) -> DataFrame:
-    """One dashboard refresh over the newest ``n`` readable events, in long form
-    ``section, label, value``: headline KPIs, activity segments and device shares.
-
-    The working set is bounded by ``n`` and cached once for the three reports."""
-    working = recent_events(shop, n).cache()
+def dashboard_snapshot(working: DataFrame) -> DataFrame:
+    """One dashboard refresh over a working set of readable events (for example the
+    newest ones, ``recent_events``), in long form ``section, label, value``: headline
+    KPIs, activity segments and device shares. The three reports read the same
+    working set; pass a written copy so it is computed once."""
     k = kpi_summary(working)
     kpis = k.select(F.explode(F.array(
         *[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value"))

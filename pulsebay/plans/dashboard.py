@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsebay.operators import dashboard as ops
 from pulsebay.plans.common import AMOUNT_SQL, event_ts_sql
-from pulsebay.session import use_utc
+from pulsebay.operators.shop import recent_events
+from pulsebay.session import run_folder, use_utc
 from pulsebay.sources import read_table
+from pulsebay.sources.sinks import materialise
 
 TS = event_ts_sql()
 
@@ -153,6 +155,14 @@ ORDER BY users DESC, category
 """
 
 
+# Rows in the dashboard's working set: the newest readable events.
+WORKING_SET_ROWS = 10000
+
+
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs, segments and device shares over the newest readable events. The working
+    set is written once to the job's folder and the three reports read that copy."""
     use_utc(spark)
-    return ops.dashboard_snapshot(read_table(spark, root, "shop_events"))
+    newest = recent_events(read_table(spark, root, "shop_events"), WORKING_SET_ROWS)
+    working = materialise(newest, f"{run_folder(spark, 'dashboard_snapshot')}/working_set")
+    return ops.dashboard_snapshot(working)

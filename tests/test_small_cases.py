@@ -300,7 +300,7 @@ def test_dashboard_snapshot_matches_its_reports(spark, data_dir):
     from pulsebay.sources import read_table
     table = read_table(spark, os.path.join(data_dir, "sf0.01"), "shop_events")
     working = shop.recent_events(table, 10000)
-    got = {(r.section, r.label): r.value for r in dashboard.dashboard_snapshot(table).collect()}
+    got = {(r.section, r.label): r.value for r in dashboard.dashboard_snapshot(working).collect()}
     k = dashboard.kpi_summary(working).first()
     for name in ("total_events", "unique_users", "unique_sessions", "total_revenue"):
         assert got[("kpi", name)] == pytest.approx(float(k[name]))
