@@ -83,27 +83,30 @@ def unseen_messages(spark: SparkSession, batch: DataFrame, logs: Sequence[str],
     """The batch's messages, each once, minus those stored by earlier batches.
 
     Repeats inside the batch are dropped by an aggregate that combines map-side.
-    ``logs`` are the job's per-batch outputs that carry message ids; earlier batches
-    of them are read only within each topic partition's offset range in this batch,
-    which Parquet statistics can prune, and never this batch's own folder, so a
-    re-run batch sees the same input. No message id is kept in the state store."""
+    ``logs`` are the job's per-batch outputs that carry message ids. Earlier batches
+    of them are read within the batch's overall offset range (which Parquet
+    statistics can prune), then matched to each topic partition's range through a
+    broadcast of the per-partition bounds (one row per topic partition). A batch
+    never reads its own folder, so a re-run batch sees the same input. No message
+    id is kept in the state store."""
     rows = batch.dropDuplicates(MESSAGE_ID)
+    bounds = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
+                                                    F.max("offset").alias("_hi"))
     # One row per topic partition in the batch, not per message.
-    bounds = rows.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
+    limits = bounds.collect()
     earlier = [base for base in logs if any(b < batch_id for b in store.numbered(spark, base, "batch_id"))]
-    if not bounds or not earlier:
+    if not limits or not earlier:
         return rows
-    in_range = None
-    for topic, part, lo, hi in bounds:
-        c = ((F.col("topic") == F.lit(topic)) & (F.col("partition") == F.lit(part))
-             & F.col("offset").between(F.lit(lo), F.lit(hi)))
-        in_range = c if in_range is None else (in_range | c)
+    lo, hi = min(r["_lo"] for r in limits), max(r["_hi"] for r in limits)
+    ranges = F.broadcast(spark.createDataFrame(limits, bounds.schema))
     seen = None
     for base in earlier:
         ids = (spark.read.parquet(base).where(F.col("batch_id") < F.lit(batch_id))
-               .where(in_range).select(*MESSAGE_ID))
+               .where(F.col("offset").between(F.lit(lo), F.lit(hi))).select(*MESSAGE_ID))
         seen = ids if seen is None else seen.unionByName(ids)
-    return rows.join(seen, MESSAGE_ID, "left_anti")
+    in_range = (seen.join(ranges, ["topic", "partition"])
+                .where(F.col("offset").between(F.col("_lo"), F.col("_hi"))).select(*MESSAGE_ID))
+    return rows.join(in_range, MESSAGE_ID, "left_anti")
 
 
 def start_append_ingest(stream: DataFrame, folders: JobFolders,
