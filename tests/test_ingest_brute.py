@@ -206,3 +206,33 @@ def test_aircraft_lookup_envelopes(spark, case):
         if outcome == "accepted":
             assert r.id == ident if ident is not None else r.id
             assert json.loads(r.payload) == json.loads(body)["response"]["aircraft"]
+
+
+def test_api_envelope_ingest_answers_and_publishes(spark, data_dir, tmp_path):
+    from pulsebay.operators import ingest as ing
+    from pulsebay.sources import read_table
+    from pulsebay.sources.sinks import topic_file_records
+    root = os.path.join(data_dir, "odd")
+    answered = ip.api_envelope_ingest(spark, root)
+    statuses = ip.request_validation(spark, root)
+    assert answered.select("request_seq", "status", "reason").exceptAll(statuses).count() == 0
+    assert answered.count() == statuses.count()
+    accepted = answered.where("status = 202").drop("status", "reason")
+    envelopes = ip.envelope_build(spark, root)
+    assert accepted.exceptAll(envelopes).count() == 0 and envelopes.exceptAll(accepted).count() == 0
+    records = topic_file_records(ing.envelope_messages(accepted)).collect()
+    assert len(records) == envelopes.count()
+    from collections import Counter
+
+    def canon(ident, ts, source, ingested, payload):
+        return (ident, ts, source, ingested, json.dumps(payload, sort_keys=True))
+
+    want = Counter(canon(e.id, e.timestamp, e.source, e.ingested_at, json.loads(e.payload))
+                   for e in envelopes.collect())
+    got = Counter()
+    for r in records:
+        body = json.loads(r.value)
+        assert r.topic == "events.raw" and r.key == body["id"]
+        got[canon(body["id"], body["timestamp"], body["source"], body["ingested_at"], body["payload"])] += 1
+    assert got == want
+    assert read_table(spark, root, "api_requests").count() == answered.count()
