@@ -24,22 +24,11 @@ def topic_throughput(feed: DataFrame) -> DataFrame:
 def ingest_reject_summary(feed: DataFrame) -> DataFrame:
     """Accepted and rejected messages per topic and reason across all topics.
 
-    Event topics use their ingest rules; the raw envelope topic counts processed
-    aircraft documents as accepted and skipped or broken envelopes as rejected."""
-    msgs = ing.distinct_messages(feed)
-    topic = F.col("topic")
-    parts = [
-        ing.classify_shop(msgs.where(topic == F.lit(ing.SHOP_TOPIC))).select("topic", "reject_reason"),
-        ing.classify_mobile(msgs.where(topic == F.lit(ing.MOBILE_TOPIC))).select("topic", "reject_reason"),
-        ing.classify_sensors(msgs.where(topic == F.lit(ing.SENSOR_TOPIC))).select("topic", "reject_reason"),
-        ing.classify_envelopes(msgs.where(topic == F.lit(ing.RAW_TOPIC))).select(
-            "topic", F.when(F.col("outcome") != F.lit("processed"), F.col("outcome")).alias("reject_reason")),
-    ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return (rows.groupBy("topic", F.when(F.col("reject_reason").isNull(), F.lit("accepted"))
-                         .otherwise(F.lit("rejected")).alias("outcome"),
-                         F.col("reject_reason").alias("reason"))
+    Event topics use their ingest rules (the reason is the first failing rule); the
+    raw envelope topic counts processed aircraft documents as accepted and skipped
+    or broken envelopes as rejected. Each message is parsed once."""
+    rows = ing.message_outcomes(ing.distinct_messages(feed))
+    return (rows.groupBy("topic", F.when(F.col("reason").isNull(), F.lit("accepted"))
+                         .otherwise(F.lit("rejected")).alias("outcome"), "reason")
             .agg(F.count(F.lit(1)).alias("messages"))
             .orderBy("topic", "outcome", F.asc_nulls_first("reason")))

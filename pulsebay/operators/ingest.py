@@ -621,26 +621,23 @@ FLOWS = {SHOP_TOPIC: "shop", MOBILE_TOPIC: "mobile", SENSOR_TOPIC: "sensors", RA
 
 
 def message_outcomes(msgs: DataFrame) -> DataFrame:
-    """Each message of the four topics with its ingest flow and outcome, from one
-    parse: ``processed`` or ``error`` for the event consumers (``skipped`` for mobile
-    events of another stream), and the envelope outcomes for aircraft records."""
+    """Each message of the four topics with its ingest flow, outcome and first
+    failing rule, from one parse: ``processed`` or ``error`` for the event consumers
+    (``skipped`` for mobile events of another stream), and the envelope outcomes for
+    aircraft records (whose reason is the outcome when not processed)."""
     msgs = msgs.where(F.col("topic").isin(list(FLOWS)))
     f = Fields(BODY, SHOP_KEYS + MOBILE_KEYS + SENSOR_KEYS + ENVELOPE_KEYS, "o")
     rows = f.add(with_body(msgs))
-
-    def consumer(checks) -> Column:
-        return F.when(_first_failure(checks).isNull(), F.lit("processed")).otherwise(F.lit("error"))
-
-    mobile_event_ok = _first_failure(mobile_event_checks(f)).isNull()
-    mobile_fields_ok = _first_failure(_optional(f, [("platform", "string"), ("app_version", "string")])).isNull()
-    mobile = (F.when(~mobile_event_ok | ~mobile_fields_ok, F.lit("error"))
-              .when(F.coalesce(_stream_name(f, "mobile_analytics", "mobile"), F.lit("")) != F.lit("mobile"),
-                    F.lit("skipped"))
-              .otherwise(F.lit("processed")))
     topic = F.col("topic")
-    outcome = (F.when(topic == F.lit(SHOP_TOPIC), consumer(shop_checks(f)))
-               .when(topic == F.lit(MOBILE_TOPIC), mobile)
-               .when(topic == F.lit(SENSOR_TOPIC), consumer(sensor_checks(f)))
-               .otherwise(envelope_outcome(f)))
+    envelope = envelope_outcome(f)
+    reason = (F.when(topic == F.lit(SHOP_TOPIC), _first_failure(shop_checks(f)))
+              .when(topic == F.lit(MOBILE_TOPIC), _first_failure(mobile_checks(f)))
+              .when(topic == F.lit(SENSOR_TOPIC), _first_failure(sensor_checks(f)))
+              .otherwise(F.when(envelope != F.lit("processed"), envelope)))
+    rows = rows.select("topic", reason.alias("reason"), envelope.alias("_envelope"))
+    outcome = (F.when(topic == F.lit(RAW_TOPIC), F.col("_envelope"))
+               .when(F.col("reason").isNull(), F.lit("processed"))
+               .when((topic == F.lit(MOBILE_TOPIC)) & (F.col("reason") == F.lit("stream")), F.lit("skipped"))
+               .otherwise(F.lit("error")))
     flow = F.element_at(F.create_map(*[F.lit(x) for kv in FLOWS.items() for x in kv]), topic)
-    return rows.select(flow.alias("pipeline"), outcome.alias("outcome"))
+    return rows.select("topic", flow.alias("pipeline"), outcome.alias("outcome"), "reason")

@@ -71,7 +71,8 @@ def ingest_outcomes(messages: DataFrame, requests: DataFrame) -> DataFrame:
     """Running outcome counts per flow: processed, skipped or error for the topic
     consumers; accepted or rejected for HTTP ingest requests."""
     envelopes = ing.request_outcomes(requests).select(F.lit("envelopes").alias("pipeline"), "outcome")
-    return (ing.message_outcomes(distinct_captures(messages)).unionByName(envelopes)
+    outcomes = ing.message_outcomes(distinct_captures(messages)).select("pipeline", "outcome")
+    return (outcomes.unionByName(envelopes)
             .groupBy("pipeline", "outcome").agg(F.count(F.lit(1)).alias("count")))
 
 

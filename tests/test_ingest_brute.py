@@ -236,3 +236,23 @@ def test_api_envelope_ingest_answers_and_publishes(spark, data_dir, tmp_path):
         got[canon(body["id"], body["timestamp"], body["source"], body["ingested_at"], body["payload"])] += 1
     assert got == want
     assert read_table(spark, root, "api_requests").count() == answered.count()
+
+
+def test_reject_reasons_match_each_classifier(spark, case):
+    from collections import Counter
+
+    from pulsebay.operators import ingest as ing
+    from pulsebay.sources import read_feed
+    root, _ = case
+    msgs = ing.distinct_messages(read_feed(spark, root))
+    want = Counter()
+    for topic, classify in ((ing.SHOP_TOPIC, ing.classify_shop), (ing.MOBILE_TOPIC, ing.classify_mobile),
+                            (ing.SENSOR_TOPIC, ing.classify_sensors)):
+        for r in classify(msgs.where(msgs.topic == topic)).collect():
+            want[(topic, r.reject_reason)] += 1
+    for r in ing.classify_envelopes(msgs.where(msgs.topic == ing.RAW_TOPIC)).collect():
+        want[(ing.RAW_TOPIC, None if r.outcome == "processed" else r.outcome)] += 1
+    got = Counter()
+    for r in ip.ingest_reject_summary(spark, root).collect():
+        got[(r.topic, r.reason)] += r.messages
+    assert got == want
