@@ -8,7 +8,7 @@ plus ``limit``, which plans as a per-partition top-n with no global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebay.functions import amount, event_ts, money_sum, pct, tokens, week_label
@@ -179,8 +179,20 @@ def top_lifetime_value(shop: DataFrame, n: int = 5) -> DataFrame:
 
 def recent_events(shop: DataFrame, n: int = 10000) -> DataFrame:
     """The newest ``n`` events with a readable time: the dashboard's working set.
-    Unparseable times are dropped first; ties by event id, then latest insert."""
-    return (shop.withColumn("ts", event_ts("timestamp")).where(F.col("ts").isNotNull())
+    Unparseable times are dropped first; ties by event id, then latest insert.
+
+    A plain top-n sends up to ``n`` rows from every input partition to one task.
+    Instead, readable events are first counted per UTC day (a small aggregate), the
+    latest day from which at least ``n`` events remain is found with a window over
+    those counts, and only rows from that day on (by their time text, whose prefix
+    is the UTC date) enter the top-n. The result is the same; partitions holding
+    nothing that recent contribute nothing."""
+    valid = shop.withColumn("ts", event_ts("timestamp")).where(F.col("ts").isNotNull())
+    per_day = valid.groupBy(F.substring("timestamp", 1, 10).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    newer = F.sum("rows").over(Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
+    start = (per_day.withColumn("newer", newer).where(F.col("newer") >= F.lit(n))
+             .select(F.max("day")).scalar())
+    return (valid.where(F.col("timestamp") >= F.coalesce(start, F.lit("")))
             .orderBy(F.desc("ts"), F.asc_nulls_last("event_id"), F.desc_nulls_last("inserted_at"))
             .limit(n))
 
