@@ -316,3 +316,16 @@ def test_readings_since_honours_zone_offsets(spark):
     df = _rows(spark, SENSOR_READINGS, rows)
     got = [r.ts for r in sensors.readings_since(df, since="2025-11-15T00:00:00+05:00").collect()]
     assert got == [dt.datetime(2025, 11, 14, 19), dt.datetime(2025, 11, 15, 1)]
+
+
+def test_recent_events_cut_inside_a_day(spark):
+    times = ["2025-10-01T10:00:00Z", "2025-10-02T08:00:00", "2025-10-02T09:00:00Z",
+             "2025-10-02T09:00:00Z", "2025-10-03T01:00:00", "N/A", " 2025-10-04T00:00:00"]
+    rows = [_event(i, "u", "login", timestamp=t, inserted_at=f"2025-10-05T00:00:0{i}") for i, t in enumerate(times)]
+    df = _shop(spark, rows)
+    for n in (1, 2, 3, 4, 10):
+        got = [r.event_id for r in shop.recent_events(df, n).collect()]
+        readable = [(r["timestamp"].replace("Z", ""), r["event_id"]) for r in rows
+                    if r["timestamp"] not in ("N/A", " 2025-10-04T00:00:00")]
+        want = [e for _, e in sorted(readable, key=lambda x: (-dt.datetime.fromisoformat(x[0]).timestamp(), x[1]))][:n]
+        assert got == want
