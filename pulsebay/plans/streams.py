@@ -296,3 +296,51 @@ SELECT sensor_id, ts_text AS "timestamp",
        'sensor_consumer' AS processed_by
 FROM c GROUP BY sensor_id, ts_text
 """
+
+# Reference-SQL ISO text of epoch ms (six fraction digits unless a whole second).
+def _iso_ms_sql(ms: str) -> str:
+    return (f"(CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 THEN "
+            f"strftime(epoch_ms({ms}), '%Y-%m-%dT%H:%M:%S') || CASE WHEN {ms} % 1000 = 0 THEN '' "
+            f"ELSE '.' || lpad((({ms} % 1000) * 1000)::VARCHAR, 6, '0') END END)")
+
+
+def _last_sql(value: str, present: str) -> str:
+    return f"arg_max_null({value}, seq) FILTER (WHERE {present})"
+
+
+AIRCRAFT_UPSERT_SQL = f"""
+WITH {_objects_sql(ing.RAW_TOPIC)},
+e AS (SELECT *, json_type(doc, '$.payload') AS pt, json_extract(doc, '$.payload') AS payload,
+             {{'o': "offset", 'p': "partition"}} AS seq
+      FROM o WHERE {is_string_sql('doc', 'source')} AND json_extract_string(doc, '$.source') = 'adsbdb'),
+k AS (SELECT * FROM e
+      WHERE pt IS NULL OR pt IN ('OBJECT', 'NULL')
+         OR (pt = 'BOOLEAN' AND payload::VARCHAR = 'false')
+         OR (pt IN {NUMBER_TYPES_SQL} AND payload::DOUBLE = 0)
+         OR (pt = 'VARCHAR' AND payload::VARCHAR = '""') OR (pt = 'ARRAY' AND json_array_length(payload) = 0)),
+d AS (SELECT *, json_extract_string(doc, '$.id') AS event_id,
+             CASE WHEN json_type(doc, '$.timestamp') IN {NUMBER_TYPES_SQL}
+                  THEN TRY_CAST(json_extract_string(doc, '$.timestamp') AS BIGINT) END AS ts_ms,
+             CASE WHEN json_type(doc, '$.ingested_at') IN {NUMBER_TYPES_SQL}
+                  THEN TRY_CAST(json_extract_string(doc, '$.ingested_at') AS BIGINT) END AS ing_ms,
+             CASE WHEN pt = 'OBJECT' THEN json_extract_string(payload, '$.mode_s') END AS mode_s,
+             CASE WHEN pt = 'OBJECT' THEN json_extract_string(payload, '$.registration') END AS registration,
+             pt = 'OBJECT' AND json_type(payload, '$.mode_s') IS NOT NULL AS has_mode_s,
+             pt = 'OBJECT' AND json_type(payload, '$.registration') IS NOT NULL AS has_registration,
+             pt = 'OBJECT' AND json_type(payload, '$.manufacturer') IS NOT NULL AS has_manufacturer,
+             pt = 'OBJECT' AND json_type(payload, '$.registered_owner') IS NOT NULL AS has_owner
+      FROM k),
+g AS (SELECT *, CASE WHEN event_id <> '' THEN 'id:' || event_id END AS id_key FROM d)
+SELECT {_last_sql('event_id', 'true')} AS event_id,
+       {_last_sql('mode_s', 'has_mode_s')} AS mode_s,
+       {_last_sql('registration', 'has_registration')} AS registration,
+       {_last_sql("json_extract_string(payload, '$.manufacturer')", 'has_manufacturer')} AS manufacturer,
+       {_last_sql("json_extract_string(payload, '$.registered_owner')", 'has_owner')} AS registered_owner,
+       {_last_sql('ts_ms', 'true')} AS event_timestamp,
+       {_last_sql(_iso_ms_sql('ts_ms'), 'ts_ms IS NOT NULL')} AS event_timestamp_iso,
+       {_last_sql('ing_ms', 'true')} AS ingested_at,
+       {_last_sql("json_extract_string(doc, '$.api_version')", 'true')} AS api_version
+FROM g
+GROUP BY id_key, CASE WHEN id_key IS NULL THEN mode_s END, CASE WHEN id_key IS NULL THEN registration END,
+         CASE WHEN id_key IS NULL THEN ts_ms END
+"""
