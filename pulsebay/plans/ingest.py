@@ -70,6 +70,63 @@ def schema_validation(spark: SparkSession, root: str) -> DataFrame:
     return ops.schema_violations(_feed(spark, root))
 
 
+def _required_labels_sql(keys) -> list[str]:
+    out = []
+    for k in keys:
+        out.append(f"CASE WHEN json_type(doc, '$.{k}') IS NULL THEN 'missing:{k}' END")
+        out.append(f"CASE WHEN NOT {is_string_sql('doc', k)} THEN 'type:{k}' END")
+    return out
+
+
+def _optional_label_sql(key: str, types: str) -> str:
+    return (f"CASE WHEN json_type(doc, '$.{key}') IS NOT NULL "
+            f"AND json_type(doc, '$.{key}') NOT IN {types} THEN 'type:{key}' END")
+
+
+def _enum_label_sql(value: str, allowed, label: str) -> str:
+    return f"CASE WHEN {value} IS NOT NULL AND {value} NOT IN ({', '.join(repr(a) for a in allowed)}) THEN '{label}' END"
+
+
+_STRING = "('VARCHAR')"
+_MOBILE_KIND = ("(CASE WHEN " + is_string_sql('doc', 'event_type') + " THEN CASE json_extract_string(doc, '$.event_type') "
+                + " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in ops.MOBILE_TYPE_ALIASES.items())
+                + " ELSE json_extract_string(doc, '$.event_type') END END)")
+_MOBILE_STREAM = (f"(CASE WHEN json_type(doc, '$.stream') IS NOT NULL THEN {string_sql('doc', 'stream')} "
+                  f"WHEN {string_sql('doc', 'data_source')} = 'mobile_analytics' THEN 'mobile' END)")
+_SHOP_RULES = (_required_labels_sql(ops.REQUIRED_KEYS[ops.SHOP_TOPIC])
+               + [_enum_label_sql(string_sql('doc', 'event_type'), ops.SHOP_EVENT_TYPES, "enum:event_type"),
+                  _optional_label_sql("product_name", _STRING),
+                  _optional_label_sql("amount", NUMBER_TYPES_SQL),
+                  _optional_label_sql("total_amount", NUMBER_TYPES_SQL)])
+_MOBILE_RULES = (_required_labels_sql(ops.REQUIRED_KEYS[ops.MOBILE_TOPIC])
+                 + [_enum_label_sql(_MOBILE_KIND, ops.MOBILE_EVENT_TYPES, "enum:event_type"),
+                    _optional_label_sql("platform", _STRING), _optional_label_sql("app_version", _STRING),
+                    f"CASE WHEN coalesce({_MOBILE_STREAM}, '') <> 'mobile' THEN 'stream' END"])
+_SENSOR_RULES = (_required_labels_sql(ops.REQUIRED_KEYS[ops.SENSOR_TOPIC])
+                 + [_enum_label_sql(string_sql('doc', 'sensor_type'), ops.SENSOR_TYPES, "enum:sensor_type"),
+                    _optional_label_sql("value", NUMBER_TYPES_SQL)])
+
+
+def _labels_sql(rules) -> str:
+    return f"list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL)"
+
+
+SCHEMA_VALIDATION_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+           FROM feed_messages
+           WHERE topic IN ('smart-city-sensors', 'ecommerce.events', 'mobile-analytics')),
+j AS (SELECT *, {JSON_BODY_SQL} AS v FROM m),
+o AS (SELECT *, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS doc FROM j),
+b AS (SELECT topic, "partition", "offset",
+             CASE WHEN doc IS NULL THEN ['not_json_object']
+                  WHEN topic = 'ecommerce.events' THEN {_labels_sql(_SHOP_RULES)}
+                  WHEN topic = 'mobile-analytics' THEN {_labels_sql(_MOBILE_RULES)}
+                  ELSE {_labels_sql(_SENSOR_RULES)} END AS broken
+      FROM o)
+SELECT topic, "partition", "offset", len(broken) = 0 AS valid, broken FROM b
+"""
+
+
 def dialect_conform(spark: SparkSession, root: str) -> DataFrame:
     return ops.conform_shop(_feed(spark, root, [ops.SHOP_TOPIC]))
 
