@@ -100,7 +100,7 @@ def runs(data: np.ndarray, starts: np.ndarray, marked: np.ndarray) -> tuple[np.n
 
 def _powers(base: int, n: int, known: dict = {}) -> np.ndarray:
     """base**0 ... base**(n-1) modulo 2**64, kept for the next call."""
-    if len(known.get(base, ())) < n:
+    if base not in known or len(known[base]) < n:
         steps = np.full(max(n, PIECE_BYTES + 1), base, np.uint64)
         steps[0] = 1
         known[base] = np.multiply.accumulate(steps)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebay.llm import decontaminate, mixing, secret_spans, simhash, toxicity
+from pulsebay.llm import decontaminate, mixing, neighbours, quality, secret_spans, simhash, toxicity
 from pulsebay.llm.tables import corpus_table
 
 #: Scores from here on count as toxic.
 TOXIC_FROM = 0.7
+#: Documents with at least this quality are kept.
+KEEP_FROM = 0.5
 
 
 def _remainder(divisor: int, key: str = "doc_id"):
@@ -57,3 +59,15 @@ def secret_report(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class of every document: 4-word shingles, at most 4 of 64 bits apart."""
     return simhash.near_duplicates(corpus_table(spark, root, "documents"), shingle=4, distance=4)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every fiftieth vector."""
+    vectors = corpus_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), count=5)
+
+
+def text_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from heuristics alone, and whether to keep it."""
+    scored = quality.score_quality(corpus_table(spark, root, "documents"))
+    return scored.select("doc_id", "score", "label_score", (F.col("score") >= KEEP_FROM).alias("keep"))

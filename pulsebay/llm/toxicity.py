@@ -109,7 +109,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     # How far a ratio is from what chance would give: its size in standard errors.
     strength = np.abs(ratio) / np.sqrt(1 / (counts[0] + 1.0) + 1 / (counts[1] + 1.0))
     kept = np.argsort(-strength, kind="stable")[:FEATURES]
-    kept = np.sort(kept[strength[kept] > 4])
+    kept = np.sort(kept[strength[kept] > 3.5])
     if not len(kept):
         return Model(np.full(1 << HASH_BITS, -1, np.int32), np.zeros(1), prior)
     slots = np.full(1 << HASH_BITS, -1, np.int32)

@@ -26,7 +26,7 @@ def test_scores_of_odd_rows_follow_the_learned_word(spark):
     odd = [*odd_texts(), "GRUMBLEFOOT", f"{prose(900, 5000)} grumblefoot"]
     scores = {r.doc_id: r.score for r in toxicity.score(documents(spark, odd, score=["s"] * len(odd)), model).collect()}
     assert len(scores) == len(odd) and all(0 <= s <= 1 for s in scores.values())
-    assert scores[0] == scores[1] == scores[2] < 0.5 and scores[4] == scores[5] < 0.5
+    assert scores[0] == scores[1] == scores[2] < 0.5 and scores[4] == scores[5] < 0.5 and scores[6] < 0.5
     assert scores[9] > 0.5 and scores[10] > 0.5
 
 
