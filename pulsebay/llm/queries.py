@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebay.llm import decontaminate, mixing, neighbours, quality, secret_spans, simhash, toxicity
+from pulsebay.llm import decontaminate, language_model, mixing, neighbours, quality, secret_spans, simhash, toxicity
 from pulsebay.llm.tables import corpus_table
 
 #: Scores from here on count as toxic.
@@ -71,3 +71,11 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from heuristics alone, and whether to keep it."""
     scored = quality.score_quality(corpus_table(spark, root, "documents"))
     return scored.select("doc_id", "score", "label_score", (F.col("score") >= KEEP_FROM).alias("keep"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every text, learned from nine tenths of the documents."""
+    documents = corpus_table(spark, root, "documents")
+    scores = language_model.score_texts(documents, documents.where(_remainder(10) != 0))
+    return scores.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
