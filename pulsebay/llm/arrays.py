@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; bounds the temporary arrays of a task.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 #: Odd multiplier of the word hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C55

@@ -169,7 +169,7 @@ def count_words(training: DataFrame, text: str = "text") -> DataFrame:
             more, n = np.unique(np.append(found, np.repeat(END, batch.num_rows)), return_counts=True)
             known, back = np.unique(np.append(known, more), return_inverse=True)
             sizes = np.bincount(back, np.append(sizes, n), len(known)).astype(np.int64)
-            if len(known) > 1 << 20:
+            if len(known) > 1 << 19:
                 yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(sizes)], ["word", "n"])
                 known, sizes = known[:0], sizes[:0]
         yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(sizes)], ["word", "n"])

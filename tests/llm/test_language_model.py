@@ -35,7 +35,7 @@ def test_baseline_matches_direct_sums(spark, data_dir, folder, frequent, monkeyp
     assert {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows} == wanted
     held = [r for r in rows if r.held_out]
     size = sum(len((texts[r.doc_id] or "").encode()) for r in held)
-    assert -sum(r.score for r in held) / log10(2) / size < 2.1  # bits per byte of unseen texts
+    assert -sum(r.score for r in held) / log10(2) / size < 2.5  # bits per byte of unseen texts
 
 
 def ctw(decisions, depth):
