@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebay.llm import decontaminate, language_model, mixing, neighbours, quality, repeats, secret_spans, simhash, toxicity
+from pulsebay.llm import decontaminate, language_model, licenses, mixing, neighbours, quality, repeats, secret_spans, simhash, toxicity
 from pulsebay.llm.tables import corpus_table
 
 #: Scores from here on count as toxic.
@@ -85,3 +85,8 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes or more that stand earlier too."""
     found = repeats.remove_repeats(corpus_table(spark, root, "documents"), window=100)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices found in documents."""
+    return licenses.find_licenses(corpus_table(spark, root, "documents"), licenses.notices(spark))
