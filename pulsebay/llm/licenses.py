@@ -3,9 +3,9 @@
 A window is three neighbouring five-word shingles, so windows overlap by four words. It has one
 MinHash band per seed: the least shingle hash after mixing with the seed. A notice's
 shingle shares a window with two others at most, so the window and the notice are at least
-a third alike, and all ``BANDS`` miss with a chance below (2/3) ** 16, two in a thousand. What a band retrieves is
-verified by the share of the template's shingles that the text holds around the window.
-Everything is DataFrame operations.
+a third alike, and all ``BANDS`` miss with a chance of (2/3) ** 12, eight in a thousand, at
+most. What a band retrieves is verified by the share of the template's shingles that the
+text holds around the window. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words in a shingle, shingles in a window, and MinHash bands.
-SHINGLE, WINDOW, BANDS = 5, 3, 16
+SHINGLE, WINDOW, BANDS = 5, 3, 12
 #: Share of a template's shingles that a text must hold.
 CONTAINED = 0.8
 
@@ -82,11 +82,14 @@ def find_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     def retrieved(hashes: Column) -> Column:
         """First shingles of the windows that share a band with a template."""
         def shares(at: Column) -> Column:
-            window = [F.coalesce(F.get(hashes, at + k), F.get(hashes, at)) for k in range(WINDOW)]
-            hit = _band(window, 0).isin(values[0])
-            for b in range(1, BANDS):
-                hit = hit | _band(window, b).isin(values[b])
-            return hit
+            window = F.struct(*(F.coalesce(F.get(hashes, at + k), F.get(hashes, at)).alias(f"h{k}") for k in range(WINDOW)))
+
+            def any_band(w: Column) -> Column:
+                hit = F.lit(False)
+                for b in range(BANDS):
+                    hit = hit | _band([w[f"h{k}"] for k in range(WINDOW)], b).isin(values[b])
+                return hit
+            return F.exists(F.array(window), any_band)
         return F.filter(F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(WINDOW))), shares)
 
     windows = (rows.select("id", F.element_at(F.transform(F.array("hashes"), lambda h: F.struct(
