@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pulsebay.functions.jsonvals import json_type, is_number_type
 
 # The strict form stored event times must have to be read as an instant.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00)?\z"
 
 # The looser ISO-8601 form accepted from ingest requests (after trimming).
 REQUEST_TIME_PATTERN = (
@@ -40,7 +40,7 @@ def _col(c: Column | str) -> Column:
 def event_ts(text: Column | str) -> Column:
     """Parse stored event-time text to a UTC instant, NULL when it has another form."""
     s = _col(text)
-    utc = F.concat(F.regexp_replace(s, r"(Z|\+00:00)$", ""), F.lit("Z"))
+    utc = F.concat(F.regexp_replace(s, r"(Z|\+00:00)\z", ""), F.lit("Z"))
     return F.when(s.rlike(EVENT_TIME_PATTERN), utc.try_cast("timestamp"))
 
 

@@ -92,7 +92,7 @@ def _required(f: Fields, keys: Sequence[str]) -> list[tuple[Column, str]]:
     checks: list[tuple[Column, str]] = []
     for k in keys:
         checks.append((~f.has(k), f"missing:{k}"))
-        checks.append((~f.is_string(k), f"type:{k}"))
+        checks.append((f.has(k) & ~f.is_string(k), f"type:{k}"))
     return checks
 
 
@@ -565,7 +565,7 @@ def envelope_outcome(env: Fields, source: str = AIRCRAFT_SOURCE) -> Column:
     source or a payload that is neither an object nor empty, else ``processed``.
     A null, false or empty payload counts as an empty one."""
     payload = env.m("payload")
-    empty_payload = payload.isNull() | is_falsy(payload)
+    empty_payload = payload.isNull() | (is_falsy(payload) & ~env.is_number("payload"))
     keep = (env.string("source") == F.lit(source)) & (env.is_object("payload") | empty_payload)
     return (F.when(F.col(BODY).isNull(), F.lit("error"))
             .when(F.coalesce(keep, F.lit(False)), F.lit("processed"))
@@ -579,7 +579,7 @@ def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFr
     neither an object nor empty; ``processed``: a document. A null, false or empty
     payload counts as an empty one. Envelope fields override payload fields, and
     numeric times gain UTC ISO text. Each field carries whether the document has it
-    (``has_<field>``), and ``seq`` is the arrival order (offset, partition)."""
+    (``has_<field>``), ``text_id`` is the id if it is a string, and ``seq`` is the arrival order (offset, partition)."""
     env = Fields(BODY, ENVELOPE_KEYS, "e")
     rows = env.add(with_body(msgs))
     payload = env.m("payload")
@@ -601,7 +601,7 @@ def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFr
     meta_has["event_timestamp_iso"] = F.col("_ts").isNotNull()
     meta_has["ingested_at_iso"] = F.col("_ing").isNotNull()
     return rows.select(
-        "topic", "partition", "offset", "outcome",
+        "topic", "partition", "offset", "outcome", env.string("id").alias("text_id"),
         F.struct(F.col("offset"), F.col("partition")).alias("seq"),
         *[doc.text(k).alias(k) for k in AIRCRAFT_FIELDS], *[meta[k].alias(k) for k in AIRCRAFT_META],
         *[doc.has(k).alias(f"has_{k}") for k in AIRCRAFT_FIELDS],

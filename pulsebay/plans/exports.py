@@ -44,10 +44,11 @@ def clustered_layout(spark: SparkSession, root: str) -> DataFrame:
     for label, name in LAYOUT_NAMES:
         path = f"{base}/{name}"
         size = size_of(spark, f"{root.rstrip('/')}/{name}.parquet")
-        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                    max(1, math.ceil(size / LAYOUT_BYTES_PER_PARTITION)))
-        write_clustered(read_table(spark, root, name), path, CLUSTER_KEYS[name], partitions=tasks)
-        counts = (spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+        tasks = max(1, math.ceil(size / LAYOUT_BYTES_PER_PARTITION))
+        table = read_table(spark, root, name)
+        write_clustered(table, path, CLUSTER_KEYS[name], partitions=tasks)
+        written = table.schema.add("event_date", "date")
+        counts = (spark.read.schema(written).parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
                   .select(F.lit(label).alias("table_name"), "event_date", "rows")) if exists(spark, path) else None
         if counts is not None:
             out = counts if out is None else out.unionByName(counts)

@@ -74,7 +74,7 @@ def _required_labels_sql(keys) -> list[str]:
     out = []
     for k in keys:
         out.append(f"CASE WHEN json_type(doc, '$.{k}') IS NULL THEN 'missing:{k}' END")
-        out.append(f"CASE WHEN NOT {is_string_sql('doc', k)} THEN 'type:{k}' END")
+        out.append(f"CASE WHEN json_type(doc, '$.{k}') IS NOT NULL AND NOT {is_string_sql('doc', k)} THEN 'type:{k}' END")
     return out
 
 

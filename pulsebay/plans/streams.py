@@ -18,6 +18,7 @@ from pulsebay.plans.common import (JSON_BODY_SQL, NUMBER_TYPES_SQL, event_ts_sql
 from pulsebay.session import run_folder, use_utc
 from pulsebay.sources import stream_feed
 from pulsebay.sources.schemas import API_REQUESTS, FEED_MESSAGES
+from pulsebay.sources.topics import stream_path
 from pulsebay.streaming import counters
 from pulsebay.streaming import ingest as jobs
 from pulsebay.streaming import store
@@ -157,8 +158,7 @@ def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of all topic consumers and of the HTTP ingest requests."""
     use_utc(spark)
     folder = run_folder(spark, "ingest_outcomes")
-    requests = (spark.readStream.schema(API_REQUESTS)
-                .option("pathGlobFilter", "api_requests.parquet").parquet(root))
+    requests = spark.readStream.schema(API_REQUESTS).parquet(stream_path(root, "api_requests"))
     with _state_partitions(spark, root, "feed_messages", "api_requests"):
         query = counters.start_complete(counters.ingest_outcomes(stream_feed(spark, root), requests), folder)
     _finish(query)

@@ -24,6 +24,13 @@ def read_feed(spark: SparkSession, root: str, topics: Sequence[str] | None = Non
     return _topic_filter(df, topics)
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path that a file stream accepts for a table stored as one file or as a folder of parts.
+
+    The braces make it a pattern, which may match files; a plain path must be a folder."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def stream_feed(spark: SparkSession, root: str, topics: Sequence[str] | None = None,
                 name: str = "feed_messages", max_files_per_trigger: int | None = None
                 ) -> DataFrame:
@@ -31,11 +38,10 @@ def stream_feed(spark: SparkSession, root: str, topics: Sequence[str] | None = N
 
     New files matching the name are picked up as they land; the query checkpoint
     records which files were read, so a restart resumes without re-reading them."""
-    reader = (spark.readStream.schema(FEED_MESSAGES)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(FEED_MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _topic_filter(reader.parquet(root), topics)
+    return _topic_filter(reader.parquet(stream_path(root, name)), topics)
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],

@@ -98,7 +98,7 @@ def sensor_readings_per_minute(stream: DataFrame) -> DataFrame:
             .select("city", F.col("window.start").alias("minute_start"), "readings"))
 
 
-def approx_daily_active_users(stream: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_users(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct shop users per UTC day of event time (HyperLogLog++), and
     the exact count of distinct messages that day."""
     body = F.col(ing.BODY)

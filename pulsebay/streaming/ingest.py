@@ -215,8 +215,8 @@ def outcome_counts(spark: SparkSession, folders: JobFolders) -> DataFrame:
 def read_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
                   fields: Sequence[str], empty: DataFrame) -> DataFrame:
     """The merged table without arrival orders and partition column."""
-    if not store.exists(spark, folders.table):
-        return empty
+    if not store.exists(spark, folders.table) or not store.size_of(spark, folders.table):
+        return empty  # no accepted message yet
     return finish(spark.read.parquet(folders.table), keys, fields)
 
 
@@ -236,9 +236,9 @@ AIRCRAFT_DOC_FIELDS = ing.AIRCRAFT_FIELDS + ing.AIRCRAFT_META
 
 
 def aircraft_key() -> Column:
-    """Document key: the event id when it is non-empty, else the triple
+    """Document key: the event id when it is a non-empty string, else the triple
     (mode S code, registration, event time), with nulls equal."""
-    eid = F.when(F.col("event_id") != F.lit(""), F.col("event_id"))
+    eid = F.when(F.col("text_id") != F.lit(""), F.col("text_id"))
     null_s = F.lit(None).cast("string")
     return F.when(eid.isNotNull(), F.struct(
         F.lit(1).alias("tier"), eid.alias("event_id"), null_s.alias("mode_s"),

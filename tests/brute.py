@@ -5,6 +5,7 @@ at a time, the way a single consumer process would."""
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import json
 import re
@@ -191,35 +192,31 @@ AIRCRAFT = ("mode_s", "registration", "type", "icao_type", "manufacturer", "regi
             "registered_owner_operator_flag_code", "url_photo", "url_photo_thumbnail")
 
 
-def aircraft_docs(messages):
-    """(partition, offset, document) of each envelope that yields an aircraft document."""
-    out = []
-    for m in distinct(messages):
-        if m["topic"] != "events.raw":
-            continue
-        env = obj_of(m["value"])
-        if env is None or env.get("source") != "adsbdb":
-            continue
-        payload = env.get("payload")
-        if not payload:
-            payload = {}
-        if not isinstance(payload, dict):
-            continue
-        doc = {k: (v if isinstance(v, str) or v is None else str(v)) for k, v in payload.items() if k in AIRCRAFT}
-        ts, ing = env.get("timestamp"), env.get("ingested_at")
-        doc["event_id"] = env.get("id") if isinstance(env.get("id"), str) else None
-        doc["event_timestamp"] = ts if isinstance(ts, int) and not isinstance(ts, bool) else None
-        doc["ingested_at"] = ing if isinstance(ing, int) and not isinstance(ing, bool) else None
-        doc["api_version"] = env.get("api_version")
-        if doc["event_timestamp"] is not None:
-            doc["event_timestamp_iso"] = iso_ms(doc["event_timestamp"])
-        out.append((m["partition"], m["offset"], doc))
-    return out
+def _aircraft(envelope):
+    """The document that an envelope's rules promise, or None when the envelope is skipped."""
+    payload = envelope.get("payload")
+    empty = payload is None or payload is False or payload in ("", [], {})
+    if envelope.get("source") != "adsbdb" or not (empty or isinstance(payload, dict)):
+        return None
+    whole = {name: v for name, v in ((n, envelope.get(n)) for n in ("timestamp", "ingested_at")) if type(v) is int}
+    lifted = {} if empty else {name: payload[name] for name in AIRCRAFT if name in payload}
+    document = {name: v if v is None else str(v) for name, v in lifted.items()}
+    document.update(event_id=envelope["id"] if isinstance(envelope.get("id"), str) else None,
+                    event_timestamp=whole.get("timestamp"), ingested_at=whole.get("ingested_at"),
+                    api_version=envelope.get("api_version"))
+    return document | ({"event_timestamp_iso": iso_ms(whole["timestamp"])} if "timestamp" in whole else {})
+
+
+def expected_aircraft(messages):
+    """(partition, offset, document) of every raw-topic envelope that is kept."""
+    bodies = ((m, obj_of(m["value"])) for m in distinct(messages) if m["topic"] == "events.raw")
+    kept = ((m, _aircraft(body)) for m, body in bodies if body is not None)
+    return [(m["partition"], m["offset"], document) for m, document in kept if document is not None]
 
 
 def aircraft_upsert(messages):
     docs = {}
-    for p, o, d in sorted(aircraft_docs(messages), key=lambda x: (x[1], x[0])):
+    for p, o, d in sorted(expected_aircraft(messages), key=lambda x: (x[1], x[0])):
         eid = d.get("event_id")
         key = ("id", eid) if eid else ("triple", d.get("mode_s"), d.get("registration"), d.get("event_timestamp"))
         docs.setdefault(key, {}).update(d)
@@ -251,22 +248,23 @@ def request_status(body, max_bytes=65536):
     return 202, None
 
 
-def to_ms(ts, now):
-    if is_num(ts):
-        return int(ts) if ts > 1e12 else int(ts * 1000)
-    if isinstance(ts, str):
-        s = ts.strip()
-        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?", s):
-            return now
-        try:
-            t = dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
-        except ValueError:
-            return now
-        if t.tzinfo is None:
-            t = t.replace(tzinfo=dt.timezone.utc)
-        return int(t.timestamp() * 1000) if t.microsecond == 0 else (
-            int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(milliseconds=1)))
-    return now
+_REQUEST_TIME = re.compile(r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d):(\d\d)(?::(\d\d)(?:\.(\d+))?)?)?(?:Z|([+-])(\d\d):(\d\d))?")
+
+
+def expected_millis(value, received):
+    """Epoch milliseconds of a request's time; ``received`` when it has none of the accepted forms."""
+    if is_num(value):
+        return int(value * (1 if value > 10**12 else 1000))
+    found = _REQUEST_TIME.fullmatch(value.strip()) if isinstance(value, str) else None
+    if not found:
+        return received
+    *clock, fraction, sign, hours, minutes = found.groups()
+    try:
+        day = dt.datetime(*(int(part or 0) for part in clock))
+    except ValueError:
+        return received
+    ahead = (int(hours) * 60 + int(minutes)) * (-1 if sign == "-" else 1) if sign else 0
+    return calendar.timegm(day.timetuple()) * 1000 + int(((fraction or "") + "000")[:3]) - ahead * 60_000
 
 
 def mobile_accept(o):

@@ -50,7 +50,7 @@ def test_envelope_flatten(spark, case):
     root, msgs = case
     want = [(p, o, d.get("event_id"), d.get("mode_s"), d.get("registration"), d.get("manufacturer"),
              d.get("event_timestamp"), d.get("event_timestamp_iso"), d.get("api_version"))
-            for p, o, d in brute.aircraft_docs(msgs)]
+            for p, o, d in brute.expected_aircraft(msgs)]
     assert compare(ip.envelope_flatten(spark, root).collect(), want) == []
 
 
@@ -90,7 +90,7 @@ def test_requests(spark, data_dir):
     ).fetchall()
     want = [(s,) + brute.request_status(b) for s, b, _ in reqs]
     assert compare(ip.request_validation(spark, root).collect(), want) == []
-    times = [(s, brute.to_ms(brute.loads_one(b).get("timestamp"), now)) for s, b, now in reqs
+    times = [(s, brute.expected_millis(brute.loads_one(b).get("timestamp"), now)) for s, b, now in reqs
              if isinstance(brute.loads_one(b), dict)]
     assert compare(ip.event_time_normalization(spark, root).collect(), times) == []
 
@@ -186,7 +186,7 @@ def test_envelopes_of_accepted_requests(spark, data_dir):
             continue
         o = brute.loads_one(b)
         env = got[s]
-        assert env.timestamp == brute.to_ms(o.get("timestamp"), now) and env.ingested_at == now
+        assert env.timestamp == brute.expected_millis(o.get("timestamp"), now) and env.ingested_at == now
         assert env.source == o["source"] and json.loads(env.payload) == o["payload"]
         if isinstance(o.get("id"), str) and o["id"]:
             assert env.id == o["id"]

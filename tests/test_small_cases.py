@@ -266,25 +266,19 @@ def test_dropped_time_count_is_observed(spark):
     assert prepared.dropped == 2
 
 
-def test_sensor_seeds(spark):
-    # Three made-up seed readings in the shape the stores were first filled with.
-    seeds = [
-        {"sensor_id": "s1", "timestamp": "2025-10-01T10:00:00Z", "sensor_type": "temperature",
-         "city": "Ciudad de México", "value": 22.5,
-         "location": {"type": "Point", "coordinates": [-99.1332, 19.4326]}},
-        {"sensor_id": "s2", "timestamp": "2025-10-01T10:00:00Z", "sensor_type": "air_quality",
-         "city": "Guadalajara", "value": 85.0,
-         "location": {"type": "Point", "coordinates": [-103.3496, 20.6597]}},
-        {"sensor_id": "s3", "timestamp": "2025-10-01T10:00:00Z", "sensor_type": "traffic_density",
-         "city": "Monterrey", "value": 67.0,
-         "location": {"type": "Point", "coordinates": [-100.3161, 25.6866]}},
-    ]
-    df = _rows(spark, SENSOR_READINGS, seeds)
+def test_three_sensors_of_different_types(spark):
+    # Made-up readings: one within reach of the default point, none above a threshold.
+    def reading(sensor, kind, value, lon, lat):
+        return {"sensor_id": sensor, "timestamp": "2025-11-03T06:40:00", "sensor_type": kind, "city": "Puebla",
+                "value": value, "location": {"type": "Point", "coordinates": [lon, lat]}}
+
+    df = _rows(spark, SENSOR_READINGS, [reading("a", "humidity", 41.0, -99.14, 19.44), reading("b", "noise_level", 58.5, 2.35, 48.86),
+                                        reading("c", "energy_consumption", 7.25, 13.4, 52.52)])
     assert sensors.reading_count(df).first().total == 3
     assert sensors.poor_air_cities(df).count() == 0
     assert sensors.readings_above(df).count() == 0
     near = sensors.sensors_near(df).collect()
-    assert [r.sensor_id for r in near] == ["s1"] and near[0].distance_m == pytest.approx(0.0, abs=1e-6)
+    assert [r.sensor_id for r in near] == ["a"] and 0 < near[0].distance_m < 2000
 
 
 def test_mobile_seeds(spark):
