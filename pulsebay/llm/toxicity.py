@@ -23,8 +23,8 @@ LENGTHS = (5, 7)
 HASH_BITS = 20
 #: Labelled documents that a model learns from at most, and n-grams that it keeps at most.
 SAMPLE_ROWS = 20_000
-FEATURES = 20_000
-#: Tasks that count the sample; each returns one count for each n-gram hash.
+FEATURES = 5_000
+#: Tasks that count the sample; each returns one row for each n-gram hash that it meets.
 SAMPLE_TASKS = 6
 
 
@@ -85,64 +85,61 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
             .join(F.broadcast(chosen), "id").select("label", "text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
-        sizes = np.zeros(2, np.int64)
+        counts = np.zeros((2, 1 << HASH_BITS), np.int64)
         every = np.arange(1 << HASH_BITS, dtype=np.int32)
         for batch in pieces(batches):
             marks = batch.column("label").to_numpy(zero_copy_only=False)
             held, features = present(texts(batch.column("text"), lower=True), every)
             for k in (0, 1):
-                counts[k] += np.bincount(features[marks[held] == k], minlength=1 << HASH_BITS).astype(np.int32)
-                sizes[k] += (marks == k).sum()
-        yield pa.RecordBatch.from_arrays([pa.array([sizes.tobytes()]), pa.array([counts.tobytes()])],
-                                         ["sizes", "counts"])
-
-    counts, sizes = np.zeros((2, 1 << HASH_BITS), np.int64), np.zeros(2, np.int64)
-    for row in rows.coalesce(SAMPLE_TASKS).mapInArrow(counted, "sizes binary, counts binary").toLocalIterator():
-        counts += np.frombuffer(row.counts, np.int32).reshape(2, -1)
-        sizes += np.frombuffer(row.sizes, np.int64)
+                counts[k] += np.bincount(features[marks[held] == k], minlength=1 << HASH_BITS)
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *counts[:, seen])], ["gram", "clean", "toxic"])
+
+    sizes = np.zeros(2)
+    for row in chosen.groupBy("label").count().collect():
+        sizes[row.label] = row["count"]
     prior = float(np.log((sizes[1] + 1) / (sizes[0] + 1)))
-    if not sizes.all():
-        return Model(np.full(1 << HASH_BITS, -1, np.int32), np.zeros(1), prior)
-    rates = (counts + 1.0) / (sizes[:, None] + 2.0)
-    ratio = np.log(rates[1] / rates[0])
-    # How far a ratio is from what chance would give: its size in standard errors.
-    strength = np.abs(ratio) / np.sqrt(1 / (counts[0] + 1.0) + 1 / (counts[1] + 1.0))
-    kept = np.argsort(-strength, kind="stable")[:FEATURES]
-    kept = np.sort(kept[strength[kept] > 3.5])
-    if not len(kept):
-        return Model(np.full(1 << HASH_BITS, -1, np.int32), np.zeros(1), prior)
+    # Log-count ratio, and how far it is from what chance would give, in standard errors.
+    ratio = F.log((F.col("toxic") + 1) / (sizes[1] + 2)) - F.log((F.col("clean") + 1) / (sizes[0] + 2))
+    strength = F.abs("ratio") / F.sqrt(1 / (F.col("clean") + 1) + 1 / (F.col("toxic") + 1))
+    best = (rows.coalesce(SAMPLE_TASKS).mapInArrow(counted, "gram long, clean long, toxic long")
+            .groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+            .withColumn("ratio", ratio).withColumn("strength", strength).where("strength > 3.5")
+            .orderBy(F.desc("strength"), "gram").limit(FEATURES).select("gram", "ratio").collect()) if sizes.all() else []
     slots = np.full(1 << HASH_BITS, -1, np.int32)
-    slots[kept] = np.arange(len(kept))
+    if not best:
+        return Model(slots, np.zeros(1), prior)
+    slots[[r.gram for r in best]] = np.arange(len(best))
+    ratios = np.array([r.ratio for r in best])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             held, features = present(texts(batch.column("text"), lower=True), slots)
-            ends = np.searchsorted(held, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(features.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), lists], ["label", "features"])
-
-    marks, lists = [], []
-    for row in rows.mapInArrow(listed, "label int, features array<int>").toLocalIterator():
-        marks.append(row.label)
-        lists.append(np.array(row.features, np.int32))
-    weights, bias = _regress(lists, np.array(marks, float), ratio[kept], prior)
+            sizes = np.bincount(held, minlength=batch.num_rows).astype(np.int32)
+            marks = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (marks, sizes, features.astype(np.int32))],
+                                             ["labels", "sizes", "features"])
+
+    parts = rows.mapInArrow(listed, "labels binary, sizes binary, features binary").collect()
+    marks, counts, features = (np.concatenate([np.frombuffer(p[i], np.int32) for p in parts]) for i in range(3))
+    weights, bias = _regress(features, counts, marks.astype(float), ratios, prior)
     return Model(slots, weights, bias)
 
 
-def _regress(lists: list[np.ndarray], marks: np.ndarray, ratio: np.ndarray, prior: float,
+def _regress(features: np.ndarray, counts: np.ndarray, marks: np.ndarray, ratio: np.ndarray, prior: float,
              steps: int = 300, penalty: float = 0.1) -> tuple[np.ndarray, float]:
-    """Logistic regression over the scaled features; returns weights of unscaled presence."""
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    features = np.concatenate([*lists, np.zeros(0, np.int32)])
+    """Logistic regression over the scaled features; returns weights of unscaled presence.
+
+    ``features`` lists what each text holds, text by text, and ``counts`` how many each has."""
+    rows = np.repeat(np.arange(len(marks)), counts)
     scale = ratio[features]
     beta, bias = np.zeros(len(ratio)), prior
     first, second = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
     for step in range(1, steps + 1):
-        z = np.bincount(rows, beta[features] * scale, len(lists)) + bias
+        z = np.bincount(rows, beta[features] * scale, len(marks)) + bias
         error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - marks
         slope = np.append(np.bincount(features, error[rows] * scale, len(ratio)) + penalty * beta, error.sum())
-        slope /= len(lists)
+        slope /= len(marks)
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope * slope
         move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
