@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
 SHARD_BLOCKS = 4096
 #: Documents numbered, or draws made, by one task at once.
-RUN_ROWS = 50_000
+RUN_ROWS = 5_000
 #: Rounds of the permutation; each moves about half of the indexes.
 ROUNDS = 12
 
