@@ -634,10 +634,10 @@ def message_outcomes(msgs: DataFrame) -> DataFrame:
               .when(topic == F.lit(MOBILE_TOPIC), _first_failure(mobile_checks(f)))
               .when(topic == F.lit(SENSOR_TOPIC), _first_failure(sensor_checks(f)))
               .otherwise(F.when(envelope != F.lit("processed"), envelope)))
-    rows = rows.select("topic", reason.alias("reason"), envelope.alias("_envelope"))
+    rows = rows.select(*MESSAGE_ID, reason.alias("reason"), envelope.alias("_envelope"))
     outcome = (F.when(topic == F.lit(RAW_TOPIC), F.col("_envelope"))
                .when(F.col("reason").isNull(), F.lit("processed"))
                .when((topic == F.lit(MOBILE_TOPIC)) & (F.col("reason") == F.lit("stream")), F.lit("skipped"))
                .otherwise(F.lit("error")))
     flow = F.element_at(F.create_map(*[F.lit(x) for kv in FLOWS.items() for x in kv]), topic)
-    return rows.select("topic", flow.alias("pipeline"), outcome.alias("outcome"), "reason")
+    return rows.select(*MESSAGE_ID, flow.alias("pipeline"), outcome.alias("outcome"), "reason")

@@ -6,9 +6,6 @@ trigger, and the job returns the table it materialised."""
 
 from __future__ import annotations
 
-import math
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,26 +32,6 @@ AIRCRAFT_COLUMNS = ("event_id", "mode_s", "registration", "manufacturer", "regis
                     "event_timestamp", "event_timestamp_iso", "ingested_at", "api_version")
 
 
-# Stored input bytes per partition of a stream's state: a stateful query keeps its
-# partition count for its whole life, so it is sized from the input it starts on,
-# never above the session's setting.
-STATE_BYTES_PER_PARTITION = 32 * 1024 * 1024
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, root: str, *names: str):
-    """Start streaming queries with state partitions sized to the input tables."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    size = sum(store.size_of(spark, f"{root.rstrip('/')}/{n}.parquet") for n in names)
-    wanted = max(1, math.ceil(size / STATE_BYTES_PER_PARTITION))
-    spark.conf.set(key, str(min(int(before), wanted)))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def _empty_feed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FEED_MESSAGES)
 
@@ -73,9 +50,8 @@ def _folders(spark: SparkSession, job: str) -> jobs.JobFolders:
 
 def shop_ingest(spark: SparkSession, root: str) -> DataFrame:
     folders = _folders(spark, "shop_ingest")
-    with _state_partitions(spark, root, "feed_messages"):
-        query = jobs.start_shop_ingest(stream_feed(spark, root, [ing.SHOP_TOPIC]), folders,
-                                       now=F.col("msg_ts"))
+    query = jobs.start_shop_ingest(stream_feed(spark, root, [ing.SHOP_TOPIC]), folders,
+                                   now=F.col("msg_ts"))
     _finish(query)
     empty = ing.classify_shop(_empty_feed(spark)).drop("reject_reason")
     return store.read_batches(spark, folders.table, empty).select(*SHOP_COLUMNS)
@@ -83,9 +59,8 @@ def shop_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def mobile_ingest(spark: SparkSession, root: str) -> DataFrame:
     folders = _folders(spark, "mobile_ingest")
-    with _state_partitions(spark, root, "feed_messages"):
-        query = jobs.start_mobile_ingest(stream_feed(spark, root, [ing.MOBILE_TOPIC]), folders,
-                                         now=F.col("msg_ts"))
+    query = jobs.start_mobile_ingest(stream_feed(spark, root, [ing.MOBILE_TOPIC]), folders,
+                                     now=F.col("msg_ts"))
     _finish(query)
     empty = ing.classify_mobile(_empty_feed(spark)).drop("reject_reason")
     return store.read_batches(spark, folders.table, empty).select(*MOBILE_COLUMNS)
@@ -93,9 +68,8 @@ def mobile_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_ingest(spark: SparkSession, root: str) -> DataFrame:
     folders = _folders(spark, "sensor_ingest")
-    with _state_partitions(spark, root, "feed_messages"):
-        query = jobs.start_sensor_ingest(stream_feed(spark, root, [ing.SENSOR_TOPIC]), folders,
-                                         now=F.col("msg_ts"))
+    query = jobs.start_sensor_ingest(stream_feed(spark, root, [ing.SENSOR_TOPIC]), folders,
+                                     now=F.col("msg_ts"))
     _finish(query)
     empty = ing.classify_sensors(_empty_feed(spark)).select(*jobs.SENSOR_KEYS, *ing.SENSOR_FIELDS)
     return jobs.read_upserted(spark, folders, list(jobs.SENSOR_KEYS), ing.SENSOR_FIELDS,
@@ -104,8 +78,7 @@ def sensor_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_upsert(spark: SparkSession, root: str) -> DataFrame:
     folders = _folders(spark, "aircraft_upsert")
-    with _state_partitions(spark, root, "feed_messages"):
-        query = jobs.start_aircraft_upsert(stream_feed(spark, root, [ing.RAW_TOPIC]), folders)
+    query = jobs.start_aircraft_upsert(stream_feed(spark, root, [ing.RAW_TOPIC]), folders)
     _finish(query)
     empty = (ing.classify_envelopes(_empty_feed(spark))
              .withColumn(jobs.AIRCRAFT_KEY, jobs.aircraft_key())
@@ -114,56 +87,44 @@ def aircraft_upsert(spark: SparkSession, root: str) -> DataFrame:
                               empty).select(*AIRCRAFT_COLUMNS)
 
 
-def _run_counter(spark: SparkSession, job: str, build, stream: DataFrame, empty_input: DataFrame,
-                 inputs_root: str) -> DataFrame:
+def _run_counter(spark: SparkSession, root: str, counter: counters.Counter, job: str,
+                 topics: list[str] | None = None) -> DataFrame:
     use_utc(spark)
     folder = run_folder(spark, job)
-    with _state_partitions(spark, inputs_root, "feed_messages"):
-        query = counters.start_complete(build(stream), folder)
-    _finish(query)
-    return counters.read_result(spark, folder, build(empty_input))
+    _finish(counters.start_counter(stream_feed(spark, root, topics), counter, folder))
+    return counters.read_totals(spark, counter, folder, _empty_feed(spark))
 
 
 def running_revenue(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return _run_counter(spark, "running_revenue", counters.running_revenue,
-                        stream_feed(spark, root, [ing.SHOP_TOPIC]), _empty_feed(spark), root)
+    return _run_counter(spark, root, counters.RUNNING_REVENUE, "running_revenue", [ing.SHOP_TOPIC])
 
 
 def running_mobile_stats(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return _run_counter(spark, "running_mobile_stats", counters.running_mobile_stats,
-                        stream_feed(spark, root, [ing.MOBILE_TOPIC]), _empty_feed(spark), root)
+    return _run_counter(spark, root, counters.RUNNING_MOBILE_STATS, "running_mobile_stats", [ing.MOBILE_TOPIC])
 
 
 def topic_throughput_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return _run_counter(spark, "topic_throughput_per_minute", counters.topic_throughput_per_minute,
-                        stream_feed(spark, root), _empty_feed(spark), root)
+    return _run_counter(spark, root, counters.TOPIC_THROUGHPUT_PER_MINUTE, "topic_throughput_per_minute")
 
 
 def sensor_readings_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return _run_counter(spark, "sensor_readings_per_minute", counters.sensor_readings_per_minute,
-                        stream_feed(spark, root, [ing.SENSOR_TOPIC]), _empty_feed(spark), root)
+    return _run_counter(spark, root, counters.SENSOR_READINGS_PER_MINUTE, "sensor_readings_per_minute",
+                        [ing.SENSOR_TOPIC])
 
 
 def approx_daily_active_users_stream(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return _run_counter(spark, "approx_daily_active_users", counters.approx_daily_active_users,
-                        stream_feed(spark, root, [ing.SHOP_TOPIC]), _empty_feed(spark), root)
+    return _run_counter(spark, root, counters.APPROX_DAILY_ACTIVE_USERS, "approx_daily_active_users",
+                        [ing.SHOP_TOPIC])
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of all topic consumers and of the HTTP ingest requests."""
-    use_utc(spark)
-    folder = run_folder(spark, "ingest_outcomes")
+    messages = _run_counter(spark, root, counters.MESSAGE_OUTCOMES, "message_outcomes")
+    folder = run_folder(spark, "request_outcomes")
     requests = spark.readStream.schema(API_REQUESTS).parquet(stream_path(root, "api_requests"))
-    with _state_partitions(spark, root, "feed_messages", "api_requests"):
-        query = counters.start_complete(counters.ingest_outcomes(stream_feed(spark, root), requests), folder)
-    _finish(query)
-    empty = counters.ingest_outcomes(_empty_feed(spark), spark.createDataFrame([], API_REQUESTS))
-    return counters.read_result(spark, folder, empty)
+    _finish(counters.start_counter(requests, counters.REQUEST_OUTCOMES, folder, once_per=()))
+    return messages.unionByName(counters.read_totals(
+        spark, counters.REQUEST_OUTCOMES, folder, spark.createDataFrame([], API_REQUESTS)))
 
 
 # Reference SQL: distinct messages of one topic with their JSON object bodies.

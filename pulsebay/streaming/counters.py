@@ -1,15 +1,16 @@
 """Running totals and windowed counts over topic streams.
 
-Each is a streaming aggregation whose state lives in the query checkpoint, so totals
-survive restarts. Results are written once per trigger in complete mode to a new
-version folder, and readers take the newest complete version. No watermark is set:
-late messages still count in their window, and the state holds one row per group
-(per topic and minute, or per city and minute), which grows with the time span of
-the stream rather than with its volume.
+Each micro-batch writes its new messages once, as their ids and the few values that are
+counted, and then its own counts. Readers add up the counts of all batches. So totals
+survive restarts, a batch that runs again replaces its own counts, late messages still
+count in their window, and no state store is needed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,35 +18,56 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsebay.functions import event_ts, string_member
 from pulsebay.operators import ingest as ing
 from pulsebay.streaming import store
-from pulsebay.streaming.ingest import distinct_captures
+from pulsebay.streaming.ingest import MESSAGE_ID, JobFolders, start_batches, unseen_messages
+
+# Registers of a day's user sketch, as a power of two: a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
+class Counter(NamedTuple):
+    """``values`` picks what is counted from input rows, ``count`` counts it within a batch,
+    and ``total`` adds up the counts of any number of batches."""
+    values: Callable[[DataFrame], DataFrame]
+    count: Callable[[DataFrame], DataFrame]
+    total: Callable[[DataFrame], DataFrame]
 
-def start_complete(aggregate: DataFrame, folder: str, available_now: bool = True,
-                   processing_time: str | None = None) -> StreamingQuery:
-    """Write the whole aggregate each trigger to ``folder/result/version=<batch>``."""
+
+def start_counter(stream: DataFrame, counter: Counter, folder: str, once_per: Sequence[str] = MESSAGE_ID,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Count a stream into ``folder``. Rows that repeat the id ``once_per`` count once over
+    the whole stream; with an empty id every row counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write_version(batch, f"{folder}/result", batch_id)
+        spark, rows = batch.sparkSession, counter.values(batch)
+        if once_per:
+            messages = f"{folder}/messages"
+            store.write_batch(unseen_messages(spark, rows, [messages], batch_id), messages, batch_id)
+            rows = spark.read.schema(rows.schema).parquet(f"{messages}/batch_id={batch_id}")
+        store.write_batch(counter.count(rows), f"{folder}/counts", batch_id)
+
+    return start_batches(stream, JobFolders(folder), handle, available_now, processing_time)
+
+
+def read_totals(spark: SparkSession, counter: Counter, folder: str, no_input: DataFrame) -> DataFrame:
+    """Totals over all batches so far; ``no_input`` is an empty frame with the stream's columns."""
+    nothing = counter.count(counter.values(no_input))
+    return counter.total(store.read_batches(spark, f"{folder}/counts", nothing))
+
+
+def _summed(*names: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: counts.agg(*[F.sum(n).alias(n) for n in names])
 
-    writer = (aggregate.writeStream.outputMode("complete").foreachBatch(handle)
-              .option("checkpointLocation", f"{folder}/checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
 
+def _summed_by(keys: Sequence[str], name: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda counts: counts.groupBy(*keys).agg(F.sum(name).alias(name))
 
-def read_result(spark: SparkSession, folder: str, empty: DataFrame) -> DataFrame:
-    version = store.latest_version(spark, f"{folder}/result")
-    if version is None:
-        return empty
-    return spark.read.parquet(f"{folder}/result/version={version}").select(*empty.columns)
 
+def _shop_values(messages: DataFrame) -> DataFrame:
+    return (ing.classify_shop(messages).where(F.col("reject_reason").isNull())
+            .select(*MESSAGE_ID, "event_type", "amount"))
 
-def running_revenue(stream: DataFrame) -> DataFrame:
-    """Accepted shop events, purchases and revenue so far (a missing amount adds 0)."""
-    rows = ing.classify_shop(distinct_captures(stream)).where(F.col("reject_reason").isNull())
+
+def _revenue(rows: DataFrame) -> DataFrame:
     purchase = F.col("event_type") == F.lit("purchase")
     return rows.agg(
         F.count(F.lit(1)).alias("processed"),
@@ -54,12 +76,13 @@ def running_revenue(stream: DataFrame) -> DataFrame:
     )
 
 
-def running_mobile_stats(stream: DataFrame) -> DataFrame:
-    """Accepted mobile events (string keys and a known type after mapping producer
-    names), crashes, session starts and performance events so far."""
-    rows = ing.classify_mobile(distinct_captures(stream))
+#: Accepted shop events, purchases and revenue so far (a missing amount adds 0).
+RUNNING_REVENUE = Counter(_shop_values, _revenue, _summed("processed", "purchases", "total_revenue"))
+
+
+def _mobile_stats(rows: DataFrame) -> DataFrame:
     t = F.col("event_type")
-    return rows.where(F.col("event_ok")).agg(
+    return rows.agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(t == F.lit("crash")).alias("crashes"),
         F.count_if(t == F.lit("session_start")).alias("sessions"),
@@ -67,45 +90,60 @@ def running_mobile_stats(stream: DataFrame) -> DataFrame:
     )
 
 
-def ingest_outcomes(messages: DataFrame, requests: DataFrame) -> DataFrame:
-    """Running outcome counts per flow: processed, skipped or error for the topic
-    consumers; accepted or rejected for HTTP ingest requests."""
-    envelopes = ing.request_outcomes(requests).select(F.lit("envelopes").alias("pipeline"), "outcome")
-    outcomes = ing.message_outcomes(distinct_captures(messages)).select("pipeline", "outcome")
-    return (outcomes.unionByName(envelopes)
-            .groupBy("pipeline", "outcome").agg(F.count(F.lit(1)).alias("count")))
+#: Accepted mobile events (string keys and a known type after mapping producer names),
+#: crashes, session starts and performance events so far.
+RUNNING_MOBILE_STATS = Counter(
+    lambda messages: ing.classify_mobile(messages).where("event_ok").select(*MESSAGE_ID, "event_type"),
+    _mobile_stats, _summed("processed", "crashes", "sessions", "performance_events"))
 
 
-def topic_throughput_per_minute(stream: DataFrame) -> DataFrame:
-    """Distinct messages per topic per tumbling minute of broker time."""
-    return (distinct_captures(stream)
-            .groupBy("topic", F.window("msg_ts", "1 minute"))
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select("topic", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "events"))
+def _outcomes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("pipeline", "outcome").agg(F.count(F.lit(1)).alias("count"))
 
 
-def sensor_readings_per_minute(stream: DataFrame) -> DataFrame:
-    """Sensor readings per city text and minute of event time; re-sent readings
-    count again, repeated captures once."""
-    body = F.col(ing.BODY)
-    rows = (ing.with_body(distinct_captures(stream))
-            .select(string_member(body, "city").alias("city"),
-                    event_ts(string_member(body, "timestamp")).alias("ts"))
-            .where(F.col("city").isNotNull() & F.col("ts").isNotNull()))
-    return (rows.groupBy("city", F.window("ts", "1 minute"))
-            .agg(F.count(F.lit(1)).alias("readings"))
-            .select("city", F.col("window.start").alias("minute_start"), "readings"))
+#: Messages per topic consumer and outcome: processed, skipped or error.
+MESSAGE_OUTCOMES = Counter(
+    lambda messages: ing.message_outcomes(messages).select(*MESSAGE_ID, "pipeline", "outcome"),
+    _outcomes, _summed_by(("pipeline", "outcome"), "count"))
+#: HTTP ingest requests per outcome: accepted or rejected.
+REQUEST_OUTCOMES = Counter(
+    lambda requests: ing.request_outcomes(requests).select(F.lit("envelopes").alias("pipeline"), "outcome"),
+    _outcomes, _summed_by(("pipeline", "outcome"), "count"))
+
+
+#: Distinct messages per topic and tumbling minute of broker time.
+TOPIC_THROUGHPUT_PER_MINUTE = Counter(
+    lambda messages: messages.select(*MESSAGE_ID, "msg_ts"),
+    lambda rows: (rows.groupBy("topic", F.window("msg_ts", "1 minute")).agg(F.count(F.lit(1)).alias("events"))
+                  .select("topic", F.col("window.start").alias("window_start"),
+                          F.col("window.end").alias("window_end"), "events")),
+    _summed_by(("topic", "window_start", "window_end"), "events"))
 
 
-def approx_daily_active_users(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct shop users per UTC day of event time (HyperLogLog++), and
-    the exact count of distinct messages that day."""
+def _timed(messages: DataFrame, member: str) -> DataFrame:
+    """Messages that hold a text ``member`` and a readable event time, with both."""
     body = F.col(ing.BODY)
-    rows = (ing.with_body(distinct_captures(stream))
-            .select(string_member(body, "user_id").alias("user_id"),
+    return (ing.with_body(messages)
+            .select(*MESSAGE_ID, string_member(body, member).alias(member),
                     event_ts(string_member(body, "timestamp")).alias("ts"))
-            .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()))
-    return (rows.groupBy(F.to_date("ts").alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"),
-                 F.count(F.lit(1)).alias("events")))
+            .where(F.col(member).isNotNull() & F.col("ts").isNotNull()))
+
+
+#: Sensor readings per city text and minute of event time; re-sent readings count again,
+#: repeated captures once.
+SENSOR_READINGS_PER_MINUTE = Counter(
+    lambda messages: _timed(messages, "city"),
+    lambda rows: (rows.groupBy("city", F.window("ts", "1 minute")).agg(F.count(F.lit(1)).alias("readings"))
+                  .select("city", F.col("window.start").alias("minute_start"), "readings")),
+    _summed_by(("city", "minute_start"), "readings"))
+
+
+#: Estimated distinct shop users per UTC day of event time, from mergeable HyperLogLog
+#: sketches, and the exact count of distinct messages that day.
+APPROX_DAILY_ACTIVE_USERS = Counter(
+    lambda messages: _timed(messages, "user_id"),
+    lambda rows: (rows.groupBy(F.to_date("ts").alias("day"))
+                  .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"), F.count(F.lit(1)).alias("events"))),
+    lambda counts: (counts.groupBy("day")
+                    .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+                         F.sum("events").alias("events"))))

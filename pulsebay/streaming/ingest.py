@@ -4,10 +4,11 @@ Every job reads a topic stream, drops repeated captures of one message, classifi
 each message once, and in ``foreachBatch`` writes accepted rows to the table and
 rejected ones, with their reason, to a quarantine. Shop and mobile events are
 appended without deduplication by event id. Sensor readings and aircraft records
-are upserted field by field: their accepted changes are appended to a change log,
-and the partitions of the merged table that a batch touches are rewritten from their
-previous content and the batch's changes (``operators.upsert``), so late or replayed
-messages apply in arrival order whatever batch they come in.
+are upserted field by field (``operators.upsert``): their accepted changes are appended
+to a change log, and every so many batches the last merged version and the changes since
+become a new version of the table. Readers merge the newest complete version with the
+changes after it, so late or replayed messages apply in arrival order whatever batch they
+come in, and a merge that is cut off loses nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsebay.functions import event_ts
 from pulsebay.operators import ingest as ing
 from pulsebay.operators.upsert import finish, merge_changes, to_changes
 from pulsebay.streaming import store
@@ -53,19 +53,9 @@ class JobFolders:
         return f"{self.root}/checkpoint"
 
 
-def distinct_captures(stream: DataFrame, within: str | None = None) -> DataFrame:
-    """Drop repeated captures of one message across the whole stream.
-
-    Without ``within`` the state keeps every message id seen (exact, grows with the
-    stream). With a delay such as ``"2 days"`` the ids are kept only that long past
-    the broker-time watermark, bounding the state."""
-    if within is None:
-        return stream.dropDuplicates(MESSAGE_ID)
-    return stream.withWatermark("msg_ts", within).dropDuplicatesWithinWatermark(MESSAGE_ID)
-
-
-def _start(stream: DataFrame, folders: JobFolders, handler, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+def start_batches(stream: DataFrame, folders: JobFolders, handler, available_now: bool,
+                  processing_time: str | None) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``handler``."""
     writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", folders.checkpoint))
     if available_now:
@@ -90,12 +80,14 @@ def unseen_messages(spark: SparkSession, batch: DataFrame, logs: Sequence[str],
     never reads its own folder, so a re-run batch sees the same input. No message
     id is kept in the state store."""
     rows = batch.dropDuplicates(MESSAGE_ID)
+    earlier = [base for base in logs if store.has_batches(spark, base, below=batch_id)]
+    if not earlier:
+        return rows
     bounds = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
                                                     F.max("offset").alias("_hi"))
     # One row per topic partition in the batch, not per message.
     limits = bounds.collect()
-    earlier = [base for base in logs if any(b < batch_id for b in store.numbered(spark, base, "batch_id"))]
-    if not limits or not earlier:
+    if not limits:
         return rows
     lo, hi = min(r["_lo"] for r in limits), max(r["_hi"] for r in limits)
     ranges = F.broadcast(spark.createDataFrame(limits, bounds.schema))
@@ -126,7 +118,7 @@ def start_append_ingest(stream: DataFrame, folders: JobFolders,
                           folders.quarantine, batch_id)
         rows.unpersist()
 
-    return _start(stream, folders, handle, available_now, processing_time)
+    return start_batches(stream, folders, handle, available_now, processing_time)
 
 
 def start_shop_ingest(stream: DataFrame, folders: JobFolders, **kw) -> StreamingQuery:
@@ -141,10 +133,13 @@ def start_mobile_ingest(stream: DataFrame, folders: JobFolders, **kw) -> Streami
 
 SENSOR_KEYS = ("sensor_id", "timestamp")
 
+# Micro-batches between two merges of an upserted table.
+MERGE_EVERY = 100
+
 
 def start_sensor_ingest(stream: DataFrame, folders: JobFolders, now: Column | None = None,
-                        available_now: bool = True, processing_time: str | None = None
-                        ) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Sensor topic upserted field by field into the reading table keyed by
     (sensor id, timestamp text). A message applied twice changes nothing, so repeats
     are only dropped within each batch, map-side."""
@@ -158,77 +153,53 @@ def start_sensor_ingest(stream: DataFrame, folders: JobFolders, now: Column | No
         store.write_batch(rows.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                           folders.quarantine, batch_id)
         rows.unpersist()
-        _merge_touched(spark, folders, batch_id, list(SENSOR_KEYS), ing.SENSOR_FIELDS, sensor_partition())
-
-    return _start(stream, folders, handle, available_now, processing_time)
-
+        if (batch_id + 1) % merge_every == 0:
+            merge_upserted(spark, folders, SENSOR_KEYS, ing.SENSOR_FIELDS, batch_id)
 
-PART = "_part"
+    return start_batches(stream, folders, handle, available_now, processing_time)
 
 
-def _merge_touched(spark: SparkSession, folders: JobFolders, batch_id: int,
-                   keys: Sequence[str], fields: Sequence[str], part: Column) -> None:
-    """Merge one batch of changes into the partitions of the table it touches.
+def _merged(spark: SparkSession, folders: JobFolders, keys: Sequence[str], fields: Sequence[str],
+            upto: int | None = None) -> DataFrame | None:
+    """The newest version (below ``upto``) merged with the changes of later batches (up to
+    ``upto``), in change form; None before the first batch of changes."""
+    if not store.has_batches(spark, folders.changes):
+        return None
+    version = store.latest_version(spark, folders.table, below=upto)
+    changes = spark.read.parquet(folders.changes)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= F.lit(upto))
+    if version is None:
+        return merge_changes(changes.drop("batch_id"), keys, fields)
+    later = changes.where(F.col("batch_id") > F.lit(version)).drop("batch_id")
+    stored = spark.read.schema(later.schema).parquet(f"{folders.table}/version={version}")
+    return merge_changes(stored.unionByName(later), keys, fields)
 
-    Every key lies in one partition (``part`` is computed from the key), so only
-    partitions that receive changes are read, merged and replaced; the rest of the
-    table is untouched. Dynamic partition overwrite stages the new partitions and
-    swaps them in when the job commits, after all reads, so re-running a failed
-    batch repeats the same merge. The change log stays the source of truth:
-    ``rebuild_upserted`` re-merges it whole."""
-    changes = spark.read.parquet(f"{folders.changes}/batch_id={batch_id}").withColumn(PART, part)
-    if store.exists(spark, folders.table):
-        # Partition values, not rows: at most one per day (or per bucket) in the batch.
-        touched = [r[0] for r in changes.select(PART).distinct().collect()]
-        existing = (spark.read.schema(changes.schema).parquet(folders.table)
-                    .where(F.col(PART).isin(touched)))
-        rows = existing.unionByName(changes)
-    else:
-        rows = changes
-    _write_merged(rows, folders.table, keys, fields)
 
+def merge_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
+                   fields: Sequence[str], upto: int) -> None:
+    """Write the table as of batch ``upto`` as a new version.
 
-def _write_merged(rows: DataFrame, path: str, keys: Sequence[str], fields: Sequence[str]) -> None:
-    # The merge is a partial-then-final aggregate, so a key with many changes is
-    # combined map-side before its shuffle. Its output has one row per key; ranging
-    # that on (partition, key) gives each writing task a contiguous run of
-    # partitions, so the write makes few files per partition even for a large day.
-    merged = merge_changes(rows, [*keys, PART], fields)
-    (merged.repartitionByRange(PART, *keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path))
-
-
-def rebuild_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
-                     fields: Sequence[str], part: Column) -> None:
-    """Rebuild the whole merged table from the change log, for recovery."""
-    changes = spark.read.parquet(folders.changes).drop("batch_id").withColumn(PART, part)
-    _write_merged(changes, folders.table, keys, fields)
+    Nothing that a reader or a later merge needs is overwritten: a version counts once it is
+    complete, and merging again after a failure gives the same version. Older versions stay
+    until whoever runs the job removes them."""
+    merged = _merged(spark, folders, keys, fields, upto)
+    if merged is not None:
+        store.write_version(merged, folders.table, upto)
 
 
 def outcome_counts(spark: SparkSession, folders: JobFolders) -> DataFrame:
     """Messages per outcome over all batches of a job that logs outcomes."""
-    if not store.numbered(spark, folders.outcomes, "batch_id"):
+    if not store.has_batches(spark, folders.outcomes):
         return spark.createDataFrame([], "outcome string, count long")
     return spark.read.parquet(folders.outcomes).groupBy("outcome").count()
 
 
 def read_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
                   fields: Sequence[str], empty: DataFrame) -> DataFrame:
-    """The merged table without arrival orders and partition column."""
-    if not store.exists(spark, folders.table) or not store.size_of(spark, folders.table):
-        return empty  # no accepted message yet
-    return finish(spark.read.parquet(folders.table), keys, fields)
-
-
-def sensor_partition() -> Column:
-    """Partition of a reading: the UTC day of its key's time text ("unknown" when
-    the text is not a readable time). Re-sent readings land in recent days, so a
-    batch rewrites few partitions."""
-    return F.coalesce(F.date_format(event_ts(F.col("timestamp")), "yyyy-MM-dd"), F.lit("unknown"))
-
-
-# Hash buckets of the aircraft table.
-AIRCRAFT_BUCKETS = 16
+    """The table as of the last batch, without arrival orders; ``empty`` before any batch."""
+    merged = _merged(spark, folders, keys, fields)
+    return empty if merged is None else finish(merged, keys, fields)
 
 
 AIRCRAFT_KEY = "doc_key"
@@ -249,8 +220,8 @@ def aircraft_key() -> Column:
 
 
 def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str = ing.AIRCRAFT_SOURCE,
-                          available_now: bool = True, processing_time: str | None = None
-                          ) -> StreamingQuery:
+                          available_now: bool = True, processing_time: str | None = None,
+                          merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Raw-topic envelopes of one source, flattened and upserted field by field into
     the aircraft table; every message's outcome (processed, skipped or error) goes
     to ``folders.outcomes``, once per message (``outcome_counts`` sums them)."""
@@ -264,7 +235,7 @@ def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str =
         store.write_batch(to_changes(processed, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS),
                           folders.changes, batch_id)
         docs.unpersist()
-        _merge_touched(spark, folders, batch_id, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS,
-                       F.pmod(F.xxhash64(F.col(AIRCRAFT_KEY)), F.lit(AIRCRAFT_BUCKETS)).cast("string"))
+        if (batch_id + 1) % merge_every == 0:
+            merge_upserted(spark, folders, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS, batch_id)
 
-    return _start(stream, folders, handle, available_now, processing_time)
+    return start_batches(stream, folders, handle, available_now, processing_time)

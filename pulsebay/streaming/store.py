@@ -8,7 +8,6 @@ through the Hadoop file system of the path, so any shared store works."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,18 +27,21 @@ def size_of(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
-def numbered(spark: SparkSession, base: str, prefix: str) -> list[int]:
-    """Numbers of complete ``prefix=N`` sub-folders of ``base``, ascending."""
+def _numbers(spark: SparkSession, base: str, prefix: str) -> list[int]:
+    """Numbers of the ``prefix=N`` sub-folders of ``base``, ascending, from one listing."""
     fs, p = _fs(spark, base)
-    if not fs.exists(p):
-        return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(prefix + "="))
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def has_batches(spark: SparkSession, base: str, below: int | None = None) -> bool:
+    """Whether ``base`` holds a complete batch, numbered under ``below`` if given."""
+    return any(_complete(spark, f"{base}/batch_id={n}") for n in _numbers(spark, base, "batch_id")
+               if below is None or n < below)
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
@@ -48,7 +50,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, base: str, empty: DataFrame) -> DataFrame:
     """All batches written under ``base``, or ``empty`` when none was."""
-    if not numbered(spark, base, "batch_id"):
+    if not has_batches(spark, base):
         return empty
     return spark.read.parquet(base).drop("batch_id").select(*empty.columns)
 
@@ -58,12 +60,6 @@ def write_version(df: DataFrame, base: str, version: int) -> None:
 
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
-    found = [v for v in numbered(spark, base, "version") if below is None or v < below]
-    return found[-1] if found else None
-
-
-def read_version(spark: SparkSession, base: str, version: int | None,
-                 schema: StructType) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{base}/version={version}")
+    """The newest complete version, numbered under ``below`` if given."""
+    return next((n for n in reversed(_numbers(spark, base, "version"))
+                 if (below is None or n < below) and _complete(spark, f"{base}/version={n}")), None)

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pulsebay.sources import stream_feed
+from pulsebay.sources.schemas import FEED_MESSAGES
 from pulsebay.streaming import counters, store
-from pulsebay.streaming.ingest import (SENSOR_KEYS, JobFolders, read_upserted, start_sensor_ingest,
-                                       start_shop_ingest)
+from pulsebay.streaming.ingest import (SENSOR_KEYS, JobFolders, merge_upserted, read_upserted,
+                                       start_sensor_ingest, start_shop_ingest)
 from pulsebay.operators import ingest as ing
 
 FEED = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
@@ -78,15 +79,17 @@ def test_running_totals_survive_restart(spark, tmp_path):
                            _msg(t, 0, 1, _shop_body(1, "purchase"))])
 
     def run():
-        q = counters.start_complete(counters.running_revenue(stream_feed(spark, str(src), name="feed_*")), folder)
-        q.awaitTermination()
-        return counters.read_result(spark, folder, spark.createDataFrame(
-            [], "processed long, purchases long, total_revenue double")).first()
+        feed = stream_feed(spark, str(src), name="feed_*")
+        counters.start_counter(feed, counters.RUNNING_REVENUE, folder).awaitTermination()
+        return counters.read_totals(spark, counters.RUNNING_REVENUE, folder,
+                                    spark.createDataFrame([], FEED_MESSAGES)).first()
 
     assert tuple(run()) == (2, 2, 2.5)
     _write(src, "feed_2", [_msg(t, 0, 0, _shop_body(0, "purchase", amount=2.5)),
                            _msg(t, 0, 2, _shop_body(2, "purchase", total_amount=1.0))])
     assert tuple(run()) == (3, 3, 3.5)
+    assert tuple(run()) == (3, 3, 3.5)  # nothing new
+    assert not list((tmp_path / "counter" / "checkpoint").glob("state/*"))
 
 
 def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
@@ -108,12 +111,13 @@ def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
     got = read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect()
     assert len(got) == 1
     assert (got[0].value, got[0].unit, got[0].status) == (2.0, "%", None)
-    parts = spark.read.schema("_part string").parquet(folders.table).select("_part").distinct().collect()
-    assert [r[0] for r in parts] == ["2025-10-01"]
-    # The table rebuilt from the change log alone is the same.
-    from pulsebay.streaming.ingest import rebuild_upserted, sensor_partition
-    rebuild_upserted(spark, folders, list(SENSOR_KEYS), fields, sensor_partition())
+    # A merge that was cut off leaves a version without its success mark, which no one reads.
+    (tmp_path / "job" / "table" / "version=2").mkdir(parents=True)
     assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
+    for upto in (0, 2):  # merging in steps, and again over the cut-off version, gives the same table
+        merge_upserted(spark, folders, SENSOR_KEYS, fields, upto)
+        assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
+    assert store.latest_version(spark, folders.table) == 2
     # Replaying every message again leaves the table as it was.
     _write(src, "feed_4", [_msg(t, 0, 10, {**key, "value": 1, "unit": "dB", "status": "active"})])
     q = start_sensor_ingest(stream_feed(spark, str(src), name="feed_*"), folders, now=F.col("msg_ts"))
