@@ -27,7 +27,7 @@ def ingest_reject_summary(feed: DataFrame) -> DataFrame:
     Event topics use their ingest rules (the reason is the first failing rule); the
     raw envelope topic counts processed aircraft documents as accepted and skipped
     or broken envelopes as rejected. Each message is parsed once."""
-    rows = ing.message_outcomes(ing.distinct_messages(feed))
+    rows = ing.distinct_messages(ing.message_outcomes(feed))
     return (rows.groupBy("topic", F.when(F.col("reason").isNull(), F.lit("accepted"))
                          .otherwise(F.lit("rejected")).alias("outcome"), "reason")
             .agg(F.count(F.lit(1)).alias("messages"))

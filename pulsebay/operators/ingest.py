@@ -70,7 +70,8 @@ SENSOR_KEYS = ("sensor_id", "sensor_type", "city", "timestamp", "value", "unit",
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per message: a capture repeated with the same (topic, partition,
-    offset) counts once."""
+    offset) counts once. Copies are identical, so this can follow the parsing of
+    messages and then moves a few result columns instead of whole texts."""
     return feed.dropDuplicates(list(MESSAGE_ID))
 
 
@@ -187,15 +188,14 @@ def required_fields_check(feed: DataFrame) -> DataFrame:
     """Messages of the three event topics whose value is a JSON object, with the
     required keys they lack (an explicit null counts as present)."""
     keys = sorted({k for ks in REQUIRED_KEYS.values() for k in ks})
-    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic").isin(list(REQUIRED_KEYS)))),
-                        keys, "r")
+    msgs, f = _prepared(feed.where(F.col("topic").isin(list(REQUIRED_KEYS))), keys, "r")
     missing = None
     for topic, required in REQUIRED_KEYS.items():
         lacking = F.array_compact(F.array(*[F.when(~f.has(k), F.lit(k)) for k in required]))
         cond = F.col("topic") == F.lit(topic)
         missing = F.when(cond, lacking) if missing is None else missing.when(cond, lacking)
     return (msgs.where(F.col(BODY).isNotNull())
-            .select("topic", "partition", "offset", missing.alias("missing"))
+            .select("topic", "partition", "offset", missing.alias("missing")).transform(distinct_messages)
             .select("topic", "partition", "offset", (F.size("missing") == 0).alias("passed"), "missing"))
 
 
@@ -204,8 +204,7 @@ def schema_violations(feed: DataFrame) -> DataFrame:
     three event topics, checked on the conformed form: producer mobile names are
     mapped and stream tags derived before the rules apply."""
     keys = SHOP_KEYS + MOBILE_KEYS + SENSOR_KEYS
-    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic").isin(list(REQUIRED_KEYS)))),
-                        keys, "v")
+    msgs, f = _prepared(feed.where(F.col("topic").isin(list(REQUIRED_KEYS))), keys, "v")
     rules = {SENSOR_TOPIC: sensor_checks(f), SHOP_TOPIC: shop_checks(f), MOBILE_TOPIC: mobile_checks(f)}
     broken = None
     for topic, checks in rules.items():
@@ -213,15 +212,14 @@ def schema_violations(feed: DataFrame) -> DataFrame:
             _all_failures(checks[1:]))
         cond = F.col("topic") == F.lit(topic)
         broken = F.when(cond, labels) if broken is None else broken.when(cond, labels)
-    return (msgs.select("topic", "partition", "offset", broken.alias("broken"))
+    return (msgs.select("topic", "partition", "offset", broken.alias("broken")).transform(distinct_messages)
             .select("topic", "partition", "offset", (F.size("broken") == 0).alias("valid"), "broken"))
 
 
 def conform_shop(feed: DataFrame) -> DataFrame:
     """Producer-dialect shop messages in query-dialect columns; both dialects of one
     event give equal rows."""
-    msgs, f = _prepared(distinct_messages(feed.where(F.col("topic") == F.lit(SHOP_TOPIC))),
-                        SHOP_KEYS, "c")
+    msgs, f = _prepared(feed.where(F.col("topic") == F.lit(SHOP_TOPIC)), SHOP_KEYS, "c")
     return msgs.where(F.col(BODY).isNotNull()).select(
         "partition", "offset",
         f.string("event_type").alias("event_type"),
@@ -231,7 +229,7 @@ def conform_shop(feed: DataFrame) -> DataFrame:
         f.string("city").alias("city"),
         f.string("device_type").alias("device_type"),
         _stream_name(f, "ecommerce_events", "ecommerce").alias("stream"),
-    )
+    ).dropDuplicates(["partition", "offset"])
 
 
 # ---------------------------------------------------------------- enrichment
@@ -611,9 +609,10 @@ def classify_envelopes(msgs: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFr
 
 def flatten_envelopes(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
     """Aircraft envelopes of the raw topic with payload fields lifted to columns."""
-    msgs = distinct_messages(feed.where(F.col("topic") == F.lit(RAW_TOPIC)))
-    docs = classify_envelopes(msgs, source).where(F.col("outcome") == F.lit("processed"))
-    return docs.select("partition", "offset", *AIRCRAFT_FIELDS, *AIRCRAFT_META)
+    docs = classify_envelopes(feed.where(F.col("topic") == F.lit(RAW_TOPIC)), source)
+    return (docs.where(F.col("outcome") == F.lit("processed"))
+            .select("partition", "offset", *AIRCRAFT_FIELDS, *AIRCRAFT_META)
+            .dropDuplicates(["partition", "offset"]))
 
 
 # Ingest flow of each topic.

@@ -41,3 +41,12 @@ def test_no_python_in_plans(spark, data_dir, module):
             continue
         plan = _plan(job(spark, root))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_repeats_are_dropped_after_parsing(spark, data_dir):
+    """No whole message text crosses the network in jobs that report a few fields of it."""
+    for job in (ingest.required_fields_check, ingest.schema_validation, ingest.dialect_conform,
+                ingest.envelope_flatten, ingest.ingest_reject_summary):
+        plan = _plan(job(spark, os.path.join(data_dir, "sf0.001")))
+        above_scan = plan[:plan.rindex("Exchange hashpartitioning(")]
+        assert "value#" not in above_scan, job.__name__
