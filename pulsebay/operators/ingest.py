@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebay.functions import iso_from_millis
@@ -205,7 +205,8 @@ def schema_violations(feed: DataFrame) -> DataFrame:
     mapped and stream tags derived before the rules apply."""
     keys = SHOP_KEYS + MOBILE_KEYS + SENSOR_KEYS
     msgs, f = _prepared(feed.where(F.col("topic").isin(list(REQUIRED_KEYS))), keys, "v")
-    rules = {SENSOR_TOPIC: sensor_checks(f), SHOP_TOPIC: shop_checks(f), MOBILE_TOPIC: mobile_checks(f)}
+    place = (f.has("location") & ~f.is_object("location"), "type:location")
+    rules = {SENSOR_TOPIC: [*sensor_checks(f), place], SHOP_TOPIC: shop_checks(f), MOBILE_TOPIC: mobile_checks(f)}
     broken = None
     for topic, checks in rules.items():
         labels = F.when(F.col(BODY).isNull(), F.array(F.lit("not_json_object"))).otherwise(
@@ -615,6 +616,32 @@ def flatten_envelopes(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFra
             .dropDuplicates(["partition", "offset"]))
 
 
+def aircraft_history(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
+    """Periods in which an aircraft kept its registration and owner, from the raw topic.
+
+    Messages count in the order of their own time, however late they arrive. Numbering
+    periods needs an aircraft's messages in order; only the few columns compared are sorted."""
+    env = Fields(BODY, ("source", "timestamp", "payload"), "h")
+    rows = env.add(with_body(feed.where(F.col("topic") == F.lit(RAW_TOPIC))))
+    doc = Fields("_doc", ("mode_s", "registration", "registered_owner"), "a")
+    rows = doc.add(rows.withColumn("_doc", F.when(env.is_object("payload"), env.m("payload"))))
+    at = env.number("timestamp", "bigint")
+    seen = (rows.where((env.string("source") == F.lit(source)) & (env.number("timestamp") == at)
+                       & (doc.string("mode_s") != F.lit("")))
+            .select(*MESSAGE_ID, at.alias("at"), *[doc.string(k).alias(k) for k in doc.keys])
+            .transform(distinct_messages))
+    state = F.struct("registration", "registered_owner")
+    order = Window.partitionBy("mode_s").orderBy("at", "offset", "partition")
+    changed = F.lag(state).over(order).isNull() | ~F.lag(state).over(order).eqNullSafe(state)
+    periods = (seen.withColumn("_changed", changed.cast("int"))
+               .withColumn("period", F.sum("_changed").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("mode_s", "period", "registration", "registered_owner")
+               .agg(F.min("at").alias("valid_from"), F.count(F.lit(1)).alias("messages")))
+    following = F.lead("valid_from").over(Window.partitionBy("mode_s").orderBy("period"))
+    return periods.select("mode_s", "period", "registration", "registered_owner", "valid_from",
+                          following.alias("valid_to"), "messages")
+
+
 # Ingest flow of each topic.
 FLOWS = {SHOP_TOPIC: "shop", MOBILE_TOPIC: "mobile", SENSOR_TOPIC: "sensors", RAW_TOPIC: "aircraft"}
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsebay.functions import pct
+from pulsebay.functions import event_ts, pct
+from pulsebay.operators.customers import seconds_between
+from pulsebay.operators.redelivery import each_once
 
 
 
@@ -121,3 +123,28 @@ def top_devices(mobile: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.desc("unique_users"), F.desc("event_count"),
                      F.asc_nulls_last("platform"), F.asc_nulls_last("device_model"))
             .limit(n))
+
+
+def crash_trail(mobile: DataFrame, n: int = 5) -> DataFrame:
+    """What the user did just before each crash: the last ``n`` events of the session, oldest first.
+
+    Only events at an earlier time than the crash count. Every moment of a session keeps its
+    last ``n`` events, and a moment's trail comes from the ``n`` moments before it, so no
+    task holds more than ``n`` times ``n`` events of a session at once."""
+    session = ["user_id", "session_id"]
+    moment = [*session, "ts"]
+    events = each_once(
+        mobile.where(F.col("session_id").isNotNull()), ts=event_ts("timestamp"),
+        what=F.concat("event_type", F.coalesce(F.concat(F.lit(":"), "screen_name"), F.lit(""))),
+        **{c: F.col(c) for c in (*session, "event_id", "event_type", "app_version", "crash_reason")}
+    ).where(F.col("ts").isNotNull())
+    latest = Window.partitionBy(*moment).orderBy(F.desc("event_id"), F.desc("what"))
+    ends = (events.withColumn("back", F.row_number().over(latest)).where(F.col("back") <= n)
+            .groupBy(*moment).agg(F.array_sort(F.collect_list(F.struct("event_id", "what"))).alias("last")))
+    order = Window.partitionBy(*session).orderBy("ts")
+    before = F.flatten(F.collect_list("last.what").over(order.rowsBetween(-n, -1)))
+    trails = ends.select(*moment, F.slice(before, F.greatest(F.size(before) - n + 1, F.lit(1)), n).alias("trail"),
+                         F.min("ts").over(order).alias("start"))
+    return (events.where(_crash()).join(trails, moment)
+            .select("event_id", "user_id", "session_id", "ts", "app_version", "crash_reason",
+                    seconds_between(F.col("start"), F.col("ts")).alias("seconds_before"), "trail"))

@@ -148,3 +148,21 @@ def sensors_near(sensors: DataFrame, lon: float = -99.1332, lat: float = 19.4326
             .where(F.col("distance_m") <= F.lit(float(max_m))))
     return (near.orderBy("distance_m", "sensor_id", "timestamp").limit(n)
             .select("sensor_id", "timestamp", "city", "distance_m"))
+
+
+def sensor_outliers(sensors: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Readings more than ``limit`` standard deviations from their sensor's mean.
+
+    Mean and deviation come from an aggregate that combines map-side and are joined back,
+    so a sensor with very many readings is not gathered in one task."""
+    keys = ["sensor_id", "sensor_type"]
+    finite = F.abs("value") < F.lit(math.inf)  # false for NaN too, which counts as the largest number
+    readings = sensors.where(finite).select(*keys, "timestamp", "city", "value")
+    usual = (readings.groupBy(*keys)
+             .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"),
+                  (F.min("value") < F.max("value")).alias("varies"))
+             .where("varies"))
+    away = F.col("value") - F.col("mean")
+    return (readings.join(usual, keys).where(F.abs(away) > F.lit(limit) * F.col("stddev"))
+            .select("sensor_id", "timestamp", "sensor_type", "city", "value", "mean", "stddev",
+                    (away / F.col("stddev")).alias("deviation")))

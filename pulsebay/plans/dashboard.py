@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsebay.operators import dashboard as ops
 from pulsebay.plans.common import AMOUNT_SQL, event_ts_sql
 from pulsebay.operators.shop import recent_events
-from pulsebay.session import run_folder, use_utc
+from pulsebay.session import run_folder, apply_settings
 from pulsebay.sources import read_table
 from pulsebay.sources.sinks import materialise
 
@@ -25,16 +25,21 @@ _FAMILY = """(CASE WHEN user_agent IS NULL THEN 'Unknown'
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return ops.valid_events(read_table(spark, root, "shop_events"))
 
 
 def event_time_prepare(spark: SparkSession, root: str) -> DataFrame:
-    """Parseable shop events with UTC hour and date. The dropped-row count is
-    observed on the returned frame (see ``operators.dashboard.prepare_event_time``)."""
-    use_utc(spark)
+    """Parseable shop events with UTC hour and date, written once so that later reports do
+    not parse again. The number of rows dropped is counted on the way and written beside
+    them, to ``dropped`` in the run's folder."""
+    apply_settings(spark)
     prepared = ops.prepare_event_time(read_table(spark, root, "shop_events"))
-    return prepared.rows.select("event_id", "user_id", "event_type", "ts", "hour", "date")
+    folder = run_folder(spark, "event_time_prepare")
+    rows = materialise(prepared.rows.select("event_id", "user_id", "event_type", "ts", "hour", "date"),
+                       f"{folder}/events")
+    spark.createDataFrame([(prepared.dropped,)], "dropped_rows long").write.json(f"{folder}/dropped")
+    return rows
 
 
 EVENT_TIME_PREPARE_SQL = f"""
@@ -162,7 +167,7 @@ WORKING_SET_ROWS = 10000
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """KPIs, segments and device shares over the newest readable events. The working
     set is written once to the job's folder and the three reports read that copy."""
-    use_utc(spark)
+    apply_settings(spark)
     newest = recent_events(read_table(spark, root, "shop_events"), WORKING_SET_ROWS)
     working = materialise(newest, f"{run_folder(spark, 'dashboard_snapshot')}/working_set")
     return ops.dashboard_snapshot(working)

@@ -7,8 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsebay.operators.dashboard import prepare_event_time
 from pulsebay.plans.common import event_ts_sql
-from pulsebay.session import run_folder, use_utc
+from pulsebay.session import run_folder, apply_settings
 from pulsebay.sources import read_table
 from pulsebay.sources.sinks import CLUSTER_KEYS, export_csv, read_csv_text, write_clustered
 from pulsebay.streaming.store import exists, size_of
@@ -27,7 +28,7 @@ LAYOUT_NAMES = (("shop_events", "shop_events"), ("sensor_readings", "sensor_read
 
 def shop_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the whole shop table, then return the file read back as text."""
-    use_utc(spark)
+    apply_settings(spark)
     shop = read_table(spark, root, "shop_events")
     path = export_csv(shop, run_folder(spark, "shop_csv_export"), "shop_events")
     if path is None:
@@ -35,10 +36,35 @@ def shop_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_text(spark, path).select(*EXPORT_COLUMNS)
 
 
+DASHBOARD_COLUMNS = ("event_id", "user_id", "event_type", "timestamp", "product_name", "inserted_at",
+                     "hour", "date")
+
+
+def dashboard_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export shop events with a readable time, newest first, with hour and date; then
+    return the file read back as text."""
+    apply_settings(spark)
+    shop = read_table(spark, root, "shop_events")
+    time = F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    rows = (prepare_event_time(shop).rows.orderBy(F.desc("ts"))
+            .withColumn("timestamp", time).select(*shop.columns, "hour", "date"))
+    path = export_csv(rows, run_folder(spark, "dashboard_csv_export"), "ecommerce_events")
+    if path is None:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in DASHBOARD_COLUMNS))
+    return read_csv_text(spark, path).select(*DASHBOARD_COLUMNS)
+
+
+DASHBOARD_CSV_EXPORT_SQL = f"""
+SELECT event_id, user_id, event_type, strftime(ts, '%Y-%m-%d %H:%M:%S.%f') AS "timestamp", product_name,
+       inserted_at, hour(ts)::VARCHAR AS hour, strftime(ts, '%Y-%m-%d') AS date
+FROM (SELECT *, {event_ts_sql()} AS ts FROM shop_events) WHERE ts IS NOT NULL
+"""
+
+
 def clustered_layout(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the three event tables by event date and sort keys, then count rows
     per table and date in what was written."""
-    use_utc(spark)
+    apply_settings(spark)
     base = run_folder(spark, "clustered_layout")
     out = None
     for label, name in LAYOUT_NAMES:

@@ -14,14 +14,14 @@ from pulsebay.plans.common import (JSON_BODY_SQL, NUMBER_TYPES_SQL, is_string_sq
 from pulsebay.operators import feeds
 from pulsebay.operators import ingest as ops
 from pulsebay.operators.publish import publish_events
-from pulsebay.session import run_folder, use_utc
+from pulsebay.session import run_folder, apply_settings
 from pulsebay.sources import read_feed, read_table
 from pulsebay.sources.schemas import RAW_TOPIC
 from pulsebay.sources.sinks import materialise, write_topic_files
 
 
 def _feed(spark: SparkSession, root: str, topics=None) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return read_feed(spark, root, topics)
 
 
@@ -104,7 +104,8 @@ _MOBILE_RULES = (_required_labels_sql(ops.REQUIRED_KEYS[ops.MOBILE_TOPIC])
                     f"CASE WHEN coalesce({_MOBILE_STREAM}, '') <> 'mobile' THEN 'stream' END"])
 _SENSOR_RULES = (_required_labels_sql(ops.REQUIRED_KEYS[ops.SENSOR_TOPIC])
                  + [_enum_label_sql(string_sql('doc', 'sensor_type'), ops.SENSOR_TYPES, "enum:sensor_type"),
-                    _optional_label_sql("value", NUMBER_TYPES_SQL)])
+                    _optional_label_sql("value", NUMBER_TYPES_SQL),
+                    _optional_label_sql("location", "('OBJECT')")])
 
 
 def _labels_sql(rules) -> str:
@@ -205,7 +206,7 @@ def ingest_reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return read_table(spark, root, "api_requests")
 
 
@@ -293,7 +294,7 @@ def api_envelope_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_lookup_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes from lookup responses; accepted ones are published keyed by id."""
-    use_utc(spark)
+    apply_settings(spark)
     folder = run_folder(spark, "aircraft_lookup_ingest")
     envelopes = materialise(ops.aircraft_envelopes(
         read_table(spark, root, "aircraft_responses"), _arrival_ms("fetched_at"),
@@ -304,10 +305,36 @@ def aircraft_lookup_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def event_publishing(spark: SparkSession, root: str) -> DataFrame:
     """Stored events as topic records; also written to a captured-topic folder."""
-    use_utc(spark)
+    apply_settings(spark)
     records = publish_events(read_table(spark, root, "sensor_readings"),
                              read_table(spark, root, "shop_events"),
                              read_table(spark, root, "mobile_events"))
     folder = run_folder(spark, "event_publishing")
     write_topic_files(records, f"{folder}/topic")
     return spark.read.parquet(f"{folder}/topic").select("topic", "key", "value")
+
+
+def aircraft_history(spark: SparkSession, root: str) -> DataFrame:
+    return ops.aircraft_history(_feed(spark, root, [RAW_TOPIC]))
+
+
+AIRCRAFT_HISTORY_SQL = f"""
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value
+           FROM feed_messages WHERE topic = 'events.raw'),
+j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+o AS (SELECT *, {string_sql('doc', 'payload.mode_s')} AS mode_s, {number_sql('doc', 'timestamp', 'BIGINT')} AS sent,
+             {string_sql('doc', 'payload.registration')} AS registration,
+             {string_sql('doc', 'payload.registered_owner')} AS registered_owner
+      FROM j WHERE json_type(doc) = 'OBJECT' AND {string_sql('doc', 'source')} = 'adsbdb'
+        AND {number_sql('doc', 'timestamp')} = {number_sql('doc', 'timestamp', 'BIGINT')}),
+s AS (SELECT *, lag({{'r': registration, 'o': registered_owner, 'any': 1}}) OVER w AS before
+      FROM o WHERE mode_s <> '' WINDOW w AS (PARTITION BY mode_s ORDER BY sent, "offset", "partition")),
+p AS (SELECT *, sum((before IS NULL OR before.r IS DISTINCT FROM registration
+                     OR before.o IS DISTINCT FROM registered_owner)::INTEGER)
+                OVER (PARTITION BY mode_s ORDER BY sent, "offset", "partition" ROWS UNBOUNDED PRECEDING) AS period FROM s),
+g AS (SELECT mode_s, period::BIGINT AS period, registration, registered_owner, min(sent) AS valid_from, count(*) AS messages
+      FROM p GROUP BY ALL)
+SELECT mode_s, period, registration, registered_owner, valid_from,
+       lead(valid_from) OVER (PARTITION BY mode_s ORDER BY period) AS valid_to, messages
+FROM g
+"""

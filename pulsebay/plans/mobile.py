@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsebay.operators import mobile as ops
-from pulsebay.plans.common import pct_sql
-from pulsebay.session import use_utc
+from pulsebay.plans.common import event_ts_sql, pct_sql
+from pulsebay.session import apply_settings
 from pulsebay.sources import read_table
 
 
 def _mobile(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return read_table(spark, root, "mobile_events")
 
 
@@ -143,3 +143,20 @@ SELECT platform, device_model, count(DISTINCT user_id) AS unique_users, count(*)
 FROM mobile_events GROUP BY platform, device_model
 ORDER BY unique_users DESC, event_count DESC, platform NULLS LAST, device_model NULLS LAST LIMIT 10
 """
+
+
+def crash_trail(spark: SparkSession, root: str) -> DataFrame:
+    return ops.crash_trail(_mobile(spark, root))
+
+
+CRASH_TRAIL_SQL = f"""
+WITH e AS (SELECT *, {event_ts_sql()} AS ts, event_type || coalesce(':' || screen_name, '') AS what
+           FROM (SELECT DISTINCT * EXCLUDE (inserted_at) FROM mobile_events) WHERE session_id IS NOT NULL),
+c AS (SELECT *, row_number() OVER () AS n FROM e WHERE ts IS NOT NULL AND event_type = 'crash')
+SELECT any_value(c.event_id) AS event_id, any_value(c.user_id) AS user_id, any_value(c.session_id) AS session_id,
+       any_value(c.ts) AS ts, any_value(c.app_version) AS app_version, any_value(c.crash_reason) AS crash_reason,
+       coalesce((epoch_us(any_value(c.ts)) - epoch_us(min(p.ts))) / 1e6, 0.0) AS seconds_before,
+       coalesce(list(p.what ORDER BY p.ts, p.event_id, p.what) FILTER (WHERE p.ts IS NOT NULL), [])[-5:] AS trail
+FROM c LEFT JOIN e AS p ON p.user_id = c.user_id AND p.session_id = c.session_id AND p.ts < c.ts
+GROUP BY c.n
+"""

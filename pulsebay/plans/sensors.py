@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsebay.operators import sensors as ops
 from pulsebay.plans.common import event_ts_sql, pct_sql
-from pulsebay.session import use_utc
+from pulsebay.session import apply_settings
 from pulsebay.sources import read_table
 
 TS = event_ts_sql()
 
 
 def _sensors(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return read_table(spark, root, "sensor_readings")
 
 
@@ -163,3 +163,16 @@ d AS (SELECT sensor_id, "timestamp", city,
                1.0))) AS distance_m FROM p)
 SELECT * FROM d WHERE distance_m <= 50000 ORDER BY distance_m, sensor_id, "timestamp" LIMIT 5
 """
+
+
+def sensor_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return ops.sensor_outliers(_sensors(spark, root))
+
+
+SENSOR_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM sensor_readings WHERE isfinite(value)),
+s AS (SELECT sensor_id, sensor_type, avg(value) AS mean, stddev_pop(value) AS stddev
+      FROM r GROUP BY ALL HAVING min(value) < max(value))
+SELECT sensor_id, "timestamp", sensor_type, city, value, mean, stddev, (value - mean) / stddev AS deviation
+FROM r JOIN s USING (sensor_id, sensor_type) WHERE abs(value - mean) > 3 * stddev
+"""

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsebay.operators import shop as ops
 from pulsebay.operators.tables import TABLE_NAMES, table_counts as _table_counts
 from pulsebay.plans.common import AMOUNT_SQL, event_ts_sql, pct_sql
-from pulsebay.session import use_utc
+from pulsebay.session import apply_settings
 from pulsebay.sources import read_table, scan_table
 
 
 def _shop(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return read_table(spark, root, "shop_events")
 
 
@@ -233,7 +233,7 @@ SCAN_COLUMNS = ("event_id", "user_id", "event_type", "timestamp")
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return scan_table(spark, root, "shop_events", SCAN_COLUMNS)
 
 
@@ -241,7 +241,7 @@ TABLE_SCAN_SQL = 'SELECT event_id, user_id, event_type, "timestamp" FROM shop_ev
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     return _table_counts({label: read_table(spark, root, name) for label, name in TABLE_NAMES})
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulsebay.operators import ingest as ing
 from pulsebay.plans.common import (JSON_BODY_SQL, NUMBER_TYPES_SQL, event_ts_sql, is_string_sql,
                                    number_sql, string_sql)
-from pulsebay.session import run_folder, use_utc
+from pulsebay.session import run_folder, apply_settings
 from pulsebay.sources import stream_feed
 from pulsebay.sources.schemas import API_REQUESTS, FEED_MESSAGES
 from pulsebay.sources.topics import stream_path
@@ -44,7 +44,7 @@ def _finish(query) -> None:
 
 
 def _folders(spark: SparkSession, job: str) -> jobs.JobFolders:
-    use_utc(spark)
+    apply_settings(spark)
     return jobs.JobFolders(run_folder(spark, job))
 
 
@@ -89,7 +89,7 @@ def aircraft_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_counter(spark: SparkSession, root: str, counter: counters.Counter, job: str,
                  topics: list[str] | None = None) -> DataFrame:
-    use_utc(spark)
+    apply_settings(spark)
     folder = run_folder(spark, job)
     _finish(counters.start_counter(stream_feed(spark, root, topics), counter, folder))
     return counters.read_totals(spark, counter, folder, _empty_feed(spark))

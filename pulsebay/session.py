@@ -8,9 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Event times are UTC; hour, date and text formats are taken in UTC."""
+def apply_settings(spark: SparkSession) -> None:
+    """Event times are UTC; hour, date and text formats are taken in UTC. Of a key that a
+    JSON object repeats, the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:

@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebay.functions import event_ts
+from pulsebay.streaming.store import exists
 
 # Topic partitions a file sink spreads records over by key.
 TOPIC_PARTITIONS = 3
 
 
-def topic_file_records(records: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def topic_file_records(records: DataFrame, partitions: int = TOPIC_PARTITIONS, start: int = 0) -> DataFrame:
     """Records with broker columns, as a broker would store them: the topic
-    partition from the key's hash (so one key stays in one partition), offsets that
-    are unique and rise within each writing task, with gaps, and the write time.
+    partition from the key's hash (so one key stays in one partition), offsets from
+    ``start`` that are unique and rise within each writing task, with gaps, and the write time.
     Records are not moved between tasks, so a large topic is written in parallel."""
     part = F.pmod(F.hash(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions))
     return records.select(
-        "topic", part.cast("int").alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        "topic", part.cast("int").alias("partition"), (F.monotonically_increasing_id() + start).alias("offset"),
         "key", "value", F.current_timestamp().alias("msg_ts"))
 
 
 def write_topic_files(records: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) -> None:
-    """Append records to a captured-topic folder readable by ``sources.stream_feed``."""
-    topic_file_records(records, partitions).write.mode("append").parquet(path)
+    """Append records to a captured-topic folder readable by ``sources.stream_feed``.
+
+    Offsets go on after the highest one stored, so earlier messages keep theirs for themselves."""
+    spark, start = records.sparkSession, 0
+    if exists(spark, path):
+        last = spark.read.schema("offset long").parquet(path).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
+    topic_file_records(records, partitions, start).write.mode("append").parquet(path)
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
