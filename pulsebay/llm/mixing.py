@@ -91,16 +91,16 @@ def _draws(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     count = F.floor(target / size) * each + F.ceil((target % size) / block_words)
     plan = (sources.where("source_size > 0 and target >= 0.5")
             .select("number", size, target.alias("wanted"), full.alias("full"), each.alias("each"), count.alias("count")))
-    shards = plan.agg(F.greatest(F.lit(1), F.ceil(F.sum("count") / shard_blocks)).alias("shards"))
+    shards = plan.agg(F.greatest(F.lit(1), F.ceil(F.sum("count") / shard_blocks))).scalar()
     runs = (plan.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("count") - 1) / RUN_ROWS))).alias("run"))
             .repartition("number", "run"))
     first = F.col("run") * RUN_ROWS
     last = F.least(F.col("count"), first + RUN_ROWS) - 1
-    draws = runs.select("*", F.explode(F.sequence(first, last)).alias("draw")).crossJoin(F.broadcast(shards))
+    draws = runs.select("*", F.explode(F.sequence(first, last)).alias("draw"))
     turn, at = F.floor(F.col("draw") / F.col("each")), F.col("draw") % F.col("each")
     rest = F.col("wanted") - turn * size - at * block_words
     return draws.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "number", "draw"), "shards").alias("shard"), "number", "draw",
+        F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "number", "draw"), shards).alias("shard"), "number", "draw",
         F.when(at < F.col("full"), permuted(at, F.col("full"), F.lit(seed), F.col("number"), turn))
         .otherwise(at).alias("block"),
         F.least(rest, F.lit(block_words)).alias("used"))
