@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Each layer is scanned, and whatever can be decoded
 in it joins the list as a new layer, until nothing new appears; a layer that was seen
-before is not scanned again. A span found in a decoded layer is mapped back to the
-characters of the text that it was decoded from.
+before at the same place is not scanned again. A span found in a decoded layer is mapped
+back to the characters of the text that it was decoded from.
 """
 
 from __future__ import annotations
@@ -124,16 +124,17 @@ def scan(text: str) -> list[tuple[int, int, int, bool]]:
     spans = {found: False for found in find(text)}
     layers: list[Iterator[tuple[str, Locate]]] = [_unescaped(text, lambda s, e: (s, e)),
                                                   _decoded(text, lambda s, e: (s, e))]
-    seen = {hash(text)}
+    seen = {(hash(text), (0, len(text)))}
     while layers:
         layer = next(layers[-1], None)
         if layer is None:
             layers.pop()
             continue
         inner, locate = layer
-        if hash(inner) in seen:
+        layer_at = (hash(inner), locate(0, len(inner)))
+        if layer_at in seen:
             continue
-        seen.add(hash(inner))
+        seen.add(layer_at)
         for kind, start, end in find(inner):
             spans.setdefault((kind, *locate(start, end)), True)
         layers += [_unescaped(inner, locate), _decoded(inner, locate)]

@@ -62,6 +62,15 @@ def test_layers_are_unwrapped_and_mapped_back(wrap):
     assert all(start <= s < e <= start + len(inner) for s, e in found)
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda b: quote(b, safe="").encode()])
+def test_every_occurrence_of_an_encoded_secret_is_reported(pack):
+    inner = base64.b64encode(pack(SECRET.encode())).decode()
+    text = f"first {inner} then {inner} end"
+    assert secret_spans.redacted(text, "#").count("#") == 2
+    places = [m.start() for m in re.finditer(re.escape(inner), text)]
+    assert all(any(at <= s < e <= at + len(inner) for _, s, e, _ in secret_spans.scan(text)) for at in places)
+
+
 def test_part_of_a_base64_run_is_mapped_to_its_characters():
     text = base64.b64encode(b"nothing here, then " + SECRET.encode() + b" and more plain text").decode()
     (_, start, end, _), = secret_spans.scan(text)
