@@ -30,8 +30,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-#: The shortest secret takes 20 characters in base64.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: The shortest secret takes 19 characters in base64 before the padding. Compressed, a secret
+#: that repeats one character takes 15, the first two of which tell zlib data.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{19,}={0,2}|(?<![A-Za-z0-9+/_-])e[A-P][A-Za-z0-9+/_-]{13,}={0,2}")
 #: Unpacked bytes that are scanned at once, and how far two such parts overlap.
 PART_BYTES, OVERLAP = 4 << 20, 4096
 
@@ -109,8 +110,6 @@ def _decoded(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
             made = data.decode()
         except UnicodeDecodeError:
             continue
-        if not made.isprintable() and not made.replace("\n", "").replace("\r", "").replace("\t", "").isprintable():
-            continue
 
         def back(start: int, end: int, made: str = made, begin: int = begin) -> tuple[int, int]:
             low, high = len(made[:start].encode()), len(made[:end].encode())

@@ -71,6 +71,15 @@ def test_every_occurrence_of_an_encoded_secret_is_reported(pack):
     assert all(any(at <= s < e <= at + len(inner) for _, s, e, _ in secret_spans.scan(text)) for at in places)
 
 
+@pytest.mark.parametrize("secret", ["token=abcdefgh", "token=abcdefgh\u00a0and more", "\u200dtoken=abcdefgh\x00"])
+def test_short_secrets_and_unprintable_neighbours_are_decoded(secret):
+    assert "#" in secret_spans.redacted(f"see {base64.b64encode(secret.encode()).decode()}", "#")
+
+
+def test_the_shortest_compressed_secret_is_decoded():
+    assert secret_spans.redacted(f"see {base64.b64encode(zlib.compress(b'f' * 32)).decode()} too", "#") == "see # too"
+
+
 def test_part_of_a_base64_run_is_mapped_to_its_characters():
     text = base64.b64encode(b"nothing here, then " + SECRET.encode() + b" and more plain text").decode()
     (_, start, end, _), = secret_spans.scan(text)
