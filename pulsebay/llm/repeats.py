@@ -78,6 +78,8 @@ def _suffixes(documents: DataFrame, window: int) -> DataFrame:
         digit, around, ids, place = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((place, ids, around, digit))
         digit, around, ids, place = digit[order], around[order], ids[order], place[order]
+        once = _first(digit, around, ids, place)  # the same row twice is one suffix, not a repeat
+        digit, around, ids, place = digit[once], around[once], ids[once], place[once]
         settled = ~_first(digit, around)
         digit = np.where(settled, mix((ids * 31 + place).view(np.uint64)).view(np.int64), digit)
         for start in range(0, len(digit), 100_000):

@@ -47,4 +47,5 @@ def test_repeated_and_keyless_rows(spark):
     frame = documents(spark, [prose(1, 50), prose(2, 50)])
     both = frame.unionByName(frame).selectExpr("if(doc_id = 1, null, doc_id) as doc_id", "text")
     assert {r.n_removed for r in repeats.remove_repeats(both).collect()} == {0}
+    assert {r.n_removed for r in repeats.remove_repeats(both.coalesce(1)).collect()} == {0}
     assert repeats.remove_repeats(frame.limit(0)).collect() == []
