@@ -1,11 +1,8 @@
-"""License notices in texts, found by MinHash over overlapping windows and verified exactly.
+"""License notices in texts, found by their five-word shingles.
 
-A window is three neighbouring five-word shingles, so windows overlap by four words. It has one
-MinHash band per seed: the least shingle hash after mixing with the seed. A notice's
-shingle shares a window with two others at most, so the window and the notice are at least
-a third alike, and all ``BANDS`` miss with a chance of (2/3) ** 12, eight in a thousand, at
-most. What a band retrieves is verified by the share of the template's shingles that the
-text holds around the window. Everything is DataFrame operations.
+Every shingle of a text is looked up among those of all templates, so no notice that shares
+one is missed. A license is found where a stretch of text holds most of a template's
+shingles. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words in a shingle, shingles in a window, and MinHash bands.
-SHINGLE, WINDOW, BANDS = 5, 3, 12
+#: Words in a shingle.
+SHINGLE = 5
 #: Share of a template's shingles that a text must hold.
 CONTAINED = 0.8
 
@@ -49,59 +46,24 @@ def shingle_hashes(text: Column) -> Column:
     return F.coalesce(F.element_at(F.transform(F.array(words), hashed), 1), F.array().cast("array<bigint>"))
 
 
-def _band(shingles: list[Column], seed: int) -> Column:
-    mixed = [s.bitwiseXOR(F.lit((seed + 1) * 0x61C8864680B583EB % (1 << 63))) for s in shingles]
-    return F.least(*mixed)
-
-
 def find_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``license`` and ``contained`` (share of the template's shingles) for each license found.
 
     ``templates`` has ``license`` and ``text``; texts under five words match nothing, nor do null
-    ones. The templates' bands are compiled into the plan, so there may be some thousand
-    templates at most. Rows that repeat a key are reported once."""
-    known = (templates.where("license is not null").select("license", shingle_hashes(F.col("text")).alias("parts"))
-             .where(F.size("parts") > 0).distinct().collect())
-    rows = documents.select(F.col(key).alias("id"), shingle_hashes(F.col(text).cast("string")).alias("hashes"))
-    empty = rows.limit(0).select(F.col("id").alias(key), F.lit("").alias("license"), F.lit(0.0).alias("contained"))
-    if not known:
-        return empty
-    spark = documents.sparkSession
-    parts = spark.createDataFrame([(i, r.license, r.parts) for i, r in enumerate(known)],
-                                  "template int, license string, parts array<bigint>")
-    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("parts") - WINDOW, F.lit(0)))).alias("at")
-    shingles = [F.coalesce(F.get("parts", F.col("at") + k), F.get("parts", F.col("at"))) for k in range(WINDOW)]
-    bands = (parts.select("*", starts)
-             .select("template", F.explode(F.array(*(F.struct(F.lit(b).alias("band"), _band(shingles, b).alias("least"))
-                                                     for b in range(BANDS)))).alias("entry"))
-             .select("template", "entry.*").distinct())
-    values = [[] for _ in range(BANDS)]
-    for row in bands.select("band", "least").distinct().collect():
-        values[row.band].append(row.least)
-
-    def retrieved(hashes: Column) -> Column:
-        """First shingles of the windows that share a band with a template."""
-        def shares(at: Column) -> Column:
-            window = F.struct(*(F.coalesce(F.get(hashes, at + k), F.get(hashes, at)).alias(f"h{k}") for k in range(WINDOW)))
-
-            def any_band(w: Column) -> Column:
-                hit = F.lit(False)
-                for b in range(BANDS):
-                    hit = hit | _band([w[f"h{k}"] for k in range(WINDOW)], b).isin(values[b])
-                return hit
-            return F.exists(F.array(window), any_band)
-        return F.filter(F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(WINDOW))), shares)
-
-    windows = (rows.select("id", F.element_at(F.transform(F.array("hashes"), lambda h: F.struct(
-        h.alias("hashes"), retrieved(h).alias("found"))), 1).alias("doc"))
-        .where(F.size("doc.found") > 0).select("id", "doc.hashes", F.explode("doc.found").alias("at")))
-    found = [F.coalesce(F.get("hashes", F.col("at") + k), F.get("hashes", F.col("at"))) for k in range(WINDOW)]
-    longest = max(len(r.parts) for r in known)
-    near = F.slice("hashes", F.greatest(F.col("at") - longest, F.lit(0)) + 1, F.lit(2 * longest + WINDOW))
-    candidates = (windows.select("id", near.alias("near"), F.explode(F.array(*(
-        F.struct(F.lit(b).alias("band"), _band(found, b).alias("least")) for b in range(BANDS)))).alias("entry"))
-        .select("id", "near", "entry.*").join(bands, ["band", "least"]).join(parts, "template"))
-    whole = F.size(F.array_distinct("parts"))
-    return (candidates.select("id", "license", (F.size(F.array_intersect("parts", "near")) / whole).alias("contained"))
-            .where(F.col("contained") >= CONTAINED).groupBy("id", "license").agg(F.max("contained").alias("contained"))
-            .withColumnRenamed("id", key))
+    ones. Every task holds the templates' shingles. Rows that repeat a key are reported once."""
+    hashes = shingle_hashes(F.col("text"))
+    known = (templates.where("license is not null").select("license", hashes.alias("parts")).distinct()
+             .select("license", F.xxhash64("license", "parts").alias("template"), F.size("parts").alias("length"),
+                     F.size(F.array_distinct("parts")).alias("whole"), F.explode(F.array_distinct("parts")).alias("hash")))
+    rows = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    shared = (rows.select("id", F.xxhash64("text").alias("body"), F.posexplode(hashes).alias("at", "hash"))
+              .join(F.broadcast(known), "hash"))
+    # Stretches overlap by half, so a notice lies whole in one of them, also with some words added.
+    half = F.ceil(F.col("length") * 1.25) + 2
+    number = F.floor(F.col("at") / half)
+    found = (shared.withColumn("stretch", F.explode(F.array(number - 1, number)))
+             .groupBy("id", "body", "license", "template", "whole", "stretch")
+             .agg(F.collect_set("hash").alias("held"))
+             .select("id", "license", (F.size("held") / F.col("whole")).alias("contained"))
+             .where(F.col("contained") >= CONTAINED))
+    return found.groupBy("id", "license").agg(F.max("contained").alias("contained")).withColumnRenamed("id", key)

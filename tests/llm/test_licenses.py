@@ -41,3 +41,10 @@ def test_notices_anywhere_in_odd_texts(spark):
     assert {(r.doc_id, r.license) for r in rows} == brute(dict(enumerate(texts)))
     assert licenses.find_licenses(frame.limit(0), licenses.notices(spark)).collect() == []
     assert licenses.find_licenses(frame, licenses.notices(spark).limit(0)).collect() == []
+
+
+def test_no_short_notice_is_missed_among_other_words(spark):
+    names = [f"name{i} of a short notice" for i in range(40)]
+    templates = spark.createDataFrame([(n, n) for n in names], "license string, text string")
+    frame = documents(spark, [f"{prose(i, 3 + i % 3)} {n} {prose(i + 9, 8)}" for i, n in enumerate(names)])
+    assert {(r.doc_id, r.license) for r in licenses.find_licenses(frame, templates).collect()} == set(enumerate(names))
