@@ -2,11 +2,14 @@
 
 Every shingle of a text is looked up among those of all templates, so no notice that shares
 one is missed. A license is found where a stretch of text holds most of a template's
-shingles. Everything is DataFrame operations.
+shingles. Licenses share much of their wording, so of those found in the same words only the
+one that explains most of them counts. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,33 @@ NOTICES = [
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+#: Identifier, name and version of the GNU licenses, whose file headers differ in these only.
+_GNU = [("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+        ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+        ("AGPL-3.0", "Affero General", "3")]
+for _license, _name, _version in _GNU:
+    _terms = f"redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    NOTICES += [
+        (_license, f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, "
+                   "or (at your option) any later version"),
+        (_license, f"{_terms} as published by the Free Software Foundation, version {_version} of the License"),
+        (_license, f"{_terms} version {_version} as published by the Free Software Foundation"),
+    ]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Identifier and whole text of common licenses."""
+    folder = files("pulsebay.llm") / "license_texts"
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir())
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    return spark.createDataFrame(NOTICES + full_texts(), "license string, text string")
 
 
 def shingle_hashes(text: Column) -> Column:
@@ -63,7 +88,16 @@ def find_licenses(documents: DataFrame, templates: DataFrame, key: str = "doc_id
     number = F.floor(F.col("at") / half)
     found = (shared.withColumn("stretch", F.explode(F.array(number - 1, number)))
              .groupBy("id", "body", "license", "template", "whole", "stretch")
-             .agg(F.collect_set("hash").alias("held"))
-             .select("id", "license", (F.size("held") / F.col("whole")).alias("contained"))
+             .agg(F.collect_set("hash").alias("held"), F.collect_set("at").alias("places"))
+             .select("id", "body", "license", F.size("held").alias("size"), (F.size("held") / F.col("whole")).alias("contained"), "places")
              .where(F.col("contained") >= CONTAINED))
-    return found.groupBy("id", "license").agg(F.max("contained").alias("contained")).withColumnRenamed("id", key)
+
+    def explained(one: Column, other: Column) -> Column:
+        more = (other["size"] > one["size"]) | (other["size"] == one["size"]) & (other["contained"] > one["contained"])
+        same_words = F.size(F.array_intersect(one["places"], other["places"])) * 2 >= F.size(one["places"])
+        return (other["license"] != one["license"]) & more & same_words
+
+    best = (found.groupBy("id", "body").agg(F.collect_list(F.struct("license", "size", "contained", "places")).alias("all"))
+            .select("id", F.explode(F.filter("all", lambda one: ~F.exists("all", lambda other: explained(one, other)))).alias("one")))
+    return (best.groupBy("id", F.col("one.license").alias("license")).agg(F.max("one.contained").alias("contained"))
+            .withColumnRenamed("id", key))

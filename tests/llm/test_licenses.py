@@ -16,14 +16,20 @@ def shingles(text):
 
 
 def brute(texts, templates=licenses.NOTICES):
+    """Of licenses found in the same words, the one with most shingles there counts."""
     out = set()
+    templates = [(name, set(shingles(t)), len(shingles(t))) for name, t in templates]
     for i, text in texts.items():
         held = shingles(text)
-        for name, template in templates:
-            parts = set(shingles(template))
-            size = len(shingles(template))
-            if parts and any(len(parts & set(held[at:at + size + 2])) >= 0.8 * len(parts) for at in range(len(held))):
-                out.add((i, name))
+        found = []
+        for name, parts, size in templates:
+            for at in (at for at, shingle in enumerate(held) if shingle in parts):
+                places = {k for k in range(at, min(at + size + 2, len(held))) if held[k] in parts}
+                same = len({held[k] for k in places})
+                if same >= 0.8 * len(parts):
+                    found.append((name, (same, same / len(parts)), places))
+        out |= {(i, name) for name, rank, places in found if not any(
+            other != name and more > rank and 2 * len(places & there) >= len(places) for other, more, there in found)}
     return out
 
 
@@ -48,3 +54,15 @@ def test_no_short_notice_is_missed_among_other_words(spark):
     templates = spark.createDataFrame([(n, n) for n in names], "license string, text string")
     frame = documents(spark, [f"{prose(i, 3 + i % 3)} {n} {prose(i + 9, 8)}" for i, n in enumerate(names)])
     assert {(r.doc_id, r.license) for r in licenses.find_licenses(frame, templates).collect()} == set(enumerate(names))
+
+
+def test_headers_and_full_texts_name_their_own_license(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+              "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+              "any later version.")
+    wanted = [("GPL-3.0", header.format("General", 3)), ("GPL-2.0", header.format("General", 2)),
+              ("LGPL-2.1", header.format("Lesser General", 2.1)), ("AGPL-3.0", header.format("Affero General", 3)),
+              *licenses.full_texts()]
+    frame = documents(spark, [f"{prose(i, 9)} {text} {prose(i + 1, 9)}" for i, (_, text) in enumerate(wanted)])
+    rows = licenses.find_licenses(frame, licenses.notices(spark)).collect()
+    assert {(r.doc_id, r.license) for r in rows} == {(i, name) for i, (name, _) in enumerate(wanted)}
