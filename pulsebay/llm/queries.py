@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsebay.llm import decontaminate, language_model, licenses, mixing, neighbours, quality, repeats, secret_spans, simhash, toxicity
+from pulsebay.llm import (decontaminate, language_model, licenses, mixing, neighbours, packing, quality, repeats,
+                          secret_spans, simhash, toxicity, whitening)
 from pulsebay.llm.tables import corpus_table
 
 #: Scores from here on count as toxic.
@@ -90,3 +93,21 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices found in documents."""
     return licenses.find_licenses(corpus_table(spark, root, "documents"), licenses.notices(spark))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 1,024 tokens; a row for each piece of a document.
+
+    The tokenizer's ranks are read from the folder that ``TOKENIZER_DIR`` names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = packing.pack(corpus_table(spark, root, "documents"), vocabulary, packing.Limits(tokens=1024))
+    return packed.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four components of largest variance of every vector, scaled to variance one."""
+    found = whitening.whiten(corpus_table(spark, root, "embeddings"), components=4)
+    return (found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
+                    "identity_error"))
