@@ -45,6 +45,7 @@ def _refined(matrix: np.ndarray, scale: float) -> np.ndarray:
     for _ in range(STEPS):
         lacking = identity - vectors.T @ vectors
         projected = vectors.T @ matrix @ vectors
+        projected = (projected + projected.T) / 2  # else rounding errors would bend right angles
         values = np.diag(projected) / (1 - np.diag(lacking))
         if runs is None:
             # Eigenvalues that single precision can't tell apart form a run, and are left to the end.
