@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pulsebay.functions import iso_from_millis
 from pulsebay.functions.jsonvals import Fields, is_falsy, with_json
 from pulsebay.functions.times import with_request_millis
+from pulsebay.operators import rules
 from pulsebay.sources.schemas import (
     GEO_POINT,
     MOBILE_EVENT_TYPES,
@@ -29,14 +30,11 @@ from pulsebay.sources.schemas import (
     SENSOR_TYPES,
     SHOP_EVENT_TYPES,
     SHOP_TOPIC,
+    STORED_RULES,
 )
 
 # Keys each event stream must carry.
-REQUIRED_KEYS = {
-    SENSOR_TOPIC: ("sensor_id", "sensor_type", "city", "timestamp"),
-    SHOP_TOPIC: ("event_id", "user_id", "event_type", "timestamp"),
-    MOBILE_TOPIC: ("event_id", "user_id", "event_type", "timestamp"),
-}
+REQUIRED_KEYS = {topic: tuple(rule["required"]) for topic, rule in STORED_RULES.items()}
 
 # Request limits of the HTTP ingest service.
 MAX_BODY_BYTES = 65536
@@ -85,24 +83,6 @@ def _first_failure(checks: Sequence[tuple[Column, str]]) -> Column:
     return F.coalesce(*[F.when(failed, F.lit(label)) for failed, label in checks])
 
 
-def _all_failures(checks: Sequence[tuple[Column, str]]) -> Column:
-    return F.array_compact(F.array(*[F.when(failed, F.lit(label)) for failed, label in checks]))
-
-
-def _required(f: Fields, keys: Sequence[str]) -> list[tuple[Column, str]]:
-    checks: list[tuple[Column, str]] = []
-    for k in keys:
-        checks.append((~f.has(k), f"missing:{k}"))
-        checks.append((f.has(k) & ~f.is_string(k), f"type:{k}"))
-    return checks
-
-
-def _optional(f: Fields, rules: Sequence[tuple[str, str]]) -> list[tuple[Column, str]]:
-    """Type rules on keys that may be absent; an explicit null fails its rule."""
-    return [(f.has(k) & ~(f.is_string(k) if kind == "string" else f.is_number(k)), f"type:{k}")
-            for k, kind in rules]
-
-
 def _now_ts(now: Column | None) -> Column:
     return now if now is not None else F.current_timestamp()
 
@@ -133,41 +113,28 @@ def _stream_name(f: Fields, source: str, stream: str) -> Column:
     return F.when(f.has("stream"), f.string("stream")).otherwise(derived)
 
 
-def shop_checks(f: Fields) -> list[tuple[Column, str]]:
-    """Rules of a stored shop event, in order: required string keys, known type,
-    string product name and numeric amounts when present."""
-    checks = [(F.col(BODY).isNull(), "not_json_object")]
-    checks += _required(f, REQUIRED_KEYS[SHOP_TOPIC])
-    checks.append((~f.string("event_type").isin(list(SHOP_EVENT_TYPES)), "enum:event_type"))
-    checks += _optional(f, [("product_name", "string"), ("amount", "number"), ("total_amount", "number")])
-    return checks
+def _stored_checks(topic: str, f: Fields, text: dict[str, Column] | None = None) -> list[rules.Check]:
+    return [(F.col(BODY).isNull(), "not_json_object"), *rules.checks(STORED_RULES[topic], f, text)]
 
 
-def mobile_event_checks(f: Fields) -> list[tuple[Column, str]]:
-    """Rules every mobile event must meet: required string keys and a known type
-    after producer names are mapped."""
-    checks = [(F.col(BODY).isNull(), "not_json_object")]
-    checks += _required(f, REQUIRED_KEYS[MOBILE_TOPIC])
-    checks.append((~_mobile_event_type(f).isin(list(MOBILE_EVENT_TYPES)), "enum:event_type"))
-    return checks
+def shop_checks(f: Fields) -> list[rules.Check]:
+    """Rules of a stored shop event, in order: required string keys, known type,
+    string product name and numeric amounts when present."""
+    return _stored_checks(SHOP_TOPIC, f)
 
 
-def mobile_checks(f: Fields) -> list[tuple[Column, str]]:
-    """Rules of a stored mobile row: the event rules, string platform and app version
-    when present, and the ``mobile`` stream."""
+def mobile_checks(f: Fields) -> list[rules.Check]:
+    """Rules of a stored mobile row: required string keys, a known type after producer names are
+    mapped, string platform and app version when present, and the ``mobile`` stream."""
     stream = _stream_name(f, "mobile_analytics", "mobile")
-    return (mobile_event_checks(f)
-            + _optional(f, [("platform", "string"), ("app_version", "string")])
-            + [(F.coalesce(stream, F.lit("")) != F.lit("mobile"), "stream")])
+    return [*_stored_checks(MOBILE_TOPIC, f, {"event_type": _mobile_event_type(f)}),
+            (F.coalesce(stream, F.lit("")) != F.lit("mobile"), "stream")]
 
 
-def sensor_checks(f: Fields) -> list[tuple[Column, str]]:
-    """Rules of a stored sensor reading: required string keys, known type, numeric value."""
-    checks = [(F.col(BODY).isNull(), "not_json_object")]
-    checks += _required(f, REQUIRED_KEYS[SENSOR_TOPIC])
-    checks.append((~f.string("sensor_type").isin(list(SENSOR_TYPES)), "enum:sensor_type"))
-    checks += _optional(f, [("value", "number")])
-    return checks
+def sensor_checks(f: Fields) -> list[rules.Check]:
+    """Rules of a stored sensor reading: required string keys, known type, and when present
+    a numeric value and a location that is an object."""
+    return _stored_checks(SENSOR_TOPIC, f)
 
 
 # ---------------------------------------------------------------- decoding
@@ -205,12 +172,10 @@ def schema_violations(feed: DataFrame) -> DataFrame:
     mapped and stream tags derived before the rules apply."""
     keys = SHOP_KEYS + MOBILE_KEYS + SENSOR_KEYS
     msgs, f = _prepared(feed.where(F.col("topic").isin(list(REQUIRED_KEYS))), keys, "v")
-    place = (f.has("location") & ~f.is_object("location"), "type:location")
-    rules = {SENSOR_TOPIC: [*sensor_checks(f), place], SHOP_TOPIC: shop_checks(f), MOBILE_TOPIC: mobile_checks(f)}
+    by_topic = {SENSOR_TOPIC: sensor_checks(f), SHOP_TOPIC: shop_checks(f), MOBILE_TOPIC: mobile_checks(f)}
     broken = None
-    for topic, checks in rules.items():
-        labels = F.when(F.col(BODY).isNull(), F.array(F.lit("not_json_object"))).otherwise(
-            _all_failures(checks[1:]))
+    for topic, checks in by_topic.items():
+        labels = F.when(F.col(BODY).isNull(), F.array(F.lit("not_json_object"))).otherwise(rules.labels(checks[1:]))
         cond = F.col("topic") == F.lit(topic)
         broken = F.when(cond, labels) if broken is None else broken.when(cond, labels)
     return (msgs.select("topic", "partition", "offset", broken.alias("broken")).transform(distinct_messages)
@@ -286,8 +251,7 @@ def classify_mobile(msgs: DataFrame, now: Column | None = None) -> DataFrame:
     """Mobile messages as flat stored rows plus ``reject_reason``.
 
     Producer event names are mapped to stored ones, nested device and performance
-    fields are lifted, only stream ``mobile`` is kept, and crashes are flagged.
-    ``event_ok`` tells whether the event rules alone hold."""
+    fields are lifted, only stream ``mobile`` is kept, and crashes are flagged."""
     msgs, f = _prepared(msgs, MOBILE_KEYS, "m")
     event_type = _mobile_event_type(f)
     platform = F.coalesce(f.string("platform"),
@@ -313,7 +277,6 @@ def classify_mobile(msgs: DataFrame, now: Column | None = None) -> DataFrame:
         _stream_name(f, "mobile_analytics", "mobile").alias("stream"),
         f.string("data_source").alias("data_source"),
         F.col("value").alias("raw"),
-        _first_failure(mobile_event_checks(f)).isNull().alias("event_ok"),
         _first_failure(mobile_checks(f)).alias("reject_reason"),
         _now_ts(now).alias("_stored_at"),
     ).transform(lambda rows: enrich_mobile(rows, F.col("_stored_at"))).drop("_stored_at")

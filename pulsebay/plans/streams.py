@@ -174,18 +174,6 @@ SELECT count(*) AS processed,
 FROM a
 """
 
-RUNNING_MOBILE_STATS_SQL = f"""
-WITH {_objects_sql(ing.MOBILE_TOPIC)},
-t AS (SELECT CASE json_extract_string(doc, '$.event_type') {_MOBILE_ALIAS}
-             ELSE json_extract_string(doc, '$.event_type') END AS kind
-      FROM o WHERE {_required_sql(ing.REQUIRED_KEYS[ing.MOBILE_TOPIC])}),
-a AS (SELECT * FROM t WHERE kind IN ({_MOBILE_TYPES}))
-SELECT count(*) AS processed, count(*) FILTER (WHERE kind = 'crash') AS crashes,
-       count(*) FILTER (WHERE kind = 'session_start') AS sessions,
-       count(*) FILTER (WHERE kind = 'performance') AS performance_events
-FROM a
-"""
-
 TOPIC_THROUGHPUT_PER_MINUTE_SQL = """
 SELECT topic, date_trunc('minute', msg_ts) AS window_start,
        date_trunc('minute', msg_ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS events
@@ -204,8 +192,7 @@ FROM r WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 _MOBILE_TYPE_SQL = (f"(CASE json_extract_string(doc, '$.event_type') {_MOBILE_ALIAS} "
                     "ELSE json_extract_string(doc, '$.event_type') END)")
 
-MOBILE_INGEST_SQL = f"""
-WITH {_objects_sql(ing.MOBILE_TOPIC)},
+MOBILE_ACCEPTED_SQL = f"""
 t AS (SELECT *, {_MOBILE_TYPE_SQL} AS kind,
              CASE WHEN json_type(doc, '$.stream') IS NOT NULL THEN {string_sql('doc', 'stream')}
                   WHEN {string_sql('doc', 'data_source')} = 'mobile_analytics' THEN 'mobile' END AS stream
@@ -213,7 +200,18 @@ t AS (SELECT *, {_MOBILE_TYPE_SQL} AS kind,
 a AS (SELECT * FROM t
       WHERE kind IN ({_MOBILE_TYPES}) AND stream = 'mobile'
         AND (json_type(doc, '$.platform') IS NULL OR {is_string_sql('doc', 'platform')})
-        AND (json_type(doc, '$.app_version') IS NULL OR {is_string_sql('doc', 'app_version')}))
+        AND (json_type(doc, '$.app_version') IS NULL OR {is_string_sql('doc', 'app_version')}))"""
+
+RUNNING_MOBILE_STATS_SQL = f"""
+WITH {_objects_sql(ing.MOBILE_TOPIC)}, {MOBILE_ACCEPTED_SQL}
+SELECT count(*) AS processed, count(*) FILTER (WHERE kind = 'crash') AS crashes,
+       count(*) FILTER (WHERE kind = 'session_start') AS sessions,
+       count(*) FILTER (WHERE kind = 'performance') AS performance_events
+FROM a
+"""
+
+MOBILE_INGEST_SQL = f"""
+WITH {_objects_sql(ing.MOBILE_TOPIC)}, {MOBILE_ACCEPTED_SQL}
 SELECT "partition", "offset", {string_sql('doc', 'event_id')} AS event_id,
        {string_sql('doc', 'user_id')} AS user_id, kind AS event_type,
        coalesce({string_sql('doc', 'platform')},
@@ -236,7 +234,8 @@ WITH {_objects_sql(ing.SENSOR_TOPIC)},
 a AS (SELECT *, {{'o': "offset", 'p': "partition"}} AS seq FROM o
       WHERE {_required_sql(ing.REQUIRED_KEYS[ing.SENSOR_TOPIC])}
         AND json_extract_string(doc, '$.sensor_type') IN ({_SENSOR_TYPES})
-        AND (json_type(doc, '$.value') IS NULL OR json_type(doc, '$.value') IN {NUMBER_TYPES_SQL})),
+        AND (json_type(doc, '$.value') IS NULL OR json_type(doc, '$.value') IN {NUMBER_TYPES_SQL})
+        AND coalesce(json_type(doc, '$.location'), 'OBJECT') = 'OBJECT'),
 c AS (SELECT *, json_extract_string(doc, '$.sensor_id') AS sensor_id,
              json_extract_string(doc, '$.timestamp') AS ts_text,
              CASE WHEN json_type(doc, '$.location') IS NOT NULL

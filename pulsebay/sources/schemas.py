@@ -95,3 +95,30 @@ SENSOR_TOPIC = "smart-city-sensors"
 SHOP_TOPIC = "ecommerce.events"
 MOBILE_TOPIC = "mobile-analytics"
 RAW_TOPIC = "events.raw"
+
+_TEXT = {"type": "string"}
+_NUMBER = {"type": "number"}
+
+# What the stores ask of an event, as JSON-schema documents.
+STORED_RULES = {
+    SENSOR_TOPIC: {
+        "type": "object",
+        "required": ["sensor_id", "sensor_type", "city", "timestamp"],
+        "properties": {"sensor_id": _TEXT, "sensor_type": {"type": "string", "enum": list(SENSOR_TYPES)}, "city": _TEXT,
+                       "timestamp": _TEXT, "value": _NUMBER, "location": {"type": "object"}},
+    },
+    SHOP_TOPIC: {
+        "type": "object",
+        "required": ["event_id", "user_id", "event_type", "timestamp"],
+        "properties": {"event_id": _TEXT, "user_id": _TEXT,
+                       "event_type": {"type": "string", "enum": list(SHOP_EVENT_TYPES)}, "timestamp": _TEXT,
+                       "product_name": _TEXT, "amount": _NUMBER, "total_amount": _NUMBER},
+    },
+    MOBILE_TOPIC: {
+        "type": "object",
+        "required": ["event_id", "user_id", "event_type", "timestamp"],
+        "properties": {"event_id": _TEXT, "user_id": _TEXT,
+                       "event_type": {"type": "string", "enum": list(MOBILE_EVENT_TYPES)}, "timestamp": _TEXT,
+                       "platform": _TEXT, "app_version": _TEXT},
+    },
+}

@@ -90,10 +90,9 @@ def _mobile_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-#: Accepted mobile events (string keys and a known type after mapping producer names),
-#: crashes, session starts and performance events so far.
+#: Mobile events that the store accepts, crashes, session starts and performance events so far.
 RUNNING_MOBILE_STATS = Counter(
-    lambda messages: ing.classify_mobile(messages).where("event_ok").select(*MESSAGE_ID, "event_type"),
+    lambda messages: ing.classify_mobile(messages).where("reject_reason is null").select(*MESSAGE_ID, "event_type"),
     _mobile_stats, _summed("processed", "crashes", "sessions", "performance_events"))
 
 

@@ -150,7 +150,9 @@ def sensor_accept(o):
             return False
     if o["sensor_type"] not in SENSOR_TYPES:
         return False
-    return not ("value" in o and not is_num(o["value"]))
+    if "value" in o and not is_num(o["value"]):
+        return False
+    return isinstance(o.get("location", {}), dict)
 
 
 def sensor_ingest(messages):

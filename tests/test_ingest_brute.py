@@ -77,7 +77,7 @@ def test_running_counters(spark, case):
     want = [(len(shop), len(buys), sum(brute.shop_amount(o) or 0.0 for o in buys))]
     assert compare(streams.running_revenue(spark, root).collect(), want) == []
     mob = [brute.obj_of(m["value"]) for m in brute.distinct(msgs)
-           if m["topic"] == "mobile-analytics" and brute.mobile_event_ok(brute.obj_of(m["value"]))]
+           if m["topic"] == "mobile-analytics" and brute.mobile_accept(brute.obj_of(m["value"]))]
     types = [brute.mobile_type(o) for o in mob]
     want = [(len(mob), types.count("crash"), types.count("session_start"), types.count("performance"))]
     assert compare(streams.running_mobile_stats(spark, root).collect(), want) == []
