@@ -6,6 +6,8 @@ trigger, and the job returns the table it materialised."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ from pulsebay.session import run_folder, apply_settings
 from pulsebay.sources import stream_feed
 from pulsebay.sources.schemas import API_REQUESTS, FEED_MESSAGES
 from pulsebay.sources.topics import stream_path
-from pulsebay.streaming import counters
+from pulsebay.streaming import counters, revenue, store
 from pulsebay.streaming import ingest as jobs
-from pulsebay.streaming import store
+from pulsebay.streaming.replay import finish_replay, start_replay
 
 # Columns of the stored tables as the jobs report them.
 SHOP_COLUMNS = ("partition", "offset", "event_id", "user_id", "event_type", "timestamp",
@@ -127,6 +129,26 @@ def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
         spark, counters.REQUEST_OUTCOMES, folder, spark.createDataFrame([], API_REQUESTS)))
 
 
+def live_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Shop revenue per minute of event time after all corrections, open minutes included."""
+    apply_settings(spark)
+    folder = run_folder(spark, "live_revenue")
+    _finish(revenue.start_live_revenue(stream_feed(spark, root, [ing.SHOP_TOPIC]), folder))
+    return counters.read_totals(spark, revenue.REVENUE_PER_MINUTE, folder, _empty_feed(spark)).select(
+        "minute", "purchases", "revenue")
+
+
+def topic_replay(spark: SparkSession, root: str, topic: str = ing.SHOP_TOPIC,
+                 since: dt.datetime = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The messages of a topic from a point in time on, each once."""
+    folders = _folders(spark, "topic_replay")
+    columns = ("partition", "offset", "key", "value", "msg_ts")
+    finish_replay(start_replay(
+        spark, root, topic, folders.checkpoint,
+        lambda messages, batch_id: store.write_batch(messages.select(*columns), folders.table, batch_id), since=since))
+    return store.read_batches(spark, folders.table, _empty_feed(spark).select(*columns))
+
+
 # Reference SQL: distinct messages of one topic with their JSON object bodies.
 def _objects_sql(topic: str) -> str:
     return f"""
@@ -174,6 +196,21 @@ SELECT count(*) AS processed,
 FROM a
 """
 
+LIVE_REVENUE_SQL = f"""
+WITH {_objects_sql(ing.SHOP_TOPIC)}, {SHOP_ACCEPTED_SQL},
+p AS (SELECT {event_ts_sql(string_sql('doc', 'timestamp'))} AS ts,
+             coalesce({number_sql('doc', 'amount')}, {number_sql('doc', 'total_amount')}, 0) AS amount
+      FROM a WHERE json_extract_string(doc, '$.event_type') = 'purchase')
+SELECT date_trunc('minute', ts) AS minute, count(*) AS purchases, sum(amount) AS revenue
+FROM p WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+TOPIC_REPLAY_SQL = """
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") * FROM feed_messages WHERE topic = 'ecommerce.events'),
+s AS (SELECT "partition", min("offset") AS first FROM m WHERE msg_ts >= '2025-11-01' GROUP BY 1)
+SELECT m."partition", "offset", key, value, msg_ts FROM m JOIN s ON m."partition" = s."partition" WHERE "offset" >= first
+"""
+
 TOPIC_THROUGHPUT_PER_MINUTE_SQL = """
 SELECT topic, date_trunc('minute', msg_ts) AS window_start,
        date_trunc('minute', msg_ts) + INTERVAL 1 MINUTE AS window_end, count(*) AS events

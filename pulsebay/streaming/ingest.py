@@ -23,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pulsebay.operators import ingest as ing
 from pulsebay.operators.upsert import finish, merge_changes, to_changes
 from pulsebay.streaming import store
+from pulsebay.streaming.folded import FoldedLog
 
 MESSAGE_ID = ["topic", "partition", "offset"]
+SEEN = "topic string, partition int, offset long"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,10 @@ class JobFolders:
     def outcomes(self) -> str:
         return f"{self.root}/outcomes"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root}/seen"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -68,20 +74,16 @@ def start_batches(stream: DataFrame, folders: JobFolders, handler, available_now
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "raw", "reject_reason"]
 
 
-def unseen_messages(spark: SparkSession, batch: DataFrame, logs: Sequence[str],
-                    batch_id: int) -> DataFrame:
-    """The batch's messages, each once, minus those stored by earlier batches.
-
-    Repeats inside the batch are dropped by an aggregate that combines map-side.
-    ``logs`` are the job's per-batch outputs that carry message ids. Earlier batches
-    of them are read within the batch's overall offset range (which Parquet
-    statistics can prune), then matched to each topic partition's range through a
-    broadcast of the per-partition bounds (one row per topic partition). A batch
-    never reads its own folder, so a re-run batch sees the same input. No message
-    id is kept in the state store."""
-    rows = batch.dropDuplicates(MESSAGE_ID)
-    earlier = [base for base in logs if store.has_batches(spark, base, below=batch_id)]
-    if not earlier:
+def unseen_messages(batch: DataFrame, seen: FoldedLog, batch_id: int) -> DataFrame:
+    """The batch's messages, each once, minus those that earlier batches left in ``seen``.
+
+    Repeats inside the batch are dropped by an aggregate that combines map-side. Stored ids are read
+    within the batch's overall offset range (which Parquet statistics can prune), then matched to
+    each topic partition's range through a broadcast of the per-partition bounds (one row per
+    topic partition). A batch never reads its own ids, so a re-run batch sees the same input. No
+    message id is kept in the state store."""
+    spark, rows = batch.sparkSession, batch.dropDuplicates(MESSAGE_ID)
+    if not batch_id:
         return rows
     bounds = rows.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
                                                     F.max("offset").alias("_hi"))
@@ -91,34 +93,41 @@ def unseen_messages(spark: SparkSession, batch: DataFrame, logs: Sequence[str],
         return rows
     lo, hi = min(r["_lo"] for r in limits), max(r["_hi"] for r in limits)
     ranges = F.broadcast(spark.createDataFrame(limits, bounds.schema))
-    seen = None
-    for base in earlier:
-        ids = (spark.read.parquet(base).where(F.col("batch_id") < F.lit(batch_id))
-               .where(F.col("offset").between(F.lit(lo), F.lit(hi))).select(*MESSAGE_ID))
-        seen = ids if seen is None else seen.unionByName(ids)
-    in_range = (seen.join(ranges, ["topic", "partition"])
+    ids = seen.read(spark.createDataFrame([], SEEN), before=batch_id).where(F.col("offset").between(F.lit(lo), F.lit(hi)))
+    in_range = (ids.join(ranges, ["topic", "partition"])
                 .where(F.col("offset").between(F.col("_lo"), F.col("_hi"))).select(*MESSAGE_ID))
     return rows.join(in_range, MESSAGE_ID, "left_anti")
 
 
-def start_append_ingest(stream: DataFrame, folders: JobFolders,
-                        classify: Callable[[DataFrame, Column | None], DataFrame],
-                        now: Column | None = None, available_now: bool = True,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Append accepted messages to ``folders.table`` and quarantine the rest; a
-    message captured more than once is stored once (``unseen_messages``)."""
+def seen_log(folder: str) -> FoldedLog:
+    """Ids of the messages a job has stored, in offset order so that ranges skip row groups."""
+    return FoldedLog(folder, lambda ids: ids.select(*MESSAGE_ID).sortWithinPartitions(*MESSAGE_ID))
+
+
+def append_batches(folders: JobFolders, classify: Callable[[DataFrame, Column | None], DataFrame],
+                   now: Column | None = None) -> Callable[[DataFrame, int], None]:
+    """A handler that appends a batch's accepted messages to ``folders.table`` and quarantines the
+    rest; a message captured more than once is stored once (``unseen_messages``)."""
+    seen = seen_log(folders.seen)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = unseen_messages(spark, batch, [folders.table, folders.quarantine], batch_id)
-        rows = classify(fresh, now).persist()
+        rows = classify(unseen_messages(batch, seen, batch_id), now).persist()
         store.write_batch(rows.where(F.col("reject_reason").isNull()).drop("reject_reason"),
                           folders.table, batch_id)
         store.write_batch(rows.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                           folders.quarantine, batch_id)
+        seen.append(rows.select(*MESSAGE_ID), batch_id)
         rows.unpersist()
 
-    return start_batches(stream, folders, handle, available_now, processing_time)
+    return handle
+
+
+def start_append_ingest(stream: DataFrame, folders: JobFolders,
+                        classify: Callable[[DataFrame, Column | None], DataFrame],
+                        now: Column | None = None, available_now: bool = True,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Append a topic stream to a table (``append_batches``)."""
+    return start_batches(stream, folders, append_batches(folders, classify, now), available_now, processing_time)
 
 
 def start_shop_ingest(stream: DataFrame, folders: JobFolders, **kw) -> StreamingQuery:
@@ -226,11 +235,13 @@ def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str =
     the aircraft table; every message's outcome (processed, skipped or error) goes
     to ``folders.outcomes``, once per message (``outcome_counts`` sums them)."""
 
+    seen = seen_log(folders.seen)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = unseen_messages(spark, batch, [folders.outcomes], batch_id)
-        docs = ing.classify_envelopes(fresh, source).persist()
+        docs = ing.classify_envelopes(unseen_messages(batch, seen, batch_id), source).persist()
         store.write_batch(docs.select(*MESSAGE_ID, "outcome"), folders.outcomes, batch_id)
+        seen.append(docs.select(*MESSAGE_ID), batch_id)
         processed = docs.where(F.col("outcome") == F.lit("processed")).withColumn(AIRCRAFT_KEY, aircraft_key())
         store.write_batch(to_changes(processed, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS),
                           folders.changes, batch_id)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pulsebay.sources import stream_feed
 from pulsebay.sources.schemas import FEED_MESSAGES
-from pulsebay.streaming import counters, store
+from pulsebay.streaming import counters, folded, store
 from pulsebay.streaming.ingest import (SENSOR_KEYS, JobFolders, merge_upserted, read_upserted,
-                                       start_sensor_ingest, start_shop_ingest)
+                                       seen_log, start_sensor_ingest, start_shop_ingest, unseen_messages)
 from pulsebay.operators import ingest as ing
 
 FEED = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
@@ -126,14 +126,29 @@ def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
 
 
 def test_unseen_messages_ignores_own_batch_on_rerun(spark, tmp_path):
-    from pulsebay.streaming.ingest import unseen_messages
     t = "ecommerce.events"
     rows = [_msg(t, 0, o, _shop_body(o)) for o in (1, 2, 2, 3)]
     batch = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, "
                                         "value string, msg_ts timestamp")
-    log = str(tmp_path / "log")
-    store.write_batch(batch.where("offset <= 2").select("topic", "partition", "offset"), log, 0)
+    log = seen_log(str(tmp_path / "log"))
+    log.append(batch.where("offset <= 2").select("topic", "partition", "offset"), 0)
     # A later batch drops what batch 0 stored; batch 0 run again keeps its own input.
-    later = sorted(r.offset for r in unseen_messages(spark, batch, [log], 1).collect())
-    again = sorted(r.offset for r in unseen_messages(spark, batch, [log], 0).collect())
+    later = sorted(r.offset for r in unseen_messages(batch, log, 1).collect())
+    again = sorted(r.offset for r in unseen_messages(batch, log, 0).collect())
     assert later == [3] and again == [1, 2, 3]
+
+
+def test_folded_log_reads_every_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folded, "FOLD", 3)
+    log = folded.FoldedLog(str(tmp_path / "log"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    empty = spark.createDataFrame([], "key string, n long")
+    assert log.count(spark) == 0 and log.read(empty).collect() == []
+    for batch_id in range(14):
+        stored = log.append(spark.createDataFrame([("a", 10 ** batch_id), ("b", 1)], empty.schema), batch_id)
+        assert stored.count() == 2 and log.count(spark) == batch_id + 1
+        if batch_id % 4 == 0:  # a batch that runs again replaces what it wrote
+            log.append(spark.createDataFrame([("a", 10 ** batch_id), ("b", 1)], empty.schema), batch_id)
+        totals = {r.key: r.n for r in log.read(empty).groupBy("key").agg(F.sum("n").alias("n")).collect()}
+        assert totals == {"a": int("1" * (batch_id + 1)), "b": batch_id + 1}
+    assert len(log.units(14)) == 4 and len(log.units(5)) == 3
+    assert log.read(empty, before=2).count() == 4
