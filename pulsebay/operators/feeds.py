@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsebay.functions import event_ts
+from pulsebay.functions.jsonvals import Fields
 from pulsebay.operators import ingest as ing
+from pulsebay.operators.summaries import kth_smallest
+from pulsebay.sources.schemas import RAW_TOPIC
 
 
 def topic_throughput(feed: DataFrame) -> DataFrame:
@@ -32,3 +36,22 @@ def ingest_reject_summary(feed: DataFrame) -> DataFrame:
                          .otherwise(F.lit("rejected")).alias("outcome"), "reason")
             .agg(F.count(F.lit(1)).alias("messages"))
             .orderBy("topic", "outcome", F.asc_nulls_first("reason")))
+
+
+def event_lateness(feed: DataFrame) -> DataFrame:
+    """How long after its event each topic's messages arrive, in seconds: exact median, 99th percentile
+    and maximum, to choose how long streams wait for late data.
+
+    The event time is the body's ``timestamp``: readable text, or in raw envelopes whole epoch
+    milliseconds. Messages without one are counted apart. Delays are negative for events that lie ahead."""
+    f = Fields(ing.BODY, ("timestamp",), "l")
+    rows = f.add(ing.with_body(feed))
+    millis = f.number("timestamp", "bigint")
+    whole = (F.col("topic") == RAW_TOPIC) & (f.number("timestamp") == millis)
+    sent = F.coalesce(event_ts(f.string("timestamp")), F.when(whole, F.timestamp_millis(millis)))
+    delays = ing.distinct_messages(rows.select(*ing.MESSAGE_ID, (F.unix_micros("msg_ts") - F.unix_micros(sent)).alias("micros")))
+    delays = delays.select("topic", (F.col("micros") / F.lit(1e6)).alias("delay"))
+    counts = delays.groupBy("topic").agg(F.count("delay").alias("messages"), F.count_if(F.col("delay").isNull()).alias("without_time"),
+                                         F.max("delay").alias("max_sec"))
+    middle = kth_smallest(delays.where("delay is not null"), "topic", "delay", {"median_sec": 0.5, "p99_sec": 0.99})
+    return counts.join(middle, "topic", "left").select("topic", "messages", "without_time", "median_sec", "p99_sec", "max_sec")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebay.functions import iso_from_millis
-from pulsebay.functions.jsonvals import Fields, is_falsy, with_json
+from pulsebay.functions.jsonvals import Fields, is_falsy, string_member, with_json
 from pulsebay.functions.times import with_request_millis
 from pulsebay.operators import rules
 from pulsebay.sources.schemas import (
@@ -579,20 +579,26 @@ def flatten_envelopes(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFra
             .dropDuplicates(["partition", "offset"]))
 
 
-def aircraft_history(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
-    """Periods in which an aircraft kept its registration and owner, from the raw topic.
-
-    Messages count in the order of their own time, however late they arrive. Numbering
-    periods needs an aircraft's messages in order; only the few columns compared are sorted."""
+def aircraft_sightings(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
+    """Registration and owner of an aircraft in each raw-topic envelope that names it, with the message's own
+    time ``at`` (epoch ms)."""
     env = Fields(BODY, ("source", "timestamp", "payload"), "h")
     rows = env.add(with_body(feed.where(F.col("topic") == F.lit(RAW_TOPIC))))
     doc = Fields("_doc", ("mode_s", "registration", "registered_owner"), "a")
     rows = doc.add(rows.withColumn("_doc", F.when(env.is_object("payload"), env.m("payload"))))
     at = env.number("timestamp", "bigint")
-    seen = (rows.where((env.string("source") == F.lit(source)) & (env.number("timestamp") == at)
+    return (rows.where((env.string("source") == F.lit(source)) & (env.number("timestamp") == at)
                        & (doc.string("mode_s") != F.lit("")))
             .select(*MESSAGE_ID, at.alias("at"), *[doc.string(k).alias(k) for k in doc.keys])
             .transform(distinct_messages))
+
+
+def aircraft_history(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFrame:
+    """Periods in which an aircraft kept its registration and owner, from the raw topic.
+
+    Messages count in the order of their own time, however late they arrive. Numbering
+    periods needs an aircraft's messages in order; only the few columns compared are sorted."""
+    seen = aircraft_sightings(feed, source)
     state = F.struct("registration", "registered_owner")
     order = Window.partitionBy("mode_s").orderBy("at", "offset", "partition")
     changed = F.lag(state).over(order).isNull() | ~F.lag(state).over(order).eqNullSafe(state)
@@ -605,6 +611,47 @@ def aircraft_history(feed: DataFrame, source: str = AIRCRAFT_SOURCE) -> DataFram
                           following.alias("valid_to"), "messages")
 
 
+# Milliseconds of the spans in which lookups and messages of one aircraft meet.
+SPAN = 3_600_000
+
+
+def answer_lookups(responses: DataFrame, feed: DataFrame) -> DataFrame:
+    """Registration and owner for every aircraft lookup: from its response (``origin`` lookup), or if that is
+    refused from the last message about the aircraft up to that time (topic), or none.
+
+    Messages and lookups of an aircraft meet within an hour; from earlier hours only the last message
+    is carried on. So no task gets all messages of an aircraft and no pairs are made."""
+    now = F.unix_millis("fetched_at")
+    body = F.parse_json("payload")
+    own = aircraft_envelopes(responses, now, F.lit("")).select(
+        "fetch_seq", (F.col("status") == "accepted").alias("ok"),
+        *[string_member(body, name).alias(name) for name in ("registration", "registered_owner")])
+    lookups = responses.select("fetch_seq", "query_code", now.alias("now")).join(own, "fetch_seq")
+    record = F.struct("at", "offset", "partition", "registration", "registered_owner")
+    seen = aircraft_sightings(feed).select(F.col("mode_s").alias("code"), F.floor(F.col("at") / SPAN).alias("span"),
+                                           F.col("at").alias("time"), record.alias("record"))
+    asked = lookups.where("not ok").select(F.col("query_code").alias("code"), F.floor(F.col("now") / SPAN).alias("span"),
+                                           F.col("now").alias("time"), "fetch_seq")
+    last = (seen.groupBy("code", "span").agg(F.max("record").alias("record"))
+            .unionByName(asked.select("code", "span").distinct(), allowMissingColumns=True)
+            .groupBy("code", "span").agg(F.max("record").alias("record")))
+    earlier = F.last("record", ignorenulls=True).over(
+        Window.partitionBy("code").orderBy("span").rowsBetween(Window.unboundedPreceding, -1))
+    carried = last.select("code", "span", earlier.alias("carried"))
+    # A message at the very time of a lookup comes before it.
+    inside = Window.partitionBy("code", "span").orderBy("time", F.col("fetch_seq").isNotNull(), "record")
+    known = (seen.unionByName(asked, allowMissingColumns=True)
+             .withColumn("known", F.last("record", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+             .where("fetch_seq is not null").join(carried, ["code", "span"])
+             .select("fetch_seq", F.coalesce("known", "carried").alias("known")))
+    found = lookups.join(known, "fetch_seq", "left")
+    origin = F.when(F.col("ok"), "lookup").when(F.col("known").isNotNull(), "topic").otherwise("none")
+    return found.select("fetch_seq", "query_code", origin.alias("origin"),
+                        *[F.when(F.col("ok"), F.col(name)).otherwise(F.col(f"known.{name}")).alias(name)
+                          for name in ("registration", "registered_owner")],
+                        F.when(F.col("ok"), F.col("now")).otherwise(F.col("known.at")).alias("known_at"))
+
+
 # Ingest flow of each topic.
 FLOWS = {SHOP_TOPIC: "shop", MOBILE_TOPIC: "mobile", SENSOR_TOPIC: "sensors", RAW_TOPIC: "aircraft"}
 

@@ -7,7 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsebay.functions import event_ts
 from pulsebay.operators.dashboard import prepare_event_time
+from pulsebay.operators.layout import write_for_lookups
 from pulsebay.plans.common import event_ts_sql
 from pulsebay.session import run_folder, apply_settings
 from pulsebay.sources import read_table
@@ -84,3 +86,17 @@ def clustered_layout(spark: SparkSession, root: str) -> DataFrame:
 CLUSTERED_LAYOUT_SQL = " UNION ALL ".join(
     f"SELECT '{label}' AS table_name, ({event_ts_sql()})::DATE AS event_date, count(*) AS rows "
     f"FROM {name} GROUP BY 2" for label, name in LAYOUT_NAMES)
+
+
+def shop_lookup_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shop table anew, laid out for lookups by user, event type, time and product, and read it back."""
+    apply_settings(spark)
+    shop, path = read_table(spark, root, "shop_events"), f"{run_folder(spark, 'shop_lookup_layout')}/shop_events"
+    tasks = max(1, math.ceil(size_of(spark, f"{root.rstrip('/')}/shop_events.parquet") / LAYOUT_BYTES_PER_PARTITION))
+    write_for_lookups(shop, path, {"user": F.col("user_id"), "type": F.col("event_type"),
+                                   "time": F.unix_micros(event_ts("timestamp")), "product": F.col("product_name")}, tasks)
+    return spark.read.schema(shop.schema).parquet(path).select(
+        "event_id", "user_id", "event_type", "timestamp", "product_name", "inserted_at")
+
+
+SHOP_LOOKUP_LAYOUT_SQL = 'SELECT event_id, user_id, event_type, "timestamp", product_name, inserted_at FROM shop_events'

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsebay.plans.common import (JSON_BODY_SQL, NUMBER_TYPES_SQL, is_string_sql, number_sql,
-                                   string_sql)
-from pulsebay.operators import feeds
+                                   event_ts_sql, string_sql)
+from pulsebay.operators import feeds, tables
 from pulsebay.operators import ingest as ops
 from pulsebay.operators.publish import publish_events
 from pulsebay.session import run_folder, apply_settings
@@ -338,3 +338,68 @@ SELECT mode_s, period, registration, registered_owner, valid_from,
        lead(valid_from) OVER (PARTITION BY mode_s ORDER BY period) AS valid_to, messages
 FROM g
 """
+
+
+def aircraft_lookup_answers(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root, [RAW_TOPIC])
+    return ops.answer_lookups(read_table(spark, root, "aircraft_responses"), feed)
+
+
+_AIRCRAFT = "response.aircraft"
+
+AIRCRAFT_LOOKUP_ANSWERS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", value
+           FROM feed_messages WHERE topic = 'events.raw'),
+j AS (SELECT *, {JSON_BODY_SQL} AS doc FROM m),
+o AS (SELECT "offset", "partition", {string_sql('doc', 'payload.mode_s')} AS mode_s, {number_sql('doc', 'timestamp', 'BIGINT')} AS sent,
+             {string_sql('doc', 'payload.registration')} AS registration,
+             {string_sql('doc', 'payload.registered_owner')} AS registered_owner
+      FROM j WHERE json_type(doc) = 'OBJECT' AND {string_sql('doc', 'source')} = 'adsbdb'
+        AND {number_sql('doc', 'timestamp')} = {number_sql('doc', 'timestamp', 'BIGINT')}),
+r AS (SELECT fetch_seq, query_code, epoch_us(fetched_at) // 1000 AS now, status_code, CASE WHEN json_valid(body) THEN body END AS doc
+      FROM aircraft_responses),
+a AS (SELECT *, coalesce(status_code = 200 AND json_type(doc, '$.{_AIRCRAFT}') = 'OBJECT', false) AS ok FROM r),
+k AS (SELECT fetch_seq, arg_max({{'r': registration, 'o': registered_owner, 't': sent}},
+                                {{'t': sent, 'o': "offset", 'p': "partition"}}) AS known
+      FROM a JOIN o ON NOT ok AND mode_s <> '' AND mode_s = query_code AND sent <= now GROUP BY 1)
+SELECT fetch_seq, query_code, CASE WHEN ok THEN 'lookup' WHEN known IS NOT NULL THEN 'topic' ELSE 'none' END AS origin,
+       CASE WHEN ok THEN {string_sql('doc', _AIRCRAFT + '.registration')} ELSE known.r END AS registration,
+       CASE WHEN ok THEN {string_sql('doc', _AIRCRAFT + '.registered_owner')} ELSE known.o END AS registered_owner,
+       CASE WHEN ok THEN now ELSE known.t END AS known_at
+FROM a LEFT JOIN k USING (fetch_seq)
+"""
+
+
+def event_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.event_lateness(_feed(spark, root))
+
+
+EVENT_LATENESS_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, value, msg_ts FROM feed_messages),
+j AS (SELECT *, {JSON_BODY_SQL} AS v FROM m),
+o AS (SELECT *, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS doc FROM j),
+d AS (SELECT topic, (epoch_us(msg_ts) - coalesce(epoch_us({event_ts_sql(string_sql('doc', 'timestamp'))}),
+                CASE WHEN topic = 'events.raw' AND {number_sql('doc', 'timestamp')} = {number_sql('doc', 'timestamp', 'BIGINT')}
+                     THEN 1000 * {number_sql('doc', 'timestamp', 'BIGINT')} END)) / 1e6 AS delay FROM o),
+c AS (SELECT topic, delay, cume_dist() OVER (PARTITION BY topic ORDER BY delay) AS share FROM d WHERE delay IS NOT NULL),
+q AS (SELECT topic, min(delay) FILTER (WHERE share >= 0.5) AS median_sec, min(delay) FILTER (WHERE share >= 0.99) AS p99_sec FROM c GROUP BY 1)
+SELECT topic, count(delay) AS messages, count(*) - count(delay) AS without_time, any_value(median_sec) AS median_sec,
+       any_value(p99_sec) AS p99_sec, max(delay) AS max_sec
+FROM d LEFT JOIN q USING (topic) GROUP BY topic
+"""
+
+
+def city_names(spark: SparkSession, root: str) -> DataFrame:
+    """One name for all spellings of each city in the stored event tables."""
+    apply_settings(spark)
+    cities = [read_table(spark, root, name).select(F.col(column).alias("city"))
+              for name, column in (("shop_events", "city"), ("sensor_readings", "city"), ("mobile_events", "location.city"))]
+    return tables.city_names(cities[0].unionByName(cities[1]).unionByName(cities[2]))
+
+
+CITY_NAMES_SQL = """
+WITH c AS (SELECT city FROM shop_events UNION ALL SELECT city FROM sensor_readings UNION ALL SELECT location.city FROM mobile_events),
+s AS (SELECT city, count(*) AS rows, lower(strip_accents(trim(city))) AS same FROM c WHERE city IS NOT NULL GROUP BY city),
+n AS (SELECT same, arg_min(trim(city), {'n': -rows, 'c': city}) AS standard_name FROM s GROUP BY 1)
+SELECT city, standard_name, rows FROM s JOIN n USING (same)
+"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsebay.operators import mobile as ops
+from pulsebay.operators import summaries
 from pulsebay.plans.common import event_ts_sql, pct_sql
-from pulsebay.session import apply_settings
+from pulsebay.session import apply_settings, run_folder
 from pulsebay.sources import read_table
+from pulsebay.sources.sinks import materialise
 
 
 def _mobile(spark: SparkSession, root: str) -> DataFrame:
@@ -160,3 +162,9 @@ SELECT any_value(c.event_id) AS event_id, any_value(c.user_id) AS user_id, any_v
 FROM c LEFT JOIN e AS p ON p.user_id = c.user_id AND p.session_id = c.session_id AND p.ts < c.ts
 GROUP BY c.n
 """
+
+
+def session_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and extreme session lengths per platform and day, from stored daily summaries."""
+    stored = materialise(summaries.length_summaries(_mobile(spark, root)), run_folder(spark, "length_summaries"))
+    return summaries.length_percentiles(stored)

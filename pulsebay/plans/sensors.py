@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsebay.operators import nearest
 from pulsebay.operators import sensors as ops
 from pulsebay.plans.common import event_ts_sql, pct_sql
-from pulsebay.session import apply_settings
+from pulsebay.session import apply_settings, run_folder
 from pulsebay.sources import read_table
+from pulsebay.sources.sinks import materialise
 
 TS = event_ts_sql()
 
@@ -176,3 +178,9 @@ s AS (SELECT sensor_id, sensor_type, avg(value) AS mean, stddev_pop(value) AS st
 SELECT sensor_id, "timestamp", sensor_type, city, value, mean, stddev, (value - mean) / stddev AS deviation
 FROM r JOIN s USING (sensor_id, sensor_type) WHERE abs(value - mean) > 3 * stddev
 """
+
+
+def sensor_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other sensors of every sensor."""
+    places = materialise(nearest.sensor_places(_sensors(spark, root)), run_folder(spark, "sensor_places"))
+    return nearest.nearest_sensors(places)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsebay.operators import relevance, summaries
 from pulsebay.operators import shop as ops
 from pulsebay.operators.tables import TABLE_NAMES, table_counts as _table_counts
 from pulsebay.plans.common import AMOUNT_SQL, event_ts_sql, pct_sql
-from pulsebay.session import apply_settings
+from pulsebay.session import apply_settings, run_folder
 from pulsebay.sources import read_table, scan_table
+from pulsebay.sources.sinks import materialise
 
 
 def _shop(spark: SparkSession, root: str) -> DataFrame:
@@ -250,3 +252,32 @@ SELECT 'sensors' AS table_name, count(*) AS documents FROM sensor_readings
 UNION ALL SELECT 'ecommerce', count(*) FROM shop_events
 UNION ALL SELECT 'mobile_events', count(*) FROM mobile_events
 """
+
+
+def search_results(spark: SparkSession, root: str) -> DataFrame:
+    return relevance.search_results(_shop(spark, root))
+
+
+_TOKENS = r"list_filter(regexp_split_to_array(lower({}), '[^\p{{L}}\p{{N}}]+'), lambda x: x <> '')"
+
+SEARCH_RESULTS_SQL = f"""
+WITH p AS (SELECT * FROM (SELECT DISTINCT product_name, {_TOKENS.format('product_name')} AS words FROM shop_events) WHERE len(words) > 0),
+w AS (SELECT product_name, len(words) AS l, unnest(words) AS token FROM p),
+t AS (SELECT product_name, l, token, count(*) AS f FROM w GROUP BY ALL),
+d AS (SELECT token, count(*) AS d FROM t GROUP BY 1),
+q AS (SELECT array_to_string(words, ' ') AS search, count(*) AS searches
+      FROM (SELECT {_TOKENS.format('search_query')} AS words FROM shop_events) WHERE len(words) > 0 GROUP BY 1),
+qt AS (SELECT DISTINCT search, unnest(string_split(search, ' ')) AS token FROM q),
+s AS (SELECT search, product_name,
+             sum(ln(1 + ((SELECT count(*) FROM p) - d + 0.5) / (d + 0.5)) * 2.2 * f
+                 / (f + 1.2 * (0.25 + 0.75 * l / (SELECT avg(len(words)) FROM p)))) AS score
+      FROM qt JOIN t USING (token) JOIN d USING (token) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY search ORDER BY round(score, 10) DESC, product_name) AS rank FROM s)
+SELECT search, rank, product_name, score, searches FROM q LEFT JOIN (FROM r WHERE rank <= 10) USING (search)
+"""
+
+
+def abandonment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Cart abandonment per date over the week that ends with it, from stored daily summaries."""
+    stored = materialise(summaries.cart_summaries(_shop(spark, root)), run_folder(spark, "cart_summaries"))
+    return summaries.abandonment_trend(stored)

@@ -73,20 +73,17 @@ def sensor_ingest(spark: SparkSession, root: str) -> DataFrame:
     query = jobs.start_sensor_ingest(stream_feed(spark, root, [ing.SENSOR_TOPIC]), folders,
                                      now=F.col("msg_ts"))
     _finish(query)
-    empty = ing.classify_sensors(_empty_feed(spark)).select(*jobs.SENSOR_KEYS, *ing.SENSOR_FIELDS)
-    return jobs.read_upserted(spark, folders, list(jobs.SENSOR_KEYS), ing.SENSOR_FIELDS,
-                              empty).select(*SENSOR_COLUMNS)
+    return jobs.read_upserted(folders, jobs.SENSOR_KEYS, ing.SENSOR_FIELDS,
+                              ing.classify_sensors(_empty_feed(spark))).select(*SENSOR_COLUMNS)
 
 
 def aircraft_upsert(spark: SparkSession, root: str) -> DataFrame:
     folders = _folders(spark, "aircraft_upsert")
     query = jobs.start_aircraft_upsert(stream_feed(spark, root, [ing.RAW_TOPIC]), folders)
     _finish(query)
-    empty = (ing.classify_envelopes(_empty_feed(spark))
-             .withColumn(jobs.AIRCRAFT_KEY, jobs.aircraft_key())
-             .select(jobs.AIRCRAFT_KEY, *jobs.AIRCRAFT_DOC_FIELDS))
-    return jobs.read_upserted(spark, folders, [jobs.AIRCRAFT_KEY], jobs.AIRCRAFT_DOC_FIELDS,
-                              empty).select(*AIRCRAFT_COLUMNS)
+    no_rows = ing.classify_envelopes(_empty_feed(spark)).withColumn(jobs.AIRCRAFT_KEY, jobs.aircraft_key())
+    return jobs.read_upserted(folders, [jobs.AIRCRAFT_KEY], jobs.AIRCRAFT_DOC_FIELDS,
+                              no_rows).select(*AIRCRAFT_COLUMNS)
 
 
 def _run_counter(spark: SparkSession, root: str, counter: counters.Counter, job: str,

@@ -53,16 +53,22 @@ class FoldedLog:
     def read(self, empty: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``; ``empty`` has their columns."""
         spark = empty.sparkSession
-        units = self.units(self.count(spark) if before is None else before)
+        units = self._complete(spark)[0] if before is None else self.units(before)
         return spark.read.schema(empty.schema).parquet(*units) if units else empty
 
     def count(self, spark: SparkSession) -> int:
         """How many batches are stored."""
-        size, start = 1, 0
+        return self._complete(spark)[1]
+
+    def _complete(self, spark: SparkSession) -> tuple[list[str], int]:
+        """Folders that hold all batches stored so far, and their number. Where folding was cut off,
+        they are the ones that it read."""
+        size, found, start = 1, [], 0
         while exists(spark, f"{self._unit(size * FOLD, 0)}/_SUCCESS"):
             size *= FOLD
         while size:
-            while exists(spark, f"{self._unit(size, start // size)}/_SUCCESS"):
+            while exists(spark, f"{(unit := self._unit(size, start // size))}/_SUCCESS"):
+                found.append(unit)
                 start += size
             size //= FOLD
-        return start
+        return found, start

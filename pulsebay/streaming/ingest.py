@@ -4,11 +4,9 @@ Every job reads a topic stream, drops repeated captures of one message, classifi
 each message once, and in ``foreachBatch`` writes accepted rows to the table and
 rejected ones, with their reason, to a quarantine. Shop and mobile events are
 appended without deduplication by event id. Sensor readings and aircraft records
-are upserted field by field (``operators.upsert``): their accepted changes are appended
-to a change log, and every so many batches the last merged version and the changes since
-become a new version of the table. Readers merge the newest complete version with the
-changes after it, so late or replayed messages apply in arrival order whatever batch they
-come in, and a merge that is cut off loses nothing.
+are upserted field by field (``operators.upsert``): their accepted changes go to a log whose older
+batches are merged (``folded``), and readers merge what it holds, so late or replayed messages
+apply in arrival order whatever batch they come in, and a merge that is cut off loses nothing.
 """
 
 from __future__ import annotations
@@ -142,61 +140,31 @@ def start_mobile_ingest(stream: DataFrame, folders: JobFolders, **kw) -> Streami
 
 SENSOR_KEYS = ("sensor_id", "timestamp")
 
-# Micro-batches between two merges of an upserted table.
-MERGE_EVERY = 100
+
+def changes_log(folders: JobFolders, keys: Sequence[str], fields: Sequence[str]) -> FoldedLog:
+    """Changes of an upserted table. Folding merges them field by field, so the oldest, largest
+    folder holds the table as of an earlier batch."""
+    return FoldedLog(folders.changes, lambda changes: merge_changes(changes, keys, fields))
 
 
 def start_sensor_ingest(stream: DataFrame, folders: JobFolders, now: Column | None = None,
-                        available_now: bool = True, processing_time: str | None = None,
-                        merge_every: int = MERGE_EVERY) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Sensor topic upserted field by field into the reading table keyed by
     (sensor id, timestamp text). A message applied twice changes nothing, so repeats
     are only dropped within each batch, map-side."""
+    changes = changes_log(folders, SENSOR_KEYS, ing.SENSOR_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = ing.classify_sensors(batch.dropDuplicates(MESSAGE_ID), now).persist()
         accepted = rows.where(F.col("reject_reason").isNull())
-        store.write_batch(to_changes(accepted, SENSOR_KEYS, ing.SENSOR_FIELDS),
-                          folders.changes, batch_id)
         store.write_batch(rows.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                           folders.quarantine, batch_id)
+        changes.append(to_changes(accepted, SENSOR_KEYS, ing.SENSOR_FIELDS), batch_id)
         rows.unpersist()
-        if (batch_id + 1) % merge_every == 0:
-            merge_upserted(spark, folders, SENSOR_KEYS, ing.SENSOR_FIELDS, batch_id)
 
     return start_batches(stream, folders, handle, available_now, processing_time)
 
 
-def _merged(spark: SparkSession, folders: JobFolders, keys: Sequence[str], fields: Sequence[str],
-            upto: int | None = None) -> DataFrame | None:
-    """The newest version (below ``upto``) merged with the changes of later batches (up to
-    ``upto``), in change form; None before the first batch of changes."""
-    if not store.has_batches(spark, folders.changes):
-        return None
-    version = store.latest_version(spark, folders.table, below=upto)
-    changes = spark.read.parquet(folders.changes)
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= F.lit(upto))
-    if version is None:
-        return merge_changes(changes.drop("batch_id"), keys, fields)
-    later = changes.where(F.col("batch_id") > F.lit(version)).drop("batch_id")
-    stored = spark.read.schema(later.schema).parquet(f"{folders.table}/version={version}")
-    return merge_changes(stored.unionByName(later), keys, fields)
-
-
-def merge_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
-                   fields: Sequence[str], upto: int) -> None:
-    """Write the table as of batch ``upto`` as a new version.
-
-    Nothing that a reader or a later merge needs is overwritten: a version counts once it is
-    complete, and merging again after a failure gives the same version. Older versions stay
-    until whoever runs the job removes them."""
-    merged = _merged(spark, folders, keys, fields, upto)
-    if merged is not None:
-        store.write_version(merged, folders.table, upto)
-
-
 def outcome_counts(spark: SparkSession, folders: JobFolders) -> DataFrame:
     """Messages per outcome over all batches of a job that logs outcomes."""
     if not store.has_batches(spark, folders.outcomes):
@@ -204,11 +172,11 @@ def outcome_counts(spark: SparkSession, folders: JobFolders) -> DataFrame:
     return spark.read.parquet(folders.outcomes).groupBy("outcome").count()
 
 
-def read_upserted(spark: SparkSession, folders: JobFolders, keys: Sequence[str],
-                  fields: Sequence[str], empty: DataFrame) -> DataFrame:
-    """The table as of the last batch, without arrival orders; ``empty`` before any batch."""
-    merged = _merged(spark, folders, keys, fields)
-    return empty if merged is None else finish(merged, keys, fields)
+def read_upserted(folders: JobFolders, keys: Sequence[str], fields: Sequence[str],
+                  no_rows: DataFrame) -> DataFrame:
+    """The table as of the last batch. ``no_rows`` is an empty frame of classified messages."""
+    changes = changes_log(folders, keys, fields).read(to_changes(no_rows, keys, fields))
+    return finish(merge_changes(changes, keys, fields), keys, fields)
 
 
 AIRCRAFT_KEY = "doc_key"
@@ -229,24 +197,19 @@ def aircraft_key() -> Column:
 
 
 def start_aircraft_upsert(stream: DataFrame, folders: JobFolders, source: str = ing.AIRCRAFT_SOURCE,
-                          available_now: bool = True, processing_time: str | None = None,
-                          merge_every: int = MERGE_EVERY) -> StreamingQuery:
+                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Raw-topic envelopes of one source, flattened and upserted field by field into
     the aircraft table; every message's outcome (processed, skipped or error) goes
     to ``folders.outcomes``, once per message (``outcome_counts`` sums them)."""
 
-    seen = seen_log(folders.seen)
+    seen, changes = seen_log(folders.seen), changes_log(folders, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         docs = ing.classify_envelopes(unseen_messages(batch, seen, batch_id), source).persist()
         store.write_batch(docs.select(*MESSAGE_ID, "outcome"), folders.outcomes, batch_id)
         seen.append(docs.select(*MESSAGE_ID), batch_id)
         processed = docs.where(F.col("outcome") == F.lit("processed")).withColumn(AIRCRAFT_KEY, aircraft_key())
-        store.write_batch(to_changes(processed, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS),
-                          folders.changes, batch_id)
+        changes.append(to_changes(processed, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS), batch_id)
         docs.unpersist()
-        if (batch_id + 1) % merge_every == 0:
-            merge_upserted(spark, folders, [AIRCRAFT_KEY], AIRCRAFT_DOC_FIELDS, batch_id)
 
     return start_batches(stream, folders, handle, available_now, processing_time)

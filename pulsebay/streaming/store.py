@@ -1,4 +1,4 @@
-"""Folders that streaming jobs write: one sub-folder per micro-batch or per version.
+"""Folders that streaming jobs write: one sub-folder per micro-batch.
 
 A micro-batch writes to a folder named by its batch id with overwrite, so a batch
 re-run after a failure replaces its own output instead of adding to it; together
@@ -53,13 +53,3 @@ def read_batches(spark: SparkSession, base: str, empty: DataFrame) -> DataFrame:
     if not has_batches(spark, base):
         return empty
     return spark.read.parquet(base).drop("batch_id").select(*empty.columns)
-
-
-def write_version(df: DataFrame, base: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{base}/version={version}")
-
-
-def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
-    """The newest complete version, numbered under ``below`` if given."""
-    return next((n for n in reversed(_numbers(spark, base, "version"))
-                 if (below is None or n < below) and _complete(spark, f"{base}/version={n}")), None)

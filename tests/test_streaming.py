@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulsebay.sources import stream_feed
 from pulsebay.sources.schemas import FEED_MESSAGES
 from pulsebay.streaming import counters, folded, store
-from pulsebay.streaming.ingest import (SENSOR_KEYS, JobFolders, merge_upserted, read_upserted,
+from pulsebay.streaming.ingest import (SENSOR_KEYS, JobFolders, read_upserted,
                                        seen_log, start_sensor_ingest, start_shop_ingest, unseen_messages)
 from pulsebay.operators import ingest as ing
 
@@ -92,7 +92,8 @@ def test_running_totals_survive_restart(spark, tmp_path):
     assert not list((tmp_path / "counter" / "checkpoint").glob("state/*"))
 
 
-def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
+def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folded, "FOLD", 2)  # so that batches are merged after every second one
     src = tmp_path / "in"
     src.mkdir()
     folders = JobFolders(str(tmp_path / "job"))
@@ -107,22 +108,26 @@ def test_sensor_upsert_follows_arrival_order_across_batches(spark, tmp_path):
     q = start_sensor_ingest(stream_feed(spark, str(src), name="feed_*", max_files_per_trigger=1),
                             folders, now=F.col("msg_ts"))
     q.awaitTermination()
-    fields = ing.SENSOR_FIELDS
-    got = read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect()
+
+    def table():
+        nothing = ing.classify_sensors(spark.createDataFrame([], FEED_MESSAGES))
+        return read_upserted(folders, SENSOR_KEYS, ing.SENSOR_FIELDS, nothing).collect()
+
+    got = table()
     assert len(got) == 1
     assert (got[0].value, got[0].unit, got[0].status) == (2.0, "%", None)
-    # A merge that was cut off leaves a version without its success mark, which no one reads.
-    (tmp_path / "job" / "table" / "version=2").mkdir(parents=True)
-    assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
-    for upto in (0, 2):  # merging in steps, and again over the cut-off version, gives the same table
-        merge_upserted(spark, folders, SENSOR_KEYS, fields, upto)
-        assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
-    assert store.latest_version(spark, folders.table) == 2
+    # A merge that was cut off leaves a folder without its success mark, which no one reads.
+    merged = tmp_path / "job" / "changes" / "batches=2" / "number=0"
+    merged.rename(tmp_path / "whole")
+    merged.mkdir()
+    assert table() == got
+    merged.rename(tmp_path / "cut-off")
+    (tmp_path / "whole").rename(merged)
     # Replaying every message again leaves the table as it was.
     _write(src, "feed_4", [_msg(t, 0, 10, {**key, "value": 1, "unit": "dB", "status": "active"})])
     q = start_sensor_ingest(stream_feed(spark, str(src), name="feed_*"), folders, now=F.col("msg_ts"))
     q.awaitTermination()
-    assert read_upserted(spark, folders, list(SENSOR_KEYS), fields, None).collect() == got
+    assert table() == got
 
 
 def test_unseen_messages_ignores_own_batch_on_rerun(spark, tmp_path):
