@@ -24,8 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the byte-level vocabulary's texts are split before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the byte-level vocabulary's texts are split before merging. The last character of white
+#: space goes with what follows; texts are cut before it where white space is longer (``_LAST_SPACE``),
+#: which is much faster than looking ahead in this pattern.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LAST_SPACE = re.compile(f"(?<=[{_SPACE}])(?=[{_SPACE}][^{_SPACE}])")
 #: Token that ends every example.
 END = 0
 #: Segments that wait in a task before sequences are filled, and rows handed on at once.
@@ -227,7 +231,8 @@ def pack(examples: DataFrame, vocabulary: str, limits: Limits = Limits(), key: s
         known = examples.sparkSession.sparkContext.broadcast(file.read())
 
     def tokens(encoding: tiktoken.Encoding, value: str | None) -> bytes:
-        return b"".join(_little_endian(encoding.encode_ordinary(part)) for part in _parts(value or ""))
+        return b"".join(_little_endian(encoding.encode_ordinary(piece))
+                        for part in _parts(value or "") for piece in _LAST_SPACE.split(part))
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[Segment]:
         encoding = _encoding(known.value)
