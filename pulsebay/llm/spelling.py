@@ -24,17 +24,34 @@ WORD = "[A-Za-zÀ-ÿ]+"
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 #: Letters with a level of their own, frequent ones first; the others share ``SHARED`` levels.
 OWN_LEVEL, SHARED = "enaoitrhslduc", 4
-#: Distinct words that a task counts before it hands them on.
-COUNTED = 200_000
+#: Distinct words that a task counts before it hands them on, and characters that it splits at once.
+COUNTED, STRETCH = 200_000, 1 << 20
 #: Words in one part of the trie, roughly; sets how many levels choose the part. Length alone makes
 #: about eight parts, and each level three of one.
-PART_WORDS = 10_000
+PART_WORDS = 2_000
 #: Pairs of a word and a trie node that are followed, and letters compared, at once.
 PAIRS, LETTERS = 200_000, 4_000_000
 
 
+def _words(text: str, pattern: re.Pattern[str]) -> Iterator[list[str]]:
+    """The runs that ``pattern`` matches, from a bounded stretch of the text at a time."""
+    start, width = 0, STRETCH
+    while start < len(text):
+        end = min(start + width, len(text))
+        found = pattern.findall(text, start, end)
+        if end < len(text) and found and text.endswith(found[-1], start, end):
+            end -= len(found.pop())  # it may go on behind the stretch
+            if end == start:
+                width *= 2
+                continue
+        yield found
+        start, width = end, STRETCH
+
+
 def count_words(documents: DataFrame, text: str = "text", word: str = WORD) -> DataFrame:
-    """How often each word occurs in all texts: ``word``, with A-Z in lower case, and ``n``."""
+    """How often each word occurs in all texts: ``word``, with A-Z in lower case, and ``n``.
+
+    The pattern ``word`` stands for a run of characters of one kind."""
     pattern = re.compile(word)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +62,8 @@ def count_words(documents: DataFrame, text: str = "text", word: str = WORD) -> D
                                     pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
         for batch in batches:
-            for value in batch.column(0):
-                counts.update(map(re.Match.group, pattern.finditer(value.as_py() or "")))
+            for words in (part for value in batch.column(0) for part in _words(value.as_py() or "", pattern)):
+                counts.update(words)
                 if len(counts) > COUNTED:
                     yield rows()
                     counts.clear()

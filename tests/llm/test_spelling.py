@@ -63,7 +63,7 @@ def test_against_every_pair(spark, monkeypatch):
     assert wanted["chained"][4] == "xchainedsxy" and wanted["letter"][2] == "lettera" and len(wanted) > 200
     assert found(frame) == wanted
     # A trie in many parts, and small steps within each.
-    for name, value in (("PART_WORDS", 2), ("PAIRS", 50), ("LETTERS", 20_000), ("COUNTED", 40)):
+    for name, value in (("PART_WORDS", 2), ("PAIRS", 50), ("LETTERS", 20_000), ("COUNTED", 40), ("STRETCH", 7)):
         monkeypatch.setattr(spelling, name, value)
     assert found(frame) == wanted
     assert found(frame.limit(0)) == {}
