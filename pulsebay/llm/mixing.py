@@ -93,7 +93,8 @@ def _draws(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
             .select("number", size, target.alias("wanted"), full.alias("full"), each.alias("each"), count.alias("count")))
     shards = plan.agg(F.greatest(F.lit(1), F.ceil(F.sum("count") / shard_blocks))).scalar()
     runs = (plan.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("count") - 1) / RUN_ROWS))).alias("run"))
-            .repartition("number", "run"))
+            # A fixed number of tasks: Spark would join these few rows into one task, before each makes its draws.
+            .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "run"))
     first = F.col("run") * RUN_ROWS
     last = F.least(F.col("count"), first + RUN_ROWS) - 1
     draws = runs.select("*", F.explode(F.sequence(first, last)).alias("draw"))
@@ -132,7 +133,8 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
         F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))).alias("block"))
     start = F.greatest("begin", F.col("block") * block_words)
     stop = F.least("end", F.col("block") * block_words + F.col("used"))
-    drawn = (lying.join(_draws(sources, block_words, shard_blocks, seed), ["number", "block"])
+    # The draws grow with the corpus, so they are merged by block and never broadcast.
+    drawn = (lying.join(_draws(sources, block_words, shard_blocks, seed).hint("merge"), ["number", "block"])
              .where(stop > start)
              .select("shard", "number", "draw", "row", "id", (start - F.col("begin")).alias("first"),
                      (stop - start).alias("words")))

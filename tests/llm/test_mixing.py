@@ -79,3 +79,13 @@ def test_permutation_is_one_to_one(spark):
         got = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(3)).alias("at")).collect()
         assert sorted(r["at"] for r in got) == list(range(size))
         assert size < 1000 or [r["at"] for r in got] != list(range(size))
+
+
+def test_draws_are_not_broadcast(spark):
+    """The draws come from few rows, but grow with the corpus."""
+    mixed, _ = mixing.mix(documents(spark, [prose(i, 300) for i in range(20)]))
+    mixed.collect()
+    plan = mixed._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")).split("== Initial Plan ==")[0]
+    joins = [line for line in plan.splitlines() if "Join [" in line and "block" in line.split("Inner")[0]]
+    assert joins and all("SortMergeJoin" in line for line in joins)
