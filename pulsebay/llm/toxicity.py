@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsebay.llm.arrays import Texts, pieces, texts
+from pulsebay.llm.tables import written
 
 #: N-gram lengths in bytes (8 at most), and the bits of their hash.
 LENGTHS = (5, 7)
@@ -64,12 +65,12 @@ def present(source: Texts, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """At most ``rows`` rows, chosen by a hash of the id, so the same ones each time."""
-    total = labelled.count()
+    """At most ``rows`` rows, those whose ids have the smallest hashes, so the same ones each time."""
+    total, order = labelled.count(), F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 20))
     if total > rows:
-        share = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 20)) < int((1 << 20) * rows / total)
-        labelled = labelled.where(share)
-    return labelled.limit(rows)
+        # A little more than needed, so that only few rows are sorted and the rest passes by.
+        labelled = labelled.where(order < int((1 << 20) * 1.1 * rows / total) + 1)
+    return labelled.orderBy(order, "id").limit(rows)
 
 
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -81,8 +82,9 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     known = (labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
              .where("id is not null and label in (0, 1)").dropDuplicates(["id"]))
     chosen = _sample(known, sample_rows)
-    rows = (documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-            .join(F.broadcast(chosen), "id").select("label", "text"))
+    # Written once: every task reads the documents for it, and the few that learn read only the sample.
+    rows = written(documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+                   .join(F.broadcast(chosen), "id").select("label", "text"), "labelled-sample")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << HASH_BITS), np.int64)
@@ -96,7 +98,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *counts[:, seen])], ["gram", "clean", "toxic"])
 
     sizes = np.zeros(2)
-    for row in chosen.groupBy("label").count().collect():
+    for row in rows.groupBy("label").count().collect():
         sizes[row.label] = row["count"]
     prior = float(np.log((sizes[1] + 1) / (sizes[0] + 1)))
     # Log-count ratio, and how far it is from what chance would give, in standard errors.
