@@ -30,9 +30,17 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-#: The shortest secret takes 19 characters in base64 before the padding. Compressed, a secret
-#: that repeats one character takes 15, the first two of which tell zlib data.
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{19,}={0,2}|(?<![A-Za-z0-9+/_-])e[A-P][A-Za-z0-9+/_-]{13,}={0,2}")
+_CODE = "[A-Za-z0-9+/_-]"
+#: The shortest secret takes 19 characters in base64 before the padding; lines that follow belong
+#: to it. Compressed, a secret that repeats one character takes 15, the first two of which tell zlib data.
+_BASE64 = re.compile(rf"{_CODE}{{19,}}(?:\r?\n[\x20\t]*{_CODE}+)*={{0,2}}|(?<!{_CODE})e[A-P]{_CODE}{{13,}}={{0,2}}")
+_BREAK = re.compile(r"\r?\n[\x20\t]*")
+_STANDARD = str.maketrans("-_", "+/")
+#: Decoded bytes that can hold a secret: 14 plain characters, also as UTF-16, or compressed data.
+_WIDE = re.compile(rb"(?:[\x20-\x7E]\x00){13}")
+_NARROW = re.compile(rb"[\x20-\x7E]{14}")
+_PACKED = re.compile(rb"\x1F\x8B\x08|\x78[\x01\x5E\x9C\xDA]")
+_TEXT = re.compile(rb"[\t\n\r\x20-\x7E]+")
 #: Unpacked bytes that are scanned at once, and how far two such parts overlap.
 PART_BYTES, OVERLAP = 4 << 20, 4096
 
@@ -80,7 +88,7 @@ def _unescaped(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
     yield "".join(out), back
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
+def _unpacked(data: bytes | memoryview) -> Iterator[bytes]:
     """The content of gzip or zlib data in overlapping parts; nothing if it isn't such data."""
     stream, tail, rest = zlib.decompressobj(47), b"", data
     try:
@@ -94,28 +102,57 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
         return
 
 
-def _decoded(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
-    """The content of each base64 run that holds text, or compressed text."""
-    for match in _BASE64.finditer(text):
-        body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        begin = match.start()
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            whole = locate(*match.span())
-            for part in _unpacked(data):
-                yield part.decode("utf-8", "replace"), lambda start, end, whole=whole: whole
-        try:
-            made = data.decode()
-        except UnicodeDecodeError:
-            continue
+def _stretches(match: re.Match[str]) -> Iterator[tuple[str, Callable[[int], int]]]:
+    """A base64 run without its line breaks, and where each of its characters stood.
+
+    Encoders wrap at multiples of four characters; other lines may also be runs of their own."""
+    lines, starts, at = [], [], match.start()
+    for gap in _BREAK.finditer(match.string, *match.span()):
+        lines.append(match.string[at:gap.start()])
+        starts.append(at)
+        at = gap.end()
+    lines.append(match.string[at:match.end()])
+    starts.append(at)
+    joined = [0, *accumulate(map(len, lines))]
 
-        def back(start: int, end: int, made: str = made, begin: int = begin) -> tuple[int, int]:
-            low, high = len(made[:start].encode()), len(made[:end].encode())
-            return locate(begin + low * 4 // 3, begin - (-high * 4 // 3))
+    def place(i: int) -> int:
+        line = min(bisect_right(joined, i), len(lines)) - 1
+        return starts[line] + i - joined[line]
 
-        yield made, back
+    yield "".join(lines), place
+    if any(len(line) % 4 for line in lines[:-1]):
+        yield from ((line, start.__add__) for line, start in zip(lines, starts))
+
+
+def _decoded(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
+    """The content of each base64 run that holds text, or compressed text.
+
+    A run may follow other characters of its alphabet, as in a path, so it is decoded from each
+    of its first four characters. Bytes become characters one by one: secrets are plain ASCII,
+    whatever encoding surrounds them."""
+    for match in _BASE64.finditer(text):
+        for code, place in _stretches(match):
+            code = code.rstrip("=").translate(_STANDARD)
+            for skip in range(4):
+                body = code[skip:len(code) - ((len(code) - skip) % 4 == 1)]
+                data = base64.b64decode(body + "=" * (-len(body) % 4))
+
+                def back(start: int, end: int, skip: int = skip, size: int = len(code),
+                         place: Callable[[int], int] = place) -> tuple[int, int]:
+                    return locate(place(skip + start * 4 // 3), place(min(skip - (-end * 4 // 3), size) - 1) + 1)
+
+                for head in _PACKED.finditer(data):
+                    whole = locate(place(skip + head.start() * 4 // 3), match.end())
+                    for part in _unpacked(memoryview(data)[head.start():]):
+                        yield part.decode("latin-1"), lambda start, end, whole=whole: whole
+                if _WIDE.search(data):
+                    for odd in range(2):
+                        yield (data[odd::2].decode("latin-1"),
+                               lambda start, end, odd=odd, back=back: back(2 * start + odd, 2 * end + odd - 1))
+                if _NARROW.search(data):
+                    yield data.decode("latin-1"), back
+                if _TEXT.fullmatch(data):
+                    break
 
 
 def scan(text: str) -> list[tuple[int, int, int, bool]]:

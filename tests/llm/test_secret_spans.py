@@ -80,6 +80,56 @@ def test_the_shortest_compressed_secret_is_decoded():
     assert secret_spans.redacted(f"see {base64.b64encode(zlib.compress(b'f' * 32)).decode()} too", "#") == "see # too"
 
 
+def encoded(data):
+    return base64.b64encode(data).decode()
+
+
+def wrapped(code, width=76, end="\n"):
+    return end.join(code[i:i + width] for i in range(0, len(code), width))
+
+
+@pytest.mark.parametrize("before", ["/", "-", "id-", "see/x/"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+def test_layers_behind_characters_of_their_alphabet_are_decoded(before, pack):
+    inner = encoded(pack(SECRET.encode())).rstrip("=")
+    text = f"a {before}{inner} z"
+    at = text.index(inner)
+    assert any(at - 1 <= start < end <= at + len(inner) for _, start, end, _ in secret_spans.scan(text))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    "])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_wrapped_layers_are_joined(end, pack):
+    # Bytes that hardly compress, so that the packed form takes several lines too.
+    noise = "".join(f"{i * i * 7919 % 99991:x} " for i in range(60))
+    inner = wrapped(encoded(pack(f"{noise}{SECRET} {noise}".encode())), end=end)
+    text = f"été:\n\n{inner}\n\nthen words"
+    at = text.index(inner)
+    spans = secret_spans.scan(text)
+    assert spans and all(at <= start < stop <= at + len(inner) for _, start, stop, _ in spans)
+    assert secret_spans.redacted(text, "#").endswith("\n\nthen words")
+
+
+def test_a_secret_across_a_line_break_is_mapped_to_both_lines():
+    inner = wrapped(encoded(b"x" * 50 + b" " + SECRET.encode() + b" " + b"y" * 50))
+    (_, start, end, _), = secret_spans.scan(inner)
+    assert start < 76 < end and end - start <= len(SECRET) * 4 // 3 + 3
+
+
+def test_lines_with_a_code_each_are_decoded_alone():
+    codes = [encoded(f"token=abcdefg{i}".encode()).rstrip("=") for i in range(4)]
+    text = "\n".join(codes)
+    found = {(start, end) for _, start, end, _ in secret_spans.scan(text)}
+    assert {(m.start(), m.end()) for code in codes for m in re.finditer(re.escape(code), text)} <= found
+
+
+@pytest.mark.parametrize("data", [f"caf\u00e9 {SECRET}".encode("latin-1"), SECRET.encode("utf-16"), SECRET.encode("utf-16-be"),
+                                  SECRET.encode("utf-16-le"), b"\xff\xfe\x00" + SECRET.encode() + b"\x80"])
+def test_other_encodings_are_read(data):
+    for text in (encoded(data), f"id-{encoded(data)}"):
+        assert [kind for kind, *_ in secret_spans.scan(text)] == [0]
+
+
 def test_part_of_a_base64_run_is_mapped_to_its_characters():
     text = base64.b64encode(b"nothing here, then " + SECRET.encode() + b" and more plain text").decode()
     (_, start, end, _), = secret_spans.scan(text)
