@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsebay.functions import amount, event_ts, money_sum
+from pulsebay.operators.components import connected_components
 from pulsebay.operators.redelivery import each_once
 
 #: Steps of the purchase funnel, furthest first.
@@ -88,3 +89,16 @@ def product_recommendations(shop: DataFrame, n: int = 5) -> DataFrame:
             .where(F.col("rank") <= n).join(buyers, "product_id")
             .select("product_id", "rank", "recommended_id", "common_buyers",
                     (F.col("common_buyers") / F.col("buyers")).alias("share")))
+
+
+def linked_accounts(shop: DataFrame) -> DataFrame:
+    """Users that share IP addresses, directly or through others: ``group_id`` (its first user) and ``members``.
+
+    Every address links its users to the first of them, so one with very many users makes no pairs.
+    Users without a link are left out; null and empty addresses link nobody."""
+    used = shop.where((F.col("ip_address") != "") & F.col("user_id").isNotNull()).select("ip_address", "user_id").distinct()
+    first = (used.groupBy("ip_address").agg(F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user"))
+             .where("first_user <> last_user"))
+    groups = connected_components(used.join(first, "ip_address"), "user_id", "first_user")
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    return groups.join(sizes, "root").select(F.col("node").alias("user_id"), F.col("root").alias("group_id"), "members")

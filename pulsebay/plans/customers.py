@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsebay.operators import customers as ops
+from pulsebay.operators import propensity
 from pulsebay.operators.redelivery import clean_table
 from pulsebay.plans.common import AMOUNT_SQL, event_ts_sql
 from pulsebay.session import run_folder, apply_settings
@@ -13,6 +16,9 @@ from pulsebay.sources.sinks import materialise
 
 TS = event_ts_sql()
 
+#: Start of the week that purchases are forecast for.
+FORECAST_FROM = dt.datetime(2025, 11, 23)
+
 # Reference-SQL shop events, each once whenever it was stored, with a readable time.
 _EVENTS = f"""(SELECT *, {TS} AS ts FROM (SELECT DISTINCT * EXCLUDE (inserted_at) FROM shop_events)
   WHERE {TS} IS NOT NULL)"""
@@ -96,3 +102,15 @@ SELECT event_id, user_id, event_type, "timestamp", inserted_at, copies,
        count(*) OVER (PARTITION BY event_id) > 1 AS conflicting
 FROM e
 """
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return ops.linked_accounts(_shop(spark, root))
+
+
+def purchase_propensity(spark: SparkSession, root: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+    return propensity.purchase_propensity(_shop(spark, root), cutoff)
+
+
+def propensity_backtest(spark: SparkSession, root: str, cutoff: dt.datetime = FORECAST_FROM) -> DataFrame:
+    return propensity.propensity_backtest(_shop(spark, root), cutoff)
