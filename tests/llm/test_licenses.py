@@ -66,3 +66,21 @@ def test_headers_and_full_texts_name_their_own_license(spark):
     frame = documents(spark, [f"{prose(i, 9)} {text} {prose(i + 1, 9)}" for i, (_, text) in enumerate(wanted)])
     rows = licenses.find_licenses(frame, licenses.notices(spark)).collect()
     assert {(r.doc_id, r.license) for r in rows} == {(i, name) for i, (name, _) in enumerate(wanted)}
+
+
+def test_bands_agree_as_often_as_windows_and_passages_share_shingles(spark, monkeypatch):
+    """One band retrieves a passage about as often as shingles are shared, so twenty miss next to none."""
+    size = 300
+    names = [" ".join(f"w{i}x{k}" for k in range(20)) for i in range(size)]
+    templates = spark.createDataFrame([(f"t{i}", n) for i, n in enumerate(names)], "license string, text string")
+
+    def found(kept):
+        texts = [" ".join(n.split()[:kept + 4] + [f"v{i}x{k}" for k in range(30)]) for i, n in enumerate(names)]
+        frame = documents(spark, texts).selectExpr("doc_id id", "text")
+        passages = licenses._passages(templates)
+        return licenses.retrieve(frame, passages, licenses._signatures(passages)).select("id", "license").distinct().count()
+
+    assert (found(16), found(13)) == (size, size)
+    monkeypatch.setattr(licenses, "BANDS", 1)
+    assert found(16) == size
+    assert found(8) / size == pytest.approx(8 / 16, abs=0.1)  # no shingle before the text's start is lower
