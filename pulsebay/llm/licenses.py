@@ -13,6 +13,7 @@ one that explains most of them counts. Everything is DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,9 @@ BANDS = 20
 #: Most shingles in a passage of a template.
 PASSAGE = 32
 #: Shingles of a text handled at once.
-PIECE = 512
+PIECE = 128
+#: Passages' signature shingles that every task holds.
+HELD = 500_000
 
 #: Common notices by SPDX identifier, as they stand at the head of works and files.
 NOTICES = [
@@ -131,11 +134,13 @@ def retrieve(documents: DataFrame, passages: DataFrame, signatures: DataFrame) -
     """Text windows that agree with a passage in a band, with the shingles ``held`` there and their places.
 
     A window agrees if its lowest shingle is the passage's, so the signatures' few shingles are looked up
-    first, and only the windows around them are compared."""
+    first, and only the windows around them are compared. Tasks hold ``HELD`` signatures at a time; more take
+    further passes over the texts."""
     near = F.slice("piece", F.col("step") + PASSAGE + 2 - F.col("span"), 2 * F.col("span") - 1)
-    hits = (_pieces(documents)
-            .select("*", F.posexplode(F.slice("piece", PASSAGE + 1, PIECE)).alias("step", "hash"))
-            .join(signatures, "hash")
+    shingles = _pieces(documents).select("*", F.posexplode(F.slice("piece", PASSAGE + 1, PIECE)).alias("step", "hash"))
+    passes = max(1, -(-signatures.count() // HELD))
+    shares = [signatures.where(F.pmod("hash", F.lit(passes)) == share) for share in range(passes)]
+    hits = (reduce(DataFrame.unionByName, [shingles.join(F.broadcast(share), "hash") for share in shares])
             .select("id", "body", "template", "passage", "hash", "span", "bands", near.alias("near"),
                     (F.col("number") * PIECE + F.col("step")).alias("at"))
             .where(F.exists("bands", lambda band: _lowest_in_a_window(F.col("near"), F.col("hash"), F.col("span"), band))))
