@@ -227,6 +227,14 @@ def count_words(training: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def _sorted_columns(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Both columns of a small table, in the order of the first."""
+    table = frame.toArrow()
+    first, second = (table.column(i).to_numpy() for i in range(2))
+    order = np.argsort(first)
+    return first[order], second[order]
+
+
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each value in the sorted table, and whether it is there."""
     place = np.searchsorted(table, values)
@@ -250,14 +258,13 @@ def score_texts(documents: DataFrame, training: DataFrame, key: str = "doc_id",
     divisor = total + 0.1 * (distinct + 1)
     level = F.floor(F.log2("n") * 4)
     least = _most_frequent(vocabulary, FREQUENT_WORDS)
-    frequent = vocabulary.where(level >= least).toPandas().sort_values("word")
+    known, n = _sorted_columns(vocabulary.where(level >= least))
     counts = written(count_contexts(training, text), "context-counts")
     shallow = weigh_shallow(counts)
-    common = (written(context_scores(counts, shallow), "context-scores")
-              .where(level >= _most_frequent(counts, FREQUENT_CONTEXTS)).select("key", "log").toPandas().sort_values("key"))
+    near, logs = _sorted_columns(context_scores(counts, shallow).where(level >= _most_frequent(counts, FREQUENT_CONTEXTS))
+                                 .select("key", "log"))
     shared = documents.sparkSession.sparkContext.broadcast(
-        (common.key.to_numpy(np.int64).view(np.uint64), common.log.to_numpy(float), frequent.word.to_numpy(np.int64),
-         np.append(np.log10((frequent.n.to_numpy(float) + 0.1) / divisor), 0)))
+        (near.view(np.uint64), logs, known, np.append(np.log10((n + 0.1) / divisor), 0)))
     rows = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
