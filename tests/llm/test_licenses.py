@@ -49,7 +49,8 @@ def test_notices_anywhere_in_odd_texts(spark):
     assert licenses.find_licenses(frame, licenses.notices(spark).limit(0)).collect() == []
 
 
-def test_no_short_notice_is_missed_among_other_words(spark):
+def test_no_short_notice_is_missed_among_other_words(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "HELD", 30)  # more signatures than tasks hold at a time
     names = [f"name{i} of a short notice" for i in range(40)]
     templates = spark.createDataFrame([(n, n) for n in names], "license string, text string")
     frame = documents(spark, [f"{prose(i, 3 + i % 3)} {n} {prose(i + 9, 8)}" for i, n in enumerate(names)])
