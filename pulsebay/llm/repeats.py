@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsebay.llm.arrays import Texts, mix, pieces, prefix_sums, span_hashes, texts
+from pulsebay.llm.arrays import BASE, INVERSE, Texts, mix, pieces, prefix_sums, span_hashes, texts
 from pulsebay.llm.tables import written
 
 #: Bytes of the first digit.
 ANCHOR = 24
+#: Suffixes combined at once, and suffixes ordered at once (more only if they share their first digit).
+SUFFIXES, ORDERED = 1_000_000, 50_000
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -65,16 +67,9 @@ def _first(*keys: np.ndarray) -> np.ndarray:
 def _suffixes(documents: DataFrame, window: int) -> DataFrame:
     """Chosen suffixes: ``digit``, ``around``, ``id`` and ``place`` (position, left and right reach).
 
-    Of suffixes that a task sees with the same surroundings only the first is left to compare;
-    the others are ``settled`` as repeats and spread evenly, however many copies there are."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in pieces(batches):
-            row, at, left, right, digit, around = anchors(texts(batch.column("text")), window)
-            ids = batch.column("id").to_numpy(zero_copy_only=False)[row]
-            parts.append((digit.view(np.int64), around.view(np.int64), ids, at << 16 | left << 8 | right))
-        if not parts:
-            return
+    Of suffixes with the same surroundings among ``SUFFIXES`` neighbouring ones only the first is left to
+    compare; the others are ``settled`` as repeats and spread evenly, however many copies there are."""
+    def combined(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         digit, around, ids, place = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.lexsort((place, ids, around, digit))
         digit, around, ids, place = digit[order], around[order], ids[order], place[order]
@@ -87,35 +82,57 @@ def _suffixes(documents: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x[part]) for x in (digit, around, ids, place, settled)],
                                              ["digit", "around", "id", "place", "settled"])
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in pieces(batches):
+            row, at, left, right, digit, around = anchors(texts(batch.column("text")), window)
+            ids = batch.column("id").to_numpy(zero_copy_only=False)[row]
+            parts.append((digit.view(np.int64), around.view(np.int64), ids, at << 16 | left << 8 | right))
+            held += len(row)
+            if held >= SUFFIXES:
+                yield from combined(parts)
+                parts, held = [], 0
+        if held:
+            yield from combined(parts)
+
     return documents.mapInArrow(listed, "digit long, around long, id long, place long, settled boolean")
 
 
 def _compared(suffixes: DataFrame) -> DataFrame:
-    """Suffixes that repeat earlier ones with all their surroundings (``settled``), and those left to order."""
+    """Suffixes that repeat earlier ones with all their surroundings (``settled``), and those left to order.
+
+    Sorted suffixes stream through a task, which remembers two of them at most."""
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[batch.column(i).to_numpy(zero_copy_only=False) for i in range(5)] for batch in batches]
-        if not parts:
-            return
-        digit, around, ids, place, settled = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((place, ids, around, digit, settled))
-        digit, around, ids, place, settled = (x[order] for x in (digit, around, ids, place, settled))
-        first = _first(digit, around, settled)
-        groups = np.cumsum(_first(digit, settled)) - 1
-        kinds = np.bincount(groups, first)[groups] if len(groups) else groups
-        # The same row twice is one suffix, not a repeat.
-        lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-        again = settled | ~first & ((ids != ids[lead]) | (place != place[lead]))
-        keep = again | (kinds > 1) & first
-        for start in range(0, len(keep), 100_000):
-            part = np.flatnonzero(keep[start:start + 100_000]) + start
-            yield pa.RecordBatch.from_arrays([pa.array(x[part]) for x in (digit, ids, place, again)],
-                                             ["digit", "id", "place", "settled"])
-
-    return (suffixes.repartition("digit").mapInArrow(ordered, "digit long, id long, place long, settled boolean"))
+        # Of the latest digit: its first suffix and, if its surroundings differ, the first with the latest ones.
+        known = [np.zeros(0, np.int64)] * 4
+        for batch in batches:
+            settled = batch.column("settled").to_numpy(zero_copy_only=False)
+            rows = [batch.column(c).to_numpy() for c in ("digit", "around", "id", "place")]
+            seen = len(known[0])
+            digit, around, ids, place = (np.concatenate([k, x[~settled]]) for k, x in zip(known, rows, strict=True))
+            again, keep = np.zeros(0, bool), np.zeros(0, bool)
+            if len(digit):
+                first = _first(digit, around)
+                starts = np.flatnonzero(_first(digit))
+                kinds = np.repeat(np.add.reduceat(first.astype(np.int64), starts), np.diff(np.append(starts, len(digit))))
+                # The same row twice is one suffix, not a repeat.
+                lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+                again = ~first & ((ids != ids[lead]) | (place != place[lead]))
+                keep = again | (kinds > 1) & first
+                if seen == 2:  # both went out before; one alone waits for others of its digit
+                    keep[:2] = False
+                latest = np.unique([starts[-1], lead[-1]])
+                known = [x[latest] for x in (digit, around, ids, place)]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(np.concatenate([x[keep], y[settled]])) for x, y in zip((digit, ids, place), (rows[0], *rows[2:]), strict=True)),
+                 pa.array(np.append(again[keep], np.ones(settled.sum(), bool)))], ["digit", "id", "place", "settled"])
+
+    return (suffixes.repartition("digit").sortWithinPartitions("digit", "around", "id", "place")
+            .mapInArrow(ordered, "digit long, id long, place long, settled boolean"))
 
 
 def _surroundings(documents: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """The bytes around each suffix that is left to order."""
+    """The bytes around each suffix that is left to order, and how many of them lie before it."""
     wanted = suffixes.groupBy("id").agg(F.collect_list("digit").alias("digits"), F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,47 +141,72 @@ def _surroundings(documents: DataFrame, suffixes: DataFrame) -> DataFrame:
             for text, one, digits, places in zip(
                     batch.column("text").cast(pa.binary()).to_pylist(), *(batch.column(c).to_pylist() for c in ("id", "digits", "places")),
                     strict=True):
-                out += [(digit, one, (p >> 16) - (p >> 8 & 255), text[(p >> 16) - (p >> 8 & 255):(p >> 16) + (p & 255)])
+                out += [(digit, one, p >> 16, p >> 8 & 255, text[(p >> 16) - (p >> 8 & 255):(p >> 16) + (p & 255)])
                         for digit, p in zip(digits, places, strict=True)]
             columns = list(zip(*out, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
-                columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["digit", "id", "start", "bytes"])
-
-    return documents.join(wanted, "id").mapInArrow(cut, "digit long, id long, start long, bytes binary")
+                columns, (*[pa.int64()] * 4, pa.binary()), strict=True)], ["digit", "id", "at", "left", "bytes"])
+
+    return documents.join(wanted, "id").mapInArrow(cut, "digit long, id long, at long, left long, bytes binary")
+
+
+def _later(ids: np.ndarray, at: np.ndarray, left: np.ndarray, around: Texts, window: int) -> tuple[np.ndarray, ...]:
+    """``id``, ``start`` and ``end`` of what windows around each suffix cover that also start earlier.
+
+    All these windows hold the suffix's first digit, so what they cover is one stretch. They are compared
+    place by place, with a hash that rolls over all suffixes at once."""
+    spread, size = window - ANCHOR, len(ids)
+    order = np.lexsort((at, ids))
+    ids, at, left = ids[order], at[order], left[order]
+    starts, lengths = around.starts[order], (around.ends - around.starts)[order]
+    lined = np.zeros((window + spread, size), np.uint8)  # the first digit of all suffixes in the same lines
+    for line in range(len(lined)):
+        inside = np.flatnonzero((line >= spread - left) & (line < spread - left + lengths))
+        lined[line, inside] = around.data[starts[inside] + line - spread + left[inside]]
+    base, inverse = np.uint64(BASE), np.uint64(INVERSE)
+    hashes, power = np.zeros(size, np.uint64), np.uint64(pow(BASE, window - 1, 1 << 64))
+    for line in reversed(range(window)):
+        hashes = hashes * base + lined[line]
+    low, high = np.full(size, window), np.full(size, -1)
+    for step in range(spread + 1):
+        whole = np.flatnonzero((step >= spread - left) & (step + window <= spread - left + lengths))
+        whole = whole[np.argsort(hashes[whole], kind="stable")]
+        if len(whole):
+            first = _first(hashes[whole])
+            lead = whole[np.maximum.accumulate(np.where(first, np.arange(len(whole)), 0))]
+            later = whole[(ids[whole] != ids[lead]) | (at[whole] != at[lead])]
+            low[later] = np.minimum(low[later], step)
+            high[later] = step
+        if step < spread:
+            hashes = (hashes - lined[step]) * inverse + lined[step + window] * power
+    found = high >= 0
+    return ids[found], (at - spread + low)[found], (at - spread + high + window)[found]
 
 
 def _repeated(around: DataFrame, window: int) -> DataFrame:
     """Stretches of windows that also start earlier: ``id``, ``start``, ``end``."""
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        ids, at, left = (rows.column(c).to_numpy() for c in ("id", "at", "left"))
+        found = _later(ids, at, left, texts(pa.concat_arrays(rows.column("bytes").chunks)), window)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["id", "start", "end"])
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[batch.column("id").to_numpy(), batch.column("start").to_numpy(), batch.column("bytes")] for batch in batches]
-        hashes, ids, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for one, start, column in parts:
-            source = texts(column.cast(pa.binary()).view(pa.string()) if pa.types.is_binary(column.type) else column)
-            counts = source.ends - source.starts - window + 1
-            row = np.repeat(np.arange(len(counts)), counts)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = source.starts[row] + step
-            hashes.append(span_hashes(prefix_sums(source.data), at, at + window))
-            ids.append(one[row])
-            places.append(start[row] + step)
-        hashed, one, at = np.concatenate(hashes), np.concatenate(ids), np.concatenate(places)
-        order = np.lexsort((at, one, hashed))
-        hashed, one, at = hashed[order], one[order], at[order]
-        if not len(at):
-            return
-        lead = np.maximum.accumulate(np.where(_first(hashed), np.arange(len(at)), 0))
-        later = (one != one[lead]) | (at != at[lead])
-        one, at = one[later], at[later]
-        order = np.lexsort((at, one))
-        one, at = one[order], at[order]
-        if not len(at):
-            return
-        begins = np.append(True, (one[1:] != one[:-1]) | (at[1:] > at[:-1] + window))
-        last = np.append(np.flatnonzero(begins)[1:], len(at)) - 1
-        yield pa.RecordBatch.from_arrays([pa.array(one[begins]), pa.array(at[begins]), pa.array(at[last] + window)],
-                                         ["id", "start", "end"])
-
-    return around.repartition("digit").mapInArrow(found, "id long, start long, end long")
+        held, size = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            digits = batch.column("digit").to_numpy()
+            last = int(np.searchsorted(digits, digits[-1]))  # where the digit begins that may go on
+            if size + last >= ORDERED and (last or held[-1].column("digit")[-1].as_py() != digits[0]):
+                yield compared(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held, size, batch = [], 0, batch.slice(last)
+            held.append(batch)
+            size += batch.num_rows
+        if held:
+            yield compared(pa.Table.from_batches(held))
+
+    return around.repartition("digit").sortWithinPartitions("digit").mapInArrow(found, "id long, start long, end long")
 
 
 def repeated_spans(documents: DataFrame, window: int = 100) -> DataFrame:

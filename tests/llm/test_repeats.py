@@ -49,3 +49,17 @@ def test_repeated_and_keyless_rows(spark):
     assert {r.n_removed for r in repeats.remove_repeats(both).collect()} == {0}
     assert {r.n_removed for r in repeats.remove_repeats(both.coalesce(1)).collect()} == {0}
     assert repeats.remove_repeats(frame.limit(0)).collect() == []
+
+
+def test_tasks_hold_few_suffixes_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SUFFIXES", 60)
+    monkeypatch.setattr(repeats, "ORDERED", 5)
+    passage = prose(50, 12)
+    texts = [f"{prose(i, 9)} {passage} {prose(i + 20, 9)}" for i in range(12)] + [prose(6, 60), prose(6, 60)[7:], "xy" * 90]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        rows = repeats.remove_repeats(documents(spark, texts).coalesce(1)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows}
+    assert got == brute(dict(enumerate(texts)))
