@@ -75,3 +75,12 @@ def test_replay_from_offsets_rebuilds_a_table(spark, root, tmp_path):
     assert sorted((r.partition, r.offset) for r in rows) == [(0, 12), (0, 20), (1, 3), (1, 4)]
     assert {r.offset: r.reject_reason for r in spark.read.parquet(folders.quarantine).collect()} == {
         14: "not_json_object", 17: "not_json_object"}
+
+
+def test_wide_gaps_between_offsets_cost_few_batches(spark, tmp_path):
+    # Made-up messages of many partitions, whose offsets are very far apart.
+    wanted = [(p, n * 10 ** 12 + p) for p in range(40) for n in range(4)]
+    (tmp_path / "in").mkdir()
+    _write(tmp_path / "in", "feed_messages", [(TOPIC, p, o, None, "x", dt.datetime(2025, 10, 1)) for p, o in wanted])
+    batches = replay(spark, str(tmp_path / "in"), str(tmp_path), since=dt.datetime(2025, 1, 1))
+    assert batches == [0] and delivered(spark, str(tmp_path)) == wanted
