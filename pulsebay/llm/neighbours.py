@@ -24,17 +24,18 @@ RADIUS, GROWTH = 0.2, 1.4
 BLOCK_ROWS, QUERY_ROWS = 16_384, 4_096
 
 
-def _vectors(table: pa.Table, column: str) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Row numbers and values of usable vectors: not null, not zero, every component finite."""
-    rows, values = [], []
-    for row, vector in enumerate(table.column(column)):
+def _vectors(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Ids and values of usable vectors: not null, not zero, every component finite. Equal rows count once."""
+    ids, values, seen = [], [], set()
+    for own, vector in zip(table.column("id").to_pylist(), table.column("vector"), strict=True):
         if vector.is_valid and not vector.values.null_count and len(vector.values):
             one = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
-            if np.isfinite(one).all() and one.any():
-                rows.append(row)
+            if np.isfinite(one).all() and one.any() and (row := (own, one.tobytes())) not in seen:
+                seen.add(row)
+                ids.append(own)
                 # An exact power of two keeps squares in range and changes no score.
                 values.append(np.ldexp(one, -np.frexp(np.abs(one).max())[1]))
-    return np.array(rows, np.int64), values
+    return np.array(ids, np.int64), values
 
 
 class ProjectedBlock:
@@ -77,23 +78,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 5, k
     Candidates are all ``vectors`` but those with the query's own key; the score is the cosine
     in double precision. Null and zero vectors, and those with a null or non-finite
     component, take no part, nor do rows without a key; vectors meet only those of their own
-    length. A query with fewer candidates than ``count`` gets all of them. Every block of
-    vectors meets every block of queries."""
+    length. A query with fewer candidates than ``count`` gets all of them. Rows that
+    repeat key and vector count once. Every block of vectors meets every block of queries."""
     base = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where("id is not null")
     asked = queries.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where("id is not null")
     blocks = max(1, -(-base.count() // BLOCK_ROWS))
     asked_blocks = max(1, -(-asked.count() // QUERY_ROWS))
 
     def dealt(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return frame.select("*", F.pmod(F.xxhash64("id"), F.lit(own_blocks)).alias(own),
+        # Both numbers need one type, or blocks that belong together land in different tasks.
+        return frame.select("*", F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
                             F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
 
     def searched(found: pa.Table, wanted: pa.Table) -> pa.Table:
-        rows, values = _vectors(found, "vector")
-        ids = found.column("id").to_numpy()[rows]
+        ids, values = _vectors(found)
         lengths = np.array([len(v) for v in values])
-        asked_rows, asked_values = _vectors(wanted, "vector")
-        asked_ids = wanted.column("id").to_numpy()[asked_rows]
+        asked_ids, asked_values = _vectors(wanted)
         out: list[tuple[int, int, float]] = []
         for length in np.unique(lengths):
             same = np.flatnonzero(lengths == length)

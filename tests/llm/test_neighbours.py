@@ -58,3 +58,23 @@ def test_odd_vectors_and_blocks(spark, monkeypatch):
     check(got, wanted, 0.98)
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 7] == [200, 201, 202, 203, 204]
     assert neighbours.nearest_neighbours(frame.limit(0), frame).collect() == []
+
+
+def test_repeated_rows_take_no_place_from_others(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.standard_normal(8).tolist()) for i in range(60)]
+    frame = spark.createDataFrame(rows * 3, "vec_id long, embedding array<double>")
+    check(neighbours.nearest_neighbours(frame, frame).collect(), brute(rows, range(60)), 0.98)
+
+
+def test_all_blocks_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 30)
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.standard_normal(8).tolist()) for i in range(100)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        check(neighbours.nearest_neighbours(frame, frame).collect(), brute(rows, range(100)), 0.98)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
