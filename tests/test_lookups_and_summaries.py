@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from pulsebay.functions import event_ts
-from pulsebay.operators import summaries
+from pulsebay.operators import nearest, summaries
 from pulsebay.operators.layout import write_for_lookups
 from pulsebay.operators.nearest import nearest_sensors, sensor_places
 from pulsebay.plans import mobile, sensors, shop
@@ -65,6 +65,20 @@ def test_nearest_sensors(spark, data_dir):
     check_neighbours(real, sensors.sensor_neighbours(spark, root).collect(), 5)
 
 
+def test_nearest_sensors_in_other_leaves(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF_PLACES", 7)
+    draw = np.random.default_rng(8)
+    places = [(f"s{i:04}", float(lon), float(lat)) for i, (lon, lat) in enumerate(draw.uniform((-180, -90), (180, 90), (120, 2)))]
+    places += [(f"city{i:03}", float(179.99 + x / 1e2), float(y / 1e2)) for i, (x, y) in enumerate(draw.uniform(-1, 0.9, (200, 2)))]
+    places += [(f"spot{i:03}", float(10 + x / 1e9), 50.0) for i, x in enumerate(draw.uniform(0, 1, 20))]
+    places += [("west", -179.9999, 0.0), ("pole1", 0.0, 89.9999), ("pole2", 180.0, 89.9999), ("alone", 100.0, -89.0)]
+    frame = spark.createDataFrame(places, "sensor_id string, lon double, lat double")
+    leaves = nearest._leaves(frame.selectExpr("*", "cos(radians(lat)) * cos(radians(lon)) x", "cos(radians(lat)) * sin(radians(lon)) y",
+                                              "sin(radians(lat)) z"), 7).groupBy("leaf").count().collect()
+    assert len(leaves) > 40 and all(r["count"] <= 7 or r.leaf.level == nearest.LEVELS for r in leaves)
+    check_neighbours(places, nearest_sensors(frame).collect(), 5)
+
+
 def test_abandonment_from_daily_summaries(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     got = {r.day: r for r in shop.abandonment_trend(spark, root).collect()}
