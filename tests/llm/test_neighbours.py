@@ -78,3 +78,26 @@ def test_all_blocks_meet_in_many_tasks(spark, monkeypatch):
         check(neighbours.nearest_neighbours(frame, frame).collect(), brute(rows, range(100)), 0.98)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_collisions_rule_out_most_vectors():
+    draw = np.random.default_rng(6)
+    spread, groups = draw.standard_normal((4000, 64)), np.repeat(draw.standard_normal((20, 64)), 200, axis=0)
+    vectors = np.concatenate([spread, groups + draw.standard_normal((4000, 64)) / 4])
+    block, asked = neighbours.ProjectedBlock(np.arange(8000), vectors), np.arange(0, 8000, 50)
+    read = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, rows):
+            read.append(len(rows) if isinstance(rows, np.ndarray) else 0)
+            return np.asarray(self)[rows]
+
+    exact = vectors / np.sqrt((vectors * vectors).sum(axis=1))[:, None]
+    block.units, block.vectors = block.units.view(Counted), vectors.view(Counted)
+    hits = 0
+    for own, (ids, _) in zip(asked, block.nearest(asked, vectors[asked], 5), strict=True):
+        cosines = exact @ exact[own]
+        cosines[own] = -2
+        hits += len(set(ids) & set(np.argsort(-cosines)[:5]))
+    assert hits >= 0.98 * 5 * len(asked)
+    assert sum(read) < 0.2 * len(asked) * len(vectors)
