shop_lookup_layout: parse event times once before ranking them

Symptom: laying out the shop table took 764 CPU seconds per GB of input, most of it before the shuffle.
Evidence: the stage that ranks the rows took 30 of about 40 JVM CPU seconds; the time text was parsed again at every step of the binary search for its rank.
Fix: the lookup keys become columns first, and the search compares these columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 671 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 5508 -> 2616 s, shuffle 9.36 -> 9.35 GB, spill 6.23 -> 6.23 GB, read 10.74 -> 10.74 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 973 -> 1074 MB; with hot keys, at 1 GB of input CPU 1101 -> 689 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -57,6 +57,20 @@ def curve(ranks: list[Column], bits: int = BITS) -> Column:
     return place
 
 
+def on_curve(rows: DataFrame, keys: Mapping[str, Column], bounds: Mapping[str, list]) -> DataFrame:
+    """Add ``_place``, where each row lies on the curve.
+
+    Keys become columns before they are ranked: within the search for its rank, a key such as a
+    parsed time would be computed again at every step."""
+    # A key with few values takes part with its few bits from the top of the curve on.
+    free = {name: BITS + 1 - (len(bounds[name]) + 1).bit_length() for name in keys}
+    keyed = rows.select("*", *[key.alias(f"_key_{name}") for name, key in keys.items()])
+    ranked = keyed.select("*", *[F.shiftleft(rank(F.col(f"_key_{name}"), bounds[name]), free[name]).alias(f"_rank_{name}")
+                                 for name in keys])
+    return (ranked.withColumn("_place", curve([F.col(f"_rank_{name}") for name in keys]))
+            .drop(*[f"_{part}_{name}" for part in ("key", "rank") for name in keys]))
+
+
 def write_for_lookups(rows: DataFrame, path: str, keys: Mapping[str, Column], partitions: int | None = None,
                       row_group_bytes: int = 32 << 20) -> None:
     """Write all ``rows`` to ``path``, laid out for filters on any of ``keys`` (at most five).
@@ -66,13 +80,7 @@ def write_for_lookups(rows: DataFrame, path: str, keys: Mapping[str, Column], pa
     row, so one frequent combination doesn't land in a single task."""
     if len(keys) > 5:
         raise ValueError("with more than five keys no filter would skip much")
-    bounds = range_bounds(rows, keys)
-    # A key with few values takes part with its few bits from the top of the curve on.
-    free = {name: BITS + 1 - (len(bounds[name]) + 1).bit_length() for name in keys}
-    ranked = rows.select("*", *[F.shiftleft(rank(key, bounds[name]), free[name]).alias(f"_rank_{name}")
-                                for name, key in keys.items()])
-    placed = (ranked.withColumn("_place", curve([F.col(f"_rank_{name}") for name in keys]))
-              .withColumn("_spread", F.hash(*[F.col(f"`{c}`") for c in rows.columns])))
+    placed = on_curve(rows, keys, range_bounds(rows, keys)).withColumn("_spread", F.hash(*[F.col(f"`{c}`") for c in rows.columns]))
     order = ["_place", "_spread"]
     spread = placed.repartitionByRange(partitions, *order) if partitions else placed.repartitionByRange(*order)
     (spread.sortWithinPartitions(*order).select(*[F.col(f"`{c}`") for c in rows.columns])

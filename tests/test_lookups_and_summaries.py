@@ -3,6 +3,7 @@
 import glob
 import math
 import os
+from bisect import bisect_right
 from collections import defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsebay.functions import event_ts
 from pulsebay.operators import nearest, summaries
-from pulsebay.operators.layout import write_for_lookups
+from pulsebay.operators.layout import BITS, on_curve, range_bounds, write_for_lookups
 from pulsebay.operators.nearest import nearest_sensors, sensor_places
 from pulsebay.plans import mobile, sensors, shop
 from pulsebay.session import apply_settings
@@ -146,3 +147,25 @@ def test_filters_on_two_columns_skip_most_row_groups(spark, data_dir, tmp_path):
 
     shares = {(a, b): read(a, b) for a in usual for b in usual if a < b}
     assert max(shares.values()) < 0.5, shares
+
+
+def test_place_on_the_curve_follows_the_ranks_of_the_keys(spark):
+    # Made-up rows: null keys, a row that comes twice and times that can't be read.
+    users = ["u1", "u2", "u2", None, "u3", ""]
+    times = ["2025-01-01T00:00:00", "2025-01-02T00:00:00", "2025-01-02T00:00:00", "yesterday", None, "2025-01-03T00:00:00"]
+    rows = spark.createDataFrame(list(zip(users, times, strict=True)), "user string, timestamp string")
+    keys = {"user": F.col("user"), "time": F.unix_micros(event_ts("timestamp"))}
+    bounds = range_bounds(rows, keys)
+    placed = on_curve(rows, keys, bounds)
+
+    def place(*values):
+        # A rank takes as many bits as its key needs, from the top of the curve on.
+        ranks = [(0 if v is None else bisect_right(b, v) + 1) << BITS + 1 - (len(b) + 1).bit_length()
+                 for v, b in zip(values, bounds.values(), strict=True)]
+        return int("".join(str(r >> bit & 1) for bit in reversed(range(BITS + 1)) for r in ranks), 2)
+
+    found = placed.select("user", keys["time"].alias("time"), "_place").collect()
+    assert len(found) == len(users) and placed.columns == ["user", "timestamp", "_place"]
+    assert [r._place for r in found] == [place(r.user, r.time) for r in found]
+    # The time text is parsed once a row, not at every step of the search for its rank.
+    assert placed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
