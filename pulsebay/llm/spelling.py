@@ -190,10 +190,11 @@ def near_words(words: DataFrame) -> DataFrame:
     levels = min(len(np.base_repr(words.count() // (8 * PART_WORDS), 3)), len(OWN_LEVEL))
     key = [F.length("word"), *(F.length("word") - F.length(F.translate("word", letter, "")) for letter in OWN_LEVEL[:levels])]
     moves = F.explode(F.array(*(F.array(*map(F.lit, move)) for move in _moves(levels))))
-    parts = (words.select("word", "n", F.array(*key).alias("own"), moves.alias("move"))
-             .select("word", "n", F.zip_with("own", "move", lambda a, b: a + b).alias("part"),
-                     F.forall("move", lambda step: step == 0).alias("home"))
-             .where(F.forall("part", lambda count: count >= 0)))
+    # Letters are counted before the explode, once a word and not once a move.
+    parts = (words.select("word", "n", F.array(*key).alias("own")).select("*", moves.alias("move"))
+             .select("word", "n", F.array(*(F.col("own")[i] + F.col("move")[i] for i in range(len(key)))).alias("part"),
+                     (F.col("move") == F.array(*[F.lit(0)] * len(key))).alias("home"))
+             .where(F.array_min("part") >= 0))
     found = parts.groupBy("part").applyInArrow(_near_in_part, "word string, n_near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("order"), "form"))
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))

@@ -67,3 +67,10 @@ def test_against_every_pair(spark, monkeypatch):
         monkeypatch.setattr(spelling, name, value)
     assert found(frame) == wanted
     assert found(frame.limit(0)) == {}
+
+
+def test_letters_are_counted_once_a_word(spark):
+    words = spark.createDataFrame([("letter", 4), ("lettera", 8), ("other", 5)], "word string, n long")
+    near = spelling.near_words(words)
+    assert near._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
+    assert {tuple(r) for r in near.collect()} == {("letter", 1, "lettera", 8), ("lettera", 1, "letter", 4)}
