@@ -48,9 +48,9 @@ def dashboard_csv_export(spark: SparkSession, root: str) -> DataFrame:
     apply_settings(spark)
     shop = read_table(spark, root, "shop_events")
     time = F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    rows = (prepare_event_time(shop).rows.orderBy(F.desc("ts"))
-            .withColumn("timestamp", time).select(*shop.columns, "hour", "date"))
-    path = export_csv(rows, run_folder(spark, "dashboard_csv_export"), "ecommerce_events")
+    events = prepare_event_time(shop).rows
+    rows = events.orderBy(F.desc("ts")).withColumn("timestamp", time).select(*shop.columns, "hour", "date")
+    path = export_csv(rows, run_folder(spark, "dashboard_csv_export"), "ecommerce_events", unsorted=events)
     if path is None:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in DASHBOARD_COLUMNS))
     return read_csv_text(spark, path).select(*DASHBOARD_COLUMNS)

@@ -62,12 +62,16 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, folder: str, name: str, now: dt.datetime | None = None) -> str | None:
+def export_csv(df: DataFrame, folder: str, name: str, now: dt.datetime | None = None,
+               unsorted: DataFrame | None = None) -> str | None:
     """Write ``df`` as CSV with a header to ``folder/name_yyyyMMdd_HHmmss``.
 
     Quotes inside fields are doubled, spaces kept, null written as an empty field,
-    nested columns as JSON text. Nothing is written for empty input (None returned)."""
-    if df.isEmpty():
+    nested columns as JSON text. Nothing is written for empty input (None returned).
+
+    For a sorted ``df``, give its rows before the sort as ``unsorted``: whether there are any shows there
+    in the first rows read, while the first row of a sorted frame is known only after reading all."""
+    if (df if unsorted is None else unsorted).isEmpty():
         return None
     stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
     path = f"{folder.rstrip('/')}/{name}_{stamp}"

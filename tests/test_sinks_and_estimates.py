@@ -50,6 +50,31 @@ def test_shop_export_job_reads_back_every_row(spark, data_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_dashboard_export_sorts_once_and_skips_unreadable_times(spark, tmp_path, monkeypatch):
+    # Made-up events: one comes twice, and some have no readable time.
+    times = ["2025-01-02T00:00:00", "2025-01-03T00:00:00.5", "yesterday", "2025-01-02T00:00:00", "", "2025-01-01T23:00:00Z"]
+    names = [f.name for f in SHOP_EVENTS.fields]
+
+    def export(folder, times):
+        rows = [tuple({"event_id": "e", "user_id": "u", "timestamp": t}.get(n) for n in names) for t in times]
+        spark.createDataFrame(rows, SHOP_EVENTS).write.parquet(str(tmp_path / folder / "shop_events.parquet"))
+        monkeypatch.setattr(exports, "run_folder", lambda *_: str(tmp_path / folder / "out"))
+        return exports.dashboard_csv_export(spark, str(tmp_path / folder)).select("timestamp", "hour", "date")
+
+    frame, asked = type(spark.range(1)), []
+    is_empty = frame.isEmpty
+    monkeypatch.setattr(frame, "isEmpty", lambda df: asked.append(df._jdf.queryExecution().optimizedPlan().toString()) or is_empty(df))
+    export("some", times)
+    written = [line.split(",") for part in sorted((tmp_path / "some" / "out").glob("ecommerce_events_*/part-*.csv"))
+               for line in part.read_text().splitlines()[1:]]
+    assert [(r[names.index("timestamp")], *r[-2:]) for r in written] == [
+        ("2025-01-03 00:00:00.500000", "0", "2025-01-03"), ("2025-01-02 00:00:00.000000", "0", "2025-01-02"),
+        ("2025-01-02 00:00:00.000000", "0", "2025-01-02"), ("2025-01-01 23:00:00.000000", "23", "2025-01-01")]
+    assert export("none", ["yesterday", ""]).collect() == [] and not (tmp_path / "none" / "out").exists()
+    # Looking for a first row doesn't sort the table.
+    assert len(asked) == 2 and not any("Sort" in plan for plan in asked)
+
+
 def test_clustered_layout_keeps_every_row(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     got = {(r.table_name, r.event_date): r.rows for r in exports.clustered_layout(spark, root).collect()}
